@@ -604,3 +604,34 @@ SELECT CAST(date_trunc('month', purchased_at) AS DATE) AS month, order_status, c
 FROM stg_orders GROUP BY 1, 2
 """
 )
+
+
+def _audit_select(table: str) -> str:
+    from marketlens.operators.audit import DECIMAL_PATTERN, INTEGER_PATTERN, TIME_PATTERN, column_kind
+    from marketlens.schemas import RAW_SCHEMAS
+
+    checks = {
+        "integer": lambda c: f"regexp_matches({c}, '{INTEGER_PATTERN}')",
+        "decimal": lambda c: f"regexp_matches({c}, '{DECIMAL_PATTERN}')",
+        "time": lambda c: f"(regexp_matches({c}, '{TIME_PATTERN}') AND try_strptime({c}, '%Y-%m-%d %H:%M:%S') IS NOT NULL)",
+        "text": lambda c: "TRUE",
+    }
+    parts = []
+    for name in RAW_SCHEMAS[table].fieldNames():
+        valid = checks[column_kind(name)](name)
+        parts.append(
+            f"SELECT '{table}' AS table_name, '{name}' AS column_name, count(*) AS rows, "
+            f"count(*) FILTER (WHERE {name} IS NULL) AS nulls, "
+            f"count(*) FILTER (WHERE {name} = '') AS blanks, "
+            f"count(*) FILTER (WHERE {name} <> '' AND NOT {valid}) AS unparseable FROM {table}"
+        )
+    return "\nUNION ALL ".join(parts)
+
+
+def _raw_value_audit() -> str:
+    from marketlens.schemas import RAW_TABLES
+
+    return "\nUNION ALL ".join(_audit_select(table) for table in RAW_TABLES)
+
+
+RAW_VALUE_AUDIT = _raw_value_audit()

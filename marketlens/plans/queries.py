@@ -233,11 +233,12 @@ def repeat_order_rate(spark, folder):
 
 # --- metrics by purchase year ----------------------------------------------------------------
 
-_YEAR = F.year("purchase_date").alias("year")
+def _purchase_year():
+    return F.year("purchase_date").alias("year")
 
 
 def _yearly(metric, spark, folder):
-    return metric(_w(spark, folder).orders_enriched, by=[_YEAR])
+    return metric(_w(spark, folder).orders_enriched, by=[_purchase_year()])
 
 
 def metric_revenue(spark, folder):
@@ -275,9 +276,9 @@ def metric_repeat_customer_rate(spark, folder):
 def metric_avg_installments(spark, folder):
     """Mean installments per purchase year, per payment row and per order's modal count."""
     w = _w(spark, folder)
-    order_years = w.fact_orders.select("order_id", _YEAR)
+    order_years = w.fact_orders.select("order_id", _purchase_year())
     per_payment = metrics.avg_installments(w.stg_payments.join(order_years, "order_id", "inner"), by=["year"])
-    per_order = metrics.avg_installments(w.orders_enriched, by=[_YEAR])
+    per_order = metrics.avg_installments(w.orders_enriched, by=[_purchase_year()])
     return per_order.select("year", F.col("avg_installments").alias("per_order")).join(
         per_payment.select("year", F.col("avg_installments").alias("per_payment")), "year", "left"
     ).select("year", "per_payment", "per_order")

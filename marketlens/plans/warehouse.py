@@ -9,6 +9,8 @@ the declared checks on the stored tables and reports every table's row count.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -175,6 +177,17 @@ class StoredWarehouse(Warehouse):
         return getattr(self, name)
 
 
+def run_together(jobs: Mapping[str, Callable[[], int]], threads: int = 4) -> dict[str, int]:
+    """Run independent Spark jobs from a few driver threads so their stages share the cluster.
+
+    Each job is a zero-argument function that triggers its own action; the
+    first failure is raised once all submitted jobs have finished.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, min(threads, len(jobs)))) as pool:
+        futures = {name: pool.submit(job) for name, job in jobs.items()}
+        return {name: future.result() for name, future in futures.items()}
+
+
 def _staging_counts(warehouse: Warehouse) -> dict[str, int]:
     counts = [
         warehouse.table(name).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
@@ -211,20 +224,51 @@ def build_warehouse(
     stored = StoredWarehouse(raw, spark, star_db, serving_db)
     counts: dict[str, int] = {}
 
-    def store(name: str, df: DataFrame, database: str) -> None:
-        counts[name] = refresh_table(df, name, f"{base}/{database}", database)
-
-    for name in ("dim_customers", "dim_products", "dim_sellers", "dim_date", "fact_orders", "fact_order_items"):
-        store(name, lazy.table(name), star_db)
-    store("fact_reviews", facts.fact_reviews(lazy.dedup_reviews, stored.table("fact_orders")), star_db)
-    store("orders_enriched", marts.orders_enriched(stored.table("fact_orders"), stored.table("dim_customers")), serving_db)
-    store("daily_sales", marts.daily_sales(stored.table("fact_orders")), serving_db)
-    store(
-        "category_sales",
-        marts.category_sales(stored.table("fact_order_items"), stored.table("dim_products"), stored.table("fact_orders")),
-        serving_db,
+    def store(name: str, make: Callable[[], DataFrame], database: str) -> Callable[[], int]:
+        return lambda: refresh_table(make(), name, f"{base}/{database}", database)
+
+    # Tables of one wave depend only on raw data or on earlier waves.
+    counts.update(
+        run_together(
+            {
+                **{
+                    name: store(name, lambda name=name: lazy.table(name), star_db)
+                    for name in ("fact_orders", "fact_order_items", "dim_customers", "dim_products", "dim_sellers", "dim_date")
+                },
+            }
+        )
+    )
+    counts.update(
+        run_together(
+            {
+                "fact_reviews": store(
+                    "fact_reviews", lambda: facts.fact_reviews(lazy.dedup_reviews, stored.table("fact_orders")), star_db
+                ),
+                "orders_enriched": store(
+                    "orders_enriched",
+                    lambda: marts.orders_enriched(stored.table("fact_orders"), stored.table("dim_customers")),
+                    serving_db,
+                ),
+                "daily_sales": store("daily_sales", lambda: marts.daily_sales(stored.table("fact_orders")), serving_db),
+                "category_sales": store(
+                    "category_sales",
+                    lambda: marts.category_sales(
+                        stored.table("fact_order_items"), stored.table("dim_products"), stored.table("fact_orders")
+                    ),
+                    serving_db,
+                ),
+            }
+        )
+    )
+    counts.update(
+        run_together(
+            {
+                "delivery_performance": store(
+                    "delivery_performance", lambda: marts.delivery_performance(stored.table("orders_enriched")), serving_db
+                ),
+            }
+        )
     )
-    store("delivery_performance", marts.delivery_performance(stored.table("orders_enriched")), serving_db)
     counts.update(_staging_counts(lazy))
 
     checked = {name: stored.table(name) for names in LAYERS.values() for name in names}
@@ -252,8 +296,10 @@ def build_chart_datasets(spark: SparkSession, raw: RawTables, root: str, charts_
     base = root.rstrip("/")
     _, stored = build_warehouse(spark, raw, f"{base}/warehouse")
     ensure_database(spark, charts_db, f"{base}/{charts_db}")
-    rows = [
-        (name, refresh_table(make(stored), name, f"{base}/{charts_db}", charts_db))
-        for name, make in CHART_DATASETS.items()
-    ]
-    return spark.createDataFrame(rows, "dataset string, row_count bigint")
+    counts = run_together(
+        {
+            name: (lambda name=name, make=make: refresh_table(make(stored), name, f"{base}/{charts_db}", charts_db))
+            for name, make in CHART_DATASETS.items()
+        }
+    )
+    return spark.createDataFrame(list(counts.items()), "dataset string, row_count bigint")

@@ -15,7 +15,8 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -51,47 +52,45 @@ _CSV_WRITE_OPTIONS = {
 
 
 class RawTables(Mapping[str, DataFrame]):
-    """The eight raw exports by name, each an all-text DataFrame."""
+    """The eight raw exports by name, each an all-text DataFrame.
 
-    def __init__(self, tables: Mapping[str, DataFrame]):
+    Values may be DataFrames or zero-argument callables that read one; a
+    table is read the first time it is asked for, so a query touching three
+    tables never resolves the other five.
+    """
+
+    def __init__(self, tables: Mapping[str, DataFrame | Callable[[], DataFrame]]):
         missing = [name for name in RAW_TABLES if name not in tables]
         if missing:
             raise ValueError(f"missing raw tables: {missing}")
-        self._tables = {name: tables[name] for name in RAW_TABLES}
+        self._sources = {name: tables[name] for name in RAW_TABLES}
+        self._tables: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._tables:
+            source = self._sources[name]
+            self._tables[name] = source if isinstance(source, DataFrame) else source()
         return self._tables[name]
 
     def __iter__(self) -> Iterator[str]:
-        return iter(self._tables)
+        return iter(self._sources)
 
     def __len__(self) -> int:
-        return len(self._tables)
-
-    def __getattr__(self, name: str) -> DataFrame:
-        try:
-            return self.__dict__["_tables"][name]
-        except KeyError as err:
-            raise AttributeError(name) from err
-
-
-def _conform(df: DataFrame, schema: StructType) -> DataFrame:
-    return df.select(*[F.col(f.name).cast("string").alias(f.name) for f in schema.fields])
+        return len(self._sources)
 
 
 def read_raw_table(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """One raw export stored as Parquet, projected onto its fixed all-text schema."""
-    schema = RAW_SCHEMAS[name]
-    return _conform(spark.read.schema(schema).parquet(path), schema)
+    """One raw export stored as Parquet, read with its fixed all-text schema (columns bind by name)."""
+    return spark.read.schema(RAW_SCHEMAS[name]).parquet(path)
 
 
 def read_raw_tables(spark: SparkSession, folder: str, file_format: str = "parquet") -> RawTables:
     """All eight raw exports from ``folder``: ``<name>.parquet`` files or ``<name>.csv`` exports."""
     base = folder.rstrip("/")
     if file_format == "parquet":
-        return RawTables({name: read_raw_table(spark, f"{base}/{name}.parquet", name) for name in RAW_TABLES})
+        return RawTables({name: partial(read_raw_table, spark, f"{base}/{name}.parquet", name) for name in RAW_TABLES})
     if file_format == "csv":
-        return RawTables({name: read_raw_csv(spark, f"{base}/{name}.csv", RAW_SCHEMAS[name]) for name in RAW_TABLES})
+        return RawTables({name: partial(read_raw_csv, spark, f"{base}/{name}.csv", RAW_SCHEMAS[name]) for name in RAW_TABLES})
     raise ValueError(f"unsupported raw format: {file_format}")
 
 
@@ -133,7 +132,7 @@ def refresh_table(df: DataFrame, table: str, root: str, database: str | None = N
     qualified = f"`{database}`.`{table}`" if database else f"`{table}`"
     if database:
         ensure_database(spark, database, root)
-    if spark.catalog.tableExists(table, database):
+    if spark.catalog.tableExists(f"{database}.{table}" if database else table):
         spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{folder}'")
         spark.sql(f"REFRESH TABLE {qualified}")
     else:
