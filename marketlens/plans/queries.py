@@ -398,3 +398,14 @@ def approx_delivery_quantiles(spark, folder):
 def approx_category_orders(spark, folder):
     w = _w(spark, folder)
     return approximate.approx_category_orders(w.fact_order_items, w.dim_products, w.fact_orders)
+
+
+# --- prediction ------------------------------------------------------------------------------
+
+
+def late_delivery_risk(spark, folder):
+    """Probability of late arrival for open and recent orders, learned from past delivered orders."""
+    from marketlens.operators.risk import late_delivery_risk as score
+
+    w = _w(spark, folder)
+    return score(w.fact_orders, w.dim_customers, w.fact_order_items)

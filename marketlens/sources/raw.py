@@ -18,8 +18,7 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from marketlens.schemas import RAW_SCHEMAS, RAW_TABLES
@@ -122,13 +121,12 @@ def refresh_table(df: DataFrame, table: str, root: str, database: str | None = N
     The rows are written to a fresh version folder under ``root``; the catalog
     entry moves to it only after the write committed, so a failure leaves the
     previous version in place and a rerun stores the same rows again. The row
-    count is observed during the write, without a second pass.
+    count comes from the committed files' footers, without reading any column.
     """
     spark = df.sparkSession
     folder = _version_folder(root, table)
-    observation = Observation(f"rows_{table}")
-    df.observe(observation, F.count(F.lit(1)).alias("rows")).write.parquet(folder)
-    rows = int(observation.get["rows"])
+    df.write.parquet(folder)
+    rows = spark.read.parquet(folder).count()
     qualified = f"`{database}`.`{table}`" if database else f"`{table}`"
     if database:
         ensure_database(spark, database, root)
