@@ -72,6 +72,9 @@ FACT_ORDER_COLUMNS = (
 )
 
 
+BUYER_COLUMNS = ("customer_unique_id", "customer_state", "customer_city")
+
+
 def fact_orders(
     timing: DataFrame,
     dim_customers: DataFrame,
@@ -86,13 +89,29 @@ def fact_orders(
     the result partitioned by ``customer_id``, ready for the customer
     attributes that the serving layer adds.
     """
-    customers = dim_customers.select("customer_id")
+    return orders_with_buyers(timing, dim_customers.select("customer_id"), item_totals, payment_summary, review_score)
+
+
+def orders_with_buyers(
+    timing: DataFrame,
+    customers: DataFrame,
+    item_totals: DataFrame,
+    payment_summary: DataFrame,
+    review_score: DataFrame,
+) -> DataFrame:
+    """The order fact's rows and columns, followed by whichever buyer columns ``customers`` carries.
+
+    With ``customer_id`` unique among customers (a declared check), selecting
+    the order-fact columns gives the order fact, and the buyer columns are
+    those the wide order table adds; one customer join then serves both.
+    """
     joined = (
         timing.join(item_totals, "order_id", "left")
         .join(payment_summary, "order_id", "left")
         .join(review_score, "order_id", "left")
         .join(customers, "customer_id", "inner")
     )
+    buyer = [c for c in customers.columns if c != "customer_id"]
     return joined.select(
         "order_id",
         "customer_id",
@@ -108,6 +127,7 @@ def fact_orders(
         "delivery_days",
         "estimated_days",
         "on_time",
+        *buyer,
     )
 
 
@@ -117,10 +137,12 @@ def fact_order_items(stg_order_items: DataFrame, dim_products: DataFrame, dim_se
     Inner joins keep the dimension multiplicity (a repeated product row repeats
     its items), which the uniqueness check then reports. The order's existence
     is not checked here; a relationship check reports such items. A hot seller
-    or product is split across tasks by adaptive skew-join handling.
+    or product is split across tasks by adaptive skew-join handling. The
+    product join comes last, so the result stays partitioned by product and
+    a following join to the products (for their category) moves no items.
     """
-    items = stg_order_items.join(dim_products.select("product_id"), "product_id", "inner").join(
-        dim_sellers.select("seller_id"), "seller_id", "inner"
+    items = stg_order_items.join(dim_sellers.select("seller_id"), "seller_id", "inner").join(
+        dim_products.select("product_id"), "product_id", "inner"
     )
     return items.select(
         surrogate_key("order_id", "item_id").alias("item_key"),

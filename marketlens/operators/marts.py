@@ -21,8 +21,12 @@ def orders_enriched(fact_orders: DataFrame, dim_customers: DataFrame) -> DataFra
     the order fact is already partitioned by, so only the customer side moves.
     """
     customers = dim_customers.select("customer_id", "customer_unique_id", "customer_state", "customer_city")
-    joined = fact_orders.join(customers, "customer_id", "inner")
-    return joined.select(
+    return enriched_columns(fact_orders.join(customers, "customer_id", "inner"))
+
+
+def enriched_columns(orders_with_buyer: DataFrame) -> DataFrame:
+    """The wide order table's columns from order-fact rows that carry their buyer's columns."""
+    return orders_with_buyer.select(
         "order_id",
         "purchase_date",
         "order_status",

@@ -114,15 +114,21 @@ class Warehouse:
         return facts.order_delivery_timing(self.stg_orders)
 
     @cached_property
-    def fact_orders(self) -> DataFrame:
-        return facts.fact_orders(
+    def orders_with_buyers(self) -> DataFrame:
+        """Order-fact rows with the buyer columns, from a single customer join."""
+        buyers = self.dim_customers.select("customer_id", *facts.BUYER_COLUMNS)
+        return facts.orders_with_buyers(
             self.order_delivery_timing,
-            self.dim_customers,
+            buyers,
             self.order_item_totals,
             self.order_payment_summary,
             self.order_review_score,
         )
 
+    @cached_property
+    def fact_orders(self) -> DataFrame:
+        return self.orders_with_buyers.select(*facts.FACT_ORDER_COLUMNS)
+
     @cached_property
     def fact_order_items(self) -> DataFrame:
         return facts.fact_order_items(self.stg_order_items, self.dim_products, self.dim_sellers)
@@ -138,7 +144,9 @@ class Warehouse:
     # serving
     @cached_property
     def orders_enriched(self) -> DataFrame:
-        return marts.orders_enriched(self.fact_orders, self.dim_customers)
+        # Same rows as joining the order fact to the customers again, since
+        # customer ids are unique; one customer join serves both tables.
+        return marts.enriched_columns(self.orders_with_buyers)
 
     @cached_property
     def daily_sales(self) -> DataFrame:

@@ -54,3 +54,11 @@ def test_sample_extract_writes_the_consistent_subset(spark, data_dir):
     kept = queries.consistent_subset(spark, folder).groupBy("table_name").count()
     assert written == {**{name: 0 for name in written}, **dict(map(tuple, kept.collect()))}
     assert written["order_headers"] == 40
+
+
+def test_stored_and_lazy_wide_order_tables_agree(spark, data_dir):
+    from marketlens.operators import marts
+    from marketlens.plans.warehouse import Warehouse
+
+    w = Warehouse.from_folder(spark, f"{data_dir}/odd")
+    assert _rows(w.orders_enriched) == _rows(marts.orders_enriched(w.fact_orders, w.dim_customers))
