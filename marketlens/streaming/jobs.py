@@ -8,9 +8,10 @@
   state holds one counter per (date, status), bounded by the calendar, so no
   watermark is needed and nothing is dropped.
 * ``review_monitor_stream`` keeps, per (review id, order id), the version with
-  the latest answer time in keyed state; when a resent version replaces an
-  earlier one, the earlier one's contribution to its creation date is
-  retracted. Per-date totals are merged into a small stored table.
+  the latest answer time in the state store; a resent version replaces the
+  earlier one, and every micro-batch rolls the current versions up into
+  per-date totals. The per-batch roll-up reads the whole state, which is one
+  small struct per review, and runs entirely in the JVM.
 
 The stored results of the two aggregating jobs are written once per
 micro-batch into ``batch=<id>`` folders; a replayed batch rewrites its own
@@ -19,14 +20,9 @@ folder with the same rows, and readers take the latest batch.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from marketlens.operators.staging import stg_orders, stg_reviews
 from marketlens.schemas import RAW_SCHEMAS
@@ -95,77 +91,19 @@ def daily_orders_stream(
     return _start(writer, available_now)
 
 
-_VERSION_SCHEMA = "answered_at timestamp_ntz, score int, created_at timestamp_ntz"
-_DELTA_SCHEMA = "created_date date, reviews long, scored long, score_sum long, low long"
-
-
-def _as_version(answered_at, score, created_at) -> tuple:
-    """A review version as plain Python values, NULLs as None."""
-
-    def moment(value):
-        return None if value is None or pd.isna(value) else pd.Timestamp(value).to_pydatetime()
-
-    return (moment(answered_at), None if score is None or pd.isna(score) else int(score), moment(created_at))
-
-
-def _contribution(version: tuple, sign: int) -> dict:
-    _, score, created_at = version
-    has_score = score is not None
-    return {
-        "created_date": None if created_at is None else created_at.date(),
-        "reviews": sign,
-        "scored": sign if has_score else 0,
-        "score_sum": sign * score if has_score else 0,
-        "low": sign if has_score and score <= 2 else 0,
-    }
-
-
-def _version_order(version: tuple) -> tuple:
-    """Later answer first, then higher score; a missing value ranks lowest."""
-    answered_at, score, _ = version
-    return (answered_at is not None, answered_at or 0, score is not None, score or 0)
-
-
-def _keep_latest_version(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per (review id, order id): keep the version answered last (then the higher score).
-
-    Emits the change to the per-date totals: the new winner's contribution
-    and, if an earlier winner was counted, its retraction.
-    """
-    previous = _as_version(*state.get) if state.exists else None
-    best = previous
-    for batch in batches:
-        for row in batch[["answered_at", "score", "created_at"]].itertuples(index=False, name=None):
-            version = _as_version(*row)
-            if best is None or _version_order(version) > _version_order(best):
-                best = version
-    if best is None or best == previous:
-        return
-    state.update(best)
-    changes = [_contribution(best, 1)]
-    if previous is not None:
-        changes.append(_contribution(previous, -1))
-    yield pd.DataFrame(changes)
-
-
-def _merge_daily_totals(target: str):
-    def merge(deltas: DataFrame, batch_id: int) -> None:
-        spark = deltas.sparkSession
-        change = deltas.groupBy("created_date").agg(
-            *[F.sum(c).alias(c) for c in ("reviews", "scored", "score_sum", "low")]
-        )
-        try:
-            earlier = spark.read.parquet(target).where(F.col("batch") < batch_id)
-            latest = earlier.agg(F.max("batch").alias("batch"))
-            current = earlier.join(latest, "batch", "left_semi").drop("batch")
-        except AnalysisException:  # no batch has been stored yet
-            current = spark.createDataFrame([], _DELTA_SCHEMA)
-        merged = current.unionByName(change).groupBy("created_date").agg(
-            *[F.sum(c).alias(c) for c in ("reviews", "scored", "score_sum", "low")]
+def _daily_totals(target: str):
+    def write(winners: DataFrame, batch_id: int) -> None:
+        version = F.col("version")
+        score = version["score"]
+        totals = winners.groupBy(version["created_at"].cast("date").alias("created_date")).agg(
+            F.count(F.lit(1)).alias("reviews"),
+            F.count(score).alias("scored"),
+            F.sum(score).alias("score_sum"),
+            F.count_if(score <= 2).alias("low"),
         )
-        merged.where(F.col("reviews") > 0).write.mode("overwrite").parquet(f"{target}/batch={batch_id}")
+        totals.write.mode("overwrite").parquet(f"{target}/batch={batch_id}")
 
-    return merge
+    return write
 
 
 def review_monitor_stream(
@@ -176,18 +114,22 @@ def review_monitor_stream(
     files_per_batch: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Per-date review totals over review rows arriving in ``source``; a resent review replaces its earlier version."""
+    """Per-date review totals over review rows arriving in ``source``; a resent review replaces its earlier version.
+
+    The state keeps one struct per (review id, order id): the maximum of
+    (answered_at, score, created_at), that is the version answered last, then
+    the higher score, NULLs lowest; identical rows collapse into one. Each
+    micro-batch rolls the current versions up by creation date with built-in
+    aggregates, so no Python runs per review and a replaced version simply
+    stops counting.
+    """
     reviews = stg_reviews(_arrivals(spark, source, "reviews", files_per_batch))
-    deltas = reviews.groupBy("review_id", "order_id").applyInPandasWithState(
-        _keep_latest_version,
-        outputStructType=_DELTA_SCHEMA,
-        stateStructType=_VERSION_SCHEMA,
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
+    latest = reviews.groupBy("review_id", "order_id").agg(
+        F.max(F.struct("answered_at", "score", "created_at")).alias("version")
     )
     writer = (
-        deltas.writeStream.outputMode("append")
-        .foreachBatch(_merge_daily_totals(target))
+        latest.writeStream.outputMode("complete")
+        .foreachBatch(_daily_totals(target))
         .option("checkpointLocation", checkpoint)
     )
     return _start(writer, available_now)
