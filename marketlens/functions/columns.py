@@ -22,28 +22,51 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _type_name(data_type: DataType | str) -> str:
+    return data_type if isinstance(data_type, str) else data_type.simpleString()
+
+
+def _strict_cast_sql(source: str, data_type: DataType | str, what: str) -> str:
+    type_name = _type_name(data_type)
+    label = what.replace("'", "")
+    quote = "''"
+    message = f"concat('cannot convert {label}: {quote}', {source}, '{quote}')"
+    return (
+        f"CASE WHEN {source} IS NULL THEN CAST(NULL AS {type_name}) "
+        f"ELSE coalesce(try_cast({source} AS {type_name}), CAST(raise_error({message}) AS {type_name})) END"
+    )
+
+
 def blank_to_null(c: str | Column) -> Column:
     """Text with the empty string turned into NULL."""
-    return F.nullif(_col(c), F.lit(""))
+    if isinstance(c, str):
+        return F.expr(f"nullif({_quoted(c)}, '')")
+    return F.nullif(c, F.lit(""))
 
 
 def strict_cast(c: str | Column, data_type: DataType | str, what: str = "value") -> Column:
     """Cast text to ``data_type``; NULL stays NULL and text that does not convert fails the job.
 
     The check does not depend on the session's ANSI setting: a non-NULL input
-    whose conversion is NULL raises an error naming the offending text.
+    whose conversion is NULL raises an error naming the offending text. A
+    column given by name becomes one SQL expression, built with a single call.
     """
-    source = _col(c)
-    converted = source.try_cast(data_type)
-    message = F.concat(F.lit(f"cannot convert {what}: '"), source, F.lit("'"))
-    return F.when(source.isNull(), F.lit(None).cast(data_type)).otherwise(
+    if isinstance(c, str):
+        return F.expr(_strict_cast_sql(_quoted(c), data_type, what))
+    converted = c.try_cast(data_type)
+    message = F.concat(F.lit(f"cannot convert {what}: '"), c, F.lit("'"))
+    return F.when(c.isNull(), F.lit(None).cast(data_type)).otherwise(
         F.coalesce(converted, F.raise_error(message).cast(data_type))
     )
 
 
 def typed(c: str, data_type: DataType | str) -> Column:
     """Staging conversion: blank becomes NULL, then a strict cast."""
-    return strict_cast(blank_to_null(c), data_type, c)
+    return F.expr(_strict_cast_sql(f"nullif({_quoted(c)}, '')", data_type, c))
 
 
 def whole_days(start: str | Column, end: str | Column) -> Column:

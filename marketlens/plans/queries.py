@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from marketlens.operators import analytics, approximate, metrics, quality, reports, subset
 from marketlens.plans.warehouse import SERVING_TABLES, Warehouse, build_chart_datasets, build_warehouse as _build
 from marketlens.schemas import RAW_SCHEMAS, RAW_TABLES
-from marketlens.session import work_root
+from marketlens.session import run_together, work_root
 from marketlens.sources.raw import export_csv, load_dataset, read_raw_csv, read_raw_tables
 
 
@@ -49,25 +49,22 @@ def export_raw_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sample_extract(spark: SparkSession, folder: str, n: int = 40) -> DataFrame:
-    """Cut a consistent sample of ``n`` delivered orders and write it as eight CSV exports; report rows written."""
+    """Cut a consistent sample of ``n`` delivered orders and write it as eight CSV exports; report rows written.
+
+    The eight exports are written by concurrent jobs; each count is read back
+    from the written files.
+    """
     raw = read_raw_tables(spark, folder)
     kept = subset.consistent_subset(raw, subset.seed_orders(raw["order_headers"], n))
     target = work_root(spark, "sample")
-    rows = []
-    for name in RAW_TABLES:
+
+    def export(name: str) -> int:
         path = f"{target}/{name}.csv"
         export_csv(kept[name], path)
-        rows.append(path)
-    written = [
-        read_raw_csv(spark, path, RAW_SCHEMAS[name]).agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(name).alias("table_name"), "row_count"
-        )
-        for name, path in zip(RAW_TABLES, rows)
-    ]
-    result = written[0]
-    for part in written[1:]:
-        result = result.unionByName(part)
-    return result
+        return read_raw_csv(spark, path, RAW_SCHEMAS[name]).count()
+
+    counts = run_together({name: (lambda name=name: export(name)) for name in RAW_TABLES})
+    return spark.createDataFrame([(name, counts[name]) for name in RAW_TABLES], "table_name string, row_count bigint")
 
 
 def raw_value_audit(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,14 +9,14 @@ the declared checks on the stored tables and reports every table's row count.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable
 from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.operators import dimensions, facts, marts, quality, reports, staging
+from marketlens.session import run_together
 from marketlens.sources.raw import RawTables, ensure_database, read_raw_tables, read_stored_table, refresh_table
 
 STAGING_TABLES = (
@@ -185,17 +185,6 @@ class StoredWarehouse(Warehouse):
         return getattr(self, name)
 
 
-def run_together(jobs: Mapping[str, Callable[[], int]], threads: int = 4) -> dict[str, int]:
-    """Run independent Spark jobs from a few driver threads so their stages share the cluster.
-
-    Each job is a zero-argument function that triggers its own action; the
-    first failure is raised once all submitted jobs have finished.
-    """
-    with ThreadPoolExecutor(max_workers=max(1, min(threads, len(jobs)))) as pool:
-        futures = {name: pool.submit(job) for name, job in jobs.items()}
-        return {name: future.result() for name, future in futures.items()}
-
-
 def _staging_counts(warehouse: Warehouse) -> dict[str, int]:
     counts = [
         warehouse.table(name).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")

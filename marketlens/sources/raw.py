@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from marketlens.schemas import RAW_SCHEMAS, RAW_TABLES
+from marketlens.session import run_together
 
 # A NULL marker that real text does not contain: with it, an unquoted empty
 # field reads as NULL while a quoted empty field stays ''.
@@ -159,10 +160,13 @@ def load_dataset(
 
     ``source`` is a folder of exports (``file_format`` 'parquet' or 'csv') or
     already-read raw tables. Each table is replaced as a whole and committed on
-    its own; the rows are stored exactly as read, text unchanged.
+    its own, by concurrent jobs; the rows are stored exactly as read, text
+    unchanged.
     """
     tables = source if isinstance(source, RawTables) else read_raw_tables(spark, source, file_format)
     target = f"{root.rstrip('/')}/{database}"
     ensure_database(spark, database, target)
-    counts = [(name, refresh_table(tables[name], name, target, database)) for name in RAW_TABLES]
-    return spark.createDataFrame(counts, "table_name string, row_count bigint")
+    counts = run_together(
+        {name: (lambda name=name: refresh_table(tables[name], name, target, database)) for name in RAW_TABLES}
+    )
+    return spark.createDataFrame([(name, counts[name]) for name in RAW_TABLES], "table_name string, row_count bigint")
