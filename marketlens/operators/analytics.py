@@ -182,3 +182,39 @@ def order_status_by_month(stg_orders: DataFrame) -> DataFrame:
     return stg_orders.groupBy(month_start("purchased_at").alias("month"), "order_status").agg(
         F.count(F.lit(1)).alias("orders")
     )
+
+
+def seller_customer_lanes(fact_order_items: DataFrame, dim_sellers: DataFrame, fact_orders: DataFrame, dim_customers: DataFrame) -> DataFrame:
+    """Delivery per lane (seller state to customer state) for delivered orders.
+
+    Per lane: item rows, distinct orders, freight total and mean freight per
+    item, mean whole delivery days and on-time rate over the lane's distinct
+    orders (an order shipping from two states counts once in each lane).
+    Item measures reduce first to one row per (lane, order), so a hot seller
+    state is combined map-side before the final shuffle.
+    """
+    orders = delivered(fact_orders).select("order_id", "customer_id", "delivery_days", "on_time")
+    buyers = dim_customers.select("customer_id", "customer_state")
+    rows = (
+        fact_order_items.join(dim_sellers.select("seller_id", "seller_state"), "seller_id", "inner")
+        .join(orders, "order_id", "inner")
+        .join(buyers, "customer_id", "inner")
+    )
+    per_order = rows.groupBy("seller_state", "customer_state", "order_id").agg(
+        F.count(F.lit(1)).alias("items"),
+        F.sum("freight").alias("freight"),
+        F.max("delivery_days").alias("delivery_days"),
+        F.max("on_time").alias("on_time"),
+    )
+    return (
+        per_order.groupBy("seller_state", "customer_state")
+        .agg(
+            F.sum("items").alias("items"),
+            F.count(F.lit(1)).alias("orders"),
+            total("freight").alias("freight"),
+            F.avg("delivery_days").alias("avg_delivery_days"),
+            F.avg(F.col("on_time").cast("int")).alias("on_time_rate"),
+        )
+        .withColumn("avg_freight", ratio("freight", "items"))
+        .select("seller_state", "customer_state", "items", "orders", "freight", "avg_freight", "avg_delivery_days", "on_time_rate")
+    )

@@ -598,6 +598,24 @@ WHERE f.order_status = 'delivered' AND f.delivery_days IS NOT NULL AND f.estimat
 GROUP BY c.customer_state
 """
 )
+SELLER_CUSTOMER_LANES = _over_warehouse(
+    """
+SELECT seller_state, customer_state, CAST(sum(items) AS BIGINT) AS items, count(*) AS orders,
+       CAST(sum(freight) AS DECIMAL(38,2)) AS freight,
+       CAST(sum(freight) AS DOUBLE) / sum(items) AS avg_freight,
+       avg(delivery_days) AS avg_delivery_days,
+       avg(CAST(on_time AS INTEGER)) AS on_time_rate
+FROM (SELECT s.seller_state, c.customer_state, i.order_id, count(*) AS items, sum(i.freight) AS freight,
+             max(f.delivery_days) AS delivery_days, bool_or(f.on_time) AS on_time
+      FROM fact_order_items i
+      JOIN dim_sellers s ON s.seller_id = i.seller_id
+      JOIN fact_orders f ON f.order_id = i.order_id
+      JOIN dim_customers c ON c.customer_id = f.customer_id
+      WHERE f.order_status = 'delivered'
+      GROUP BY 1, 2, 3)
+GROUP BY seller_state, customer_state
+"""
+)
 ORDER_STATUS_BY_MONTH = _over_warehouse(
     """
 SELECT CAST(date_trunc('month', purchased_at) AS DATE) AS month, order_status, count(*) AS orders

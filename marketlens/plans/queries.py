@@ -381,6 +381,12 @@ def order_status_by_month(spark, folder):
     return analytics.order_status_by_month(_w(spark, folder).stg_orders)
 
 
+def seller_customer_lanes(spark, folder):
+    """Delivery days, on-time rate and freight per seller state to customer state lane, delivered orders."""
+    w = _w(spark, folder)
+    return analytics.seller_customer_lanes(w.fact_order_items, w.dim_sellers, w.fact_orders, w.dim_customers)
+
+
 # --- approximate aggregates ------------------------------------------------------------------
 
 
