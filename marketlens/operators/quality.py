@@ -135,6 +135,9 @@ def quality_report(tables: Mapping[str, DataFrame], rules: Sequence[Rule] = DEFA
 
     ``failures`` is the number of rows the check returns. All rules evaluate in
     one job; scans and shuffles shared between rules are reused by the planner.
+    Each rule stays a separate filter, so a not-NULL rule that the plan's own
+    constraints already guarantee (a join key, say) is proven empty and pruned
+    by the optimizer instead of being counted.
     """
     results = [
         violations(rule, tables)

@@ -20,6 +20,8 @@ folder with the same rows, and readers take the latest batch.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -28,6 +30,9 @@ from marketlens.operators.staging import stg_orders, stg_reviews
 from marketlens.schemas import RAW_SCHEMAS
 
 
+_BATCH_FOLDER = re.compile(r"/batch=(\d+)/")
+
+
 def _arrivals(spark: SparkSession, source: str, table: str, files_per_batch: int | None) -> DataFrame:
     reader = spark.readStream.schema(RAW_SCHEMAS[table])
     if files_per_batch:
@@ -64,10 +69,16 @@ def _write_batch(target: str):
 
 
 def read_latest_batch(spark: SparkSession, target: str) -> DataFrame:
-    """The result stored by the latest micro-batch under ``target``."""
-    stored = spark.read.parquet(target)
-    latest = stored.agg(F.max("batch").alias("batch"))
-    return stored.join(latest, "batch", "left_semi").drop("batch")
+    """The result stored by the latest micro-batch under ``target``.
+
+    The batch folders are found from the file listing alone, so only the
+    latest batch's files are read however many batches have been stored.
+    """
+    files = spark.read.parquet(target).inputFiles()
+    batches = {int(m.group(1)) for path in files if (m := _BATCH_FOLDER.search(path))}
+    if not batches:
+        raise FileNotFoundError(f"no stored micro-batch under {target}")
+    return spark.read.parquet(f"{target.rstrip('/')}/batch={max(batches)}")
 
 
 def daily_orders_stream(
