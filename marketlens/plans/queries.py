@@ -78,78 +78,97 @@ def raw_value_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stg_customers(spark, folder):
+    """Staged customers: ids, city and upper-cased state, one row per raw customer row."""
     return _w(spark, folder).stg_customers
 
 
 def stg_orders(spark, folder):
+    """Staged orders: ids, status and typed purchase, delivery and estimated delivery times."""
     return _w(spark, folder).stg_orders
 
 
 def stg_order_items(spark, folder):
+    """Staged item lines: order, line number, product, seller, typed price and freight."""
     return _w(spark, folder).stg_order_items
 
 
 def stg_products(spark, folder):
+    """Staged products with the category resolved to its English name when translated, and typed weight."""
     return _w(spark, folder).stg_products
 
 
 def stg_sellers(spark, folder):
+    """Staged sellers: id, city and upper-cased state."""
     return _w(spark, folder).stg_sellers
 
 
 def stg_payments(spark, folder):
+    """Staged payment rows: order, type, typed installments and value."""
     return _w(spark, folder).stg_payments
 
 
 def stg_reviews(spark, folder):
+    """Staged review rows: id, order, typed score, creation and answer times."""
     return _w(spark, folder).stg_reviews
 
 
 def dim_customers(spark, folder):
+    """Customer dimension on its natural key, without deduplication."""
     return _w(spark, folder).dim_customers
 
 
 def dim_products(spark, folder):
+    """Product dimension with the resolved category and weight."""
     return _w(spark, folder).dim_products
 
 
 def dim_sellers(spark, folder):
+    """Seller dimension."""
     return _w(spark, folder).dim_sellers
 
 
 def dim_date(spark, folder):
+    """Calendar of every day from the first to the last purchase date."""
     return _w(spark, folder).dim_date
 
 
 def order_item_totals(spark, folder):
+    """Per order: summed prices, summed freight and number of item rows."""
     return _w(spark, folder).order_item_totals
 
 
 def order_payment_summary(spark, folder):
+    """Per order: total paid, most frequent installment count and payment type."""
     return _w(spark, folder).order_payment_summary
 
 
 def order_review_score(spark, folder):
+    """Per order: mean score over all its review rows, before deduplication."""
     return _w(spark, folder).order_review_score
 
 
 def order_delivery_timing(spark, folder):
+    """Per order: whole days to delivery and to the estimate, and the on-time flag."""
     return _w(spark, folder).order_delivery_timing
 
 
 def fact_orders(spark, folder):
+    """Order fact: one row per order with a known customer, with item, payment, review and delivery measures."""
     return _w(spark, folder).fact_orders
 
 
 def fact_order_items(spark, folder):
+    """Item fact: items whose product and seller exist, with a hashed key."""
     return _w(spark, folder).fact_order_items
 
 
 def dedup_reviews(spark, folder):
+    """One review row per review id: earliest created, then smallest order, earliest answer, smallest score."""
     return _w(spark, folder).dedup_reviews
 
 
 def fact_reviews(spark, folder):
+    """Review fact: deduplicated reviews whose winning row names a known order, with days to the answer."""
     return _w(spark, folder).fact_reviews
 
 
@@ -157,18 +176,22 @@ def fact_reviews(spark, folder):
 
 
 def orders_enriched(spark, folder):
+    """Wide order table: the order fact with the buyer person, state and city, all statuses."""
     return _w(spark, folder).orders_enriched
 
 
 def daily_sales(spark, folder):
+    """Delivered orders' sales per purchase date."""
     return _w(spark, folder).daily_sales
 
 
 def category_sales(spark, folder):
+    """Delivered item sales per product category."""
     return _w(spark, folder).category_sales
 
 
 def delivery_performance(spark, folder):
+    """Delivery days and on-time rate per customer state and purchase month, delivered orders."""
     return _w(spark, folder).delivery_performance
 
 
@@ -176,55 +199,68 @@ def delivery_performance(spark, folder):
 
 
 def monthly_revenue(spark, folder):
+    """Delivered revenue and order count per purchase month, ascending."""
     return reports.monthly_revenue(_w(spark, folder).daily_sales)
 
 
 def top_categories(spark, folder):
+    """The ten categories with the highest delivered item revenue."""
     return reports.top_categories(_w(spark, folder).category_sales)
 
 
 def top_states(spark, folder):
+    """The twelve customer states with the most delivered revenue."""
     return reports.top_states(_w(spark, folder).orders_enriched)
 
 
 def delivery_histogram(spark, folder):
+    """Orders per whole delivery day from 0 to 60, any status."""
     return reports.delivery_histogram(_w(spark, folder).orders_enriched)
 
 
 def delivery_median(spark, folder):
+    """Exact median delivery days over orders with 0 to 60 days."""
     return reports.delivery_median(_w(spark, folder).orders_enriched)
 
 
 def review_score_distribution(spark, folder):
+    """Deduplicated reviews per score, ascending, NULL last."""
     return reports.review_score_distribution(_w(spark, folder).fact_reviews)
 
 
 def orders_by_payment_type(spark, folder):
+    """Orders per most frequent payment type, descending."""
     return reports.orders_by_payment_type(_w(spark, folder).orders_enriched)
 
 
 def dataset_volume(spark, folder):
+    """Headline sizes: orders, items, unique customers, categories and the purchase span."""
     w = _w(spark, folder)
     return reports.dataset_volume(w.fact_orders, w.fact_order_items, w.dim_customers, w.dim_products)
 
 
 def category_revenue_share(spark, folder):
+    """Each category's share of delivered item revenue and the running share."""
     return reports.category_revenue_share(_w(spark, folder).category_sales)
 
 
 def state_revenue_share(spark, folder):
+    """Each customer state's share of delivered revenue and the running share."""
     return reports.state_revenue_share(_w(spark, folder).orders_enriched)
 
 
 def review_satisfaction(spark, folder):
+    """Mean score and score-band shares over deduplicated scored reviews."""
     return reports.review_satisfaction(_w(spark, folder).fact_reviews.where(F.col("score").isNotNull()))
 
 
 def payment_type_share(spark, folder):
+    """Each most frequent payment type's share of orders."""
     return reports.payment_type_share(reports.orders_by_payment_type(_w(spark, folder).orders_enriched))
 
 
 def repeat_order_rate(spark, folder):
+    """Share of orders beyond each person's first."""
     return reports.repeat_order_rate(_w(spark, folder).orders_enriched)
 
 
@@ -239,34 +275,42 @@ def _yearly(metric, spark, folder):
 
 
 def metric_revenue(spark, folder):
+    """Revenue (item prices) per purchase year."""
     return _yearly(metrics.revenue, spark, folder)
 
 
 def metric_freight(spark, folder):
+    """Freight per purchase year."""
     return _yearly(metrics.freight, spark, folder)
 
 
 def metric_order_count(spark, folder):
+    """Distinct orders per purchase year."""
     return _yearly(metrics.order_count, spark, folder)
 
 
 def metric_avg_order_value(spark, folder):
+    """Revenue over distinct orders per purchase year."""
     return _yearly(metrics.avg_order_value, spark, folder)
 
 
 def metric_avg_delivery_days(spark, folder):
+    """Mean whole delivery days per purchase year."""
     return _yearly(metrics.avg_delivery_days, spark, folder)
 
 
 def metric_on_time_rate(spark, folder):
+    """On-time rate per purchase year."""
     return _yearly(metrics.on_time_rate, spark, folder)
 
 
 def metric_avg_review_score(spark, folder):
+    """Mean per-order review score per purchase year."""
     return _yearly(metrics.avg_review_score, spark, folder)
 
 
 def metric_repeat_customer_rate(spark, folder):
+    """People with two or more orders over people with any, per purchase year."""
     return _yearly(metrics.repeat_customer_rate, spark, folder)
 
 
@@ -285,39 +329,47 @@ def metric_avg_installments(spark, folder):
 
 
 def duplicate_product_ids(spark, folder):
+    """Uniqueness check: product ids listed more than once among staged products."""
     return quality.check_unique(_w(spark, folder).stg_products, "product_id")
 
 
 def orders_missing_delivery_time(spark, folder):
+    """Not-NULL check: staged orders with no delivery time."""
     return quality.check_not_null(_w(spark, folder).stg_orders, "delivered_at")
 
 
 def orphan_fact_items(spark, folder):
+    """Relationship check: item fact rows whose order is not in the order fact."""
     w = _w(spark, folder)
     return quality.check_relationship(w.fact_order_items, "order_id", w.fact_orders, "order_id")
 
 
 def unexpected_order_status(spark, folder):
+    """Accepted-values check: order statuses outside the eight known ones, with counts."""
     from marketlens.schemas import ORDER_STATUSES
 
     return quality.check_accepted_values(_w(spark, folder).fact_orders, "order_status", ORDER_STATUSES)
 
 
 def review_score_out_of_range(spark, folder):
+    """Range check: review fact rows with a score outside 1 to 5."""
     return quality.check_range(_w(spark, folder).fact_reviews, "score", 1, 5, "score IS NOT NULL")
 
 
 def non_empty_serving(spark, folder):
+    """Check that each serving table holds rows."""
     w = _w(spark, folder)
     return quality.check_not_empty({name: w.table(name) for name in SERVING_TABLES})
 
 
 def revenue_reconciliation(spark, folder):
+    """Delivered revenue in the daily and category sales marts and their difference."""
     w = _w(spark, folder)
     return quality.reconcile_revenue(w.daily_sales, w.category_sales)
 
 
 def quality_report(spark, folder):
+    """The 30 declared checks with their failure counts."""
     return quality.quality_report(_w(spark, folder).tables())
 
 
@@ -325,10 +377,12 @@ def quality_report(spark, folder):
 
 
 def seed_orders(spark, folder):
+    """The first 40 delivered raw orders by order id (all orders if none is delivered)."""
     return subset.seed_orders(read_raw_tables(spark, folder)["order_headers"])
 
 
 def consistent_subset(spark, folder):
+    """Table name and first column of every raw row tied to the seed orders."""
     raw = read_raw_tables(spark, folder)
     return subset.subset_keys(subset.consistent_subset(raw, subset.seed_orders(raw["order_headers"])))
 
@@ -337,47 +391,57 @@ def consistent_subset(spark, folder):
 
 
 def monthly_kpis(spark, folder):
+    """Monthly dashboard of delivered orders."""
     return analytics.monthly_kpis(_w(spark, folder).orders_enriched)
 
 
 def seller_performance(spark, folder):
+    """Per seller: delivered item revenue, items, orders, mean order score and on-time rate."""
     w = _w(spark, folder)
     return analytics.seller_performance(w.fact_order_items, w.fact_orders)
 
 
 def category_monthly_sales(spark, folder):
+    """Delivered item revenue, items and distinct orders per category and purchase month."""
     w = _w(spark, folder)
     return analytics.category_monthly_sales(w.fact_order_items, w.dim_products, w.fact_orders)
 
 
 def score_by_delivery_timeliness(spark, folder):
+    """Mean review score and low-score share for delivered orders, on time versus late."""
     return analytics.score_by_delivery_timeliness(_w(spark, folder).orders_enriched)
 
 
 def customer_order_history(spark, folder):
+    """Per person: orders, first and last purchase, delivered revenue, repeat flag."""
     return analytics.customer_order_history(_w(spark, folder).orders_enriched)
 
 
 def cohort_retention(spark, folder):
+    """Monthly buyer cohorts and how many of each buy again in later months."""
     return analytics.cohort_retention(_w(spark, folder).orders_enriched)
 
 
 def payment_mix_by_month(spark, folder):
+    """Payment rows, orders and paid value per payment type and purchase month."""
     w = _w(spark, folder)
     return analytics.payment_mix_by_month(w.stg_payments, w.stg_orders)
 
 
 def review_response_times(spark, folder):
+    """Per creation month: deduplicated reviews and mean whole days to the answer."""
     w = _w(spark, folder)
     return analytics.review_response_times(w.fact_reviews, w.dedup_reviews)
 
 
 def delivery_estimate_slack(spark, folder):
+    """Per customer state: mean whole days delivered ahead of the estimate, late orders."""
     w = _w(spark, folder)
     return analytics.delivery_estimate_slack(w.fact_orders, w.dim_customers)
 
 
 def order_status_by_month(spark, folder):
+    """Orders per purchase month and exact status."""
     return analytics.order_status_by_month(_w(spark, folder).stg_orders)
 
 
@@ -391,14 +455,17 @@ def seller_customer_lanes(spark, folder):
 
 
 def approx_buyers_by_month(spark, folder):
+    """Per purchase month: orders and an estimate of distinct buying persons."""
     return approximate.approx_buyers_by_month(_w(spark, folder).orders_enriched)
 
 
 def approx_delivery_quantiles(spark, folder):
+    """Per customer state: approximate p50, p90 and p99 delivery days."""
     return approximate.approx_delivery_quantiles(_w(spark, folder).orders_enriched)
 
 
 def approx_category_orders(spark, folder):
+    """Per category: delivered item revenue and an estimate of distinct orders."""
     w = _w(spark, folder)
     return approximate.approx_category_orders(w.fact_order_items, w.dim_products, w.fact_orders)
 
