@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.operators import analytics, approximate, metrics, quality, reports, subset
+from marketlens.operators import analytics, approximate, audit, metrics, quality, reports, risk, subset
 from marketlens.plans.warehouse import SERVING_TABLES, Warehouse, build_chart_datasets, build_warehouse as _build
-from marketlens.schemas import RAW_SCHEMAS, RAW_TABLES
+from marketlens.schemas import ORDER_STATUSES, RAW_SCHEMAS, RAW_TABLES
 from marketlens.session import run_together, work_root
 from marketlens.sources.raw import export_csv, load_dataset, read_raw_csv, read_raw_tables
 
@@ -69,9 +69,7 @@ def sample_extract(spark: SparkSession, folder: str, n: int = 40) -> DataFrame:
 
 def raw_value_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Profile every raw column: rows, NULLs, blanks and values that do not parse as its type."""
-    from marketlens.operators.audit import raw_value_audit as audit
-
-    return audit(read_raw_tables(spark, folder))
+    return audit.raw_value_audit(read_raw_tables(spark, folder))
 
 
 # --- staging and star ------------------------------------------------------------------------
@@ -346,8 +344,6 @@ def orphan_fact_items(spark, folder):
 
 def unexpected_order_status(spark, folder):
     """Accepted-values check: order statuses outside the eight known ones, with counts."""
-    from marketlens.schemas import ORDER_STATUSES
-
     return quality.check_accepted_values(_w(spark, folder).fact_orders, "order_status", ORDER_STATUSES)
 
 
@@ -475,7 +471,5 @@ def approx_category_orders(spark, folder):
 
 def late_delivery_risk(spark, folder):
     """Probability of late arrival for open and recent orders, learned from past delivered orders."""
-    from marketlens.operators.risk import late_delivery_risk as score
-
     w = _w(spark, folder)
-    return score(w.fact_orders, w.dim_customers, w.fact_order_items)
+    return risk.late_delivery_risk(w.fact_orders, w.dim_customers, w.fact_order_items)

@@ -200,6 +200,7 @@ def build_warehouse(
     star_db: str = "star",
     serving_db: str = "serving",
     quality_db: str = "quality",
+    run_checks: bool = True,
 ) -> tuple[DataFrame, StoredWarehouse]:
     """Build and store the warehouse from ``raw``; return ``layer, table_name, row_count`` and the stored view of it.
 
@@ -207,9 +208,9 @@ def build_warehouse(
     ``star_db`` and serving tables in ``serving_db`` under ``root``, each
     replaced as a whole; consumers of the order fact read the stored copy, so
     it is computed once. The declared checks run on the stored tables and
-    their report is stored in ``quality_db``. Malformed text in a converted
-    column fails the build, because every converted column reaches a stored
-    table.
+    their report is stored in ``quality_db`` (``run_checks=False`` skips
+    them). Malformed text in a converted column fails the build, because every
+    converted column reaches a stored table.
     """
     base = root.rstrip("/")
     lazy = Warehouse(raw)
@@ -268,8 +269,9 @@ def build_warehouse(
     )
     counts.update(_staging_counts(lazy))
 
-    checked = {name: stored.table(name) for names in LAYERS.values() for name in names}
-    refresh_table(quality.quality_report(checked), "quality_report", f"{base}/{quality_db}", quality_db)
+    if run_checks:
+        checked = {name: stored.table(name) for names in LAYERS.values() for name in names}
+        refresh_table(quality.quality_report(checked), "quality_report", f"{base}/{quality_db}", quality_db)
 
     rows = [(layer, name, counts[name]) for layer, names in LAYERS.items() for name in names]
     report = spark.createDataFrame(rows, "layer string, table_name string, row_count bigint")
@@ -289,9 +291,13 @@ CHART_DATASETS = {
 
 
 def build_chart_datasets(spark: SparkSession, raw: RawTables, root: str, charts_db: str = "charts") -> DataFrame:
-    """Build the warehouse once, store the seven chart datasets and report ``dataset, row_count``."""
+    """Build the warehouse once, store the seven chart datasets and report ``dataset, row_count``.
+
+    The build behind the charts skips the data checks; run ``build_warehouse``
+    for a checked build.
+    """
     base = root.rstrip("/")
-    _, stored = build_warehouse(spark, raw, f"{base}/warehouse")
+    _, stored = build_warehouse(spark, raw, f"{base}/warehouse", run_checks=False)
     ensure_database(spark, charts_db, f"{base}/{charts_db}")
     counts = run_together(
         {
