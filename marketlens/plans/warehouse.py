@@ -168,8 +168,21 @@ class Warehouse:
         return {name: self.table(name) for names in LAYERS.values() for name in names}
 
 
+def _stored(name: str) -> property:
+    def read(self: StoredWarehouse) -> DataFrame:
+        database = self._star_db if name in STAR_TABLES else self._serving_db
+        return read_stored_table(self._spark, name, database)
+
+    return property(read, doc=f"The stored {name} table.")
+
+
 class StoredWarehouse(Warehouse):
-    """A warehouse whose star and serving tables are read from a stored build."""
+    """A warehouse whose star and serving tables are read from a stored build.
+
+    Staging tables and the per-order summaries stay lazy views over the raw
+    tables; every star and serving table, by attribute or by ``table(name)``,
+    is the stored copy.
+    """
 
     def __init__(self, raw: RawTables, spark: SparkSession, star_db: str, serving_db: str):
         super().__init__(raw)
@@ -177,12 +190,17 @@ class StoredWarehouse(Warehouse):
         self._star_db = star_db
         self._serving_db = serving_db
 
-    def table(self, name: str) -> DataFrame:
-        if name in STAR_TABLES:
-            return read_stored_table(self._spark, name, self._star_db)
-        if name in SERVING_TABLES:
-            return read_stored_table(self._spark, name, self._serving_db)
-        return getattr(self, name)
+    dim_customers = _stored("dim_customers")
+    dim_products = _stored("dim_products")
+    dim_sellers = _stored("dim_sellers")
+    dim_date = _stored("dim_date")
+    fact_orders = _stored("fact_orders")
+    fact_order_items = _stored("fact_order_items")
+    fact_reviews = _stored("fact_reviews")
+    orders_enriched = _stored("orders_enriched")
+    daily_sales = _stored("daily_sales")
+    category_sales = _stored("category_sales")
+    delivery_performance = _stored("delivery_performance")
 
 
 def _staging_counts(warehouse: Warehouse) -> dict[str, int]:

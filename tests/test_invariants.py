@@ -62,3 +62,14 @@ def test_stored_and_lazy_wide_order_tables_agree(spark, data_dir):
 
     w = Warehouse.from_folder(spark, f"{data_dir}/odd")
     assert _rows(w.orders_enriched) == _rows(marts.orders_enriched(w.fact_orders, w.dim_customers))
+
+
+def test_stored_warehouse_reads_stored_tables(spark, data_dir, scratch):
+    from marketlens.plans.warehouse import Warehouse, build_warehouse
+    from marketlens.sources import read_raw_tables
+
+    folder = f"{data_dir}/sf0.001"
+    _, stored = build_warehouse(spark, read_raw_tables(spark, folder), scratch, run_checks=False)
+    plan = stored.fact_orders._jdf.queryExecution().optimizedPlan().toString()
+    assert "star.fact_orders" in plan and "order_headers" not in plan
+    assert _rows(stored.table("daily_sales")) == _rows(Warehouse.from_folder(spark, folder).daily_sales)
