@@ -7,8 +7,10 @@ second engine, written independently of the DataFrame code, catches mistakes
 that a test built from the same code would share.
 """
 
-# Marker for a NULL part of the item surrogate key (same as the Spark side).
-_NULL_PART = "'_dbt_utils_surrogate_key_null_'"
+from marketlens.functions.columns import NULL_KEY_PART
+
+# Marker for a NULL part of the item surrogate key, as a SQL literal.
+_NULL_PART = f"'{NULL_KEY_PART}'"
 
 WAREHOUSE_CTES = f"""
 WITH
