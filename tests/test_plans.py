@@ -41,3 +41,38 @@ def test_one_row_pairings_only(spark, data_dir):
         df.collect()
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert "CartesianProduct" not in plan
+
+
+def test_a_hot_seller_is_split_across_tasks(spark, data_dir):
+    from marketlens.plans.warehouse import Warehouse
+    from marketlens.sources import read_raw_tables
+    from marketlens.sources.raw import RawTables
+
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.shuffle.partitions": "16",
+    }
+    previous = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        raw = read_raw_tables(spark, f"{data_dir}/sf0.1")
+        # Several input splits, as a large table has; a split point falls between map outputs.
+        tables = {name: raw[name] for name in raw}
+        tables["order_items"] = raw["order_items"].repartition(8)
+        df = Warehouse(RawTables(tables)).fact_order_items
+        df.collect()
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin(skew=true) [seller_id" in plan
+    finally:
+        for key, value in previous.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
