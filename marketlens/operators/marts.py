@@ -24,24 +24,29 @@ def orders_enriched(fact_orders: DataFrame, dim_customers: DataFrame) -> DataFra
     return enriched_columns(fact_orders.join(customers, "customer_id", "inner"))
 
 
+ENRICHED_COLUMNS = (
+    "order_id",
+    "purchase_date",
+    "order_status",
+    "customer_unique_id",
+    "customer_state",
+    "customer_city",
+    "revenue",
+    "freight",
+    "item_count",
+    "payment_value",
+    "payment_type",
+    "installments",
+    "delivery_days",
+    "on_time",
+    "avg_score",
+)
+
+
 def enriched_columns(orders_with_buyer: DataFrame) -> DataFrame:
     """The wide order table's columns from order-fact rows that carry their buyer's columns."""
     return orders_with_buyer.select(
-        "order_id",
-        "purchase_date",
-        "order_status",
-        "customer_unique_id",
-        "customer_state",
-        "customer_city",
-        "revenue",
-        "freight",
-        "item_count",
-        "payment_value",
-        "payment_type",
-        "installments",
-        "delivery_days",
-        flag_to_int("on_time").alias("on_time"),
-        "avg_score",
+        *[flag_to_int(c).alias(c) if c == "on_time" else F.col(c) for c in ENRICHED_COLUMNS]
     )
 
 

@@ -168,10 +168,19 @@ class Warehouse:
         return {name: self.table(name) for names in LAYERS.values() for name in names}
 
 
+# Column order of the tables that may be stored partitioned (partition columns
+# come last when read back).
+_COLUMN_ORDER = {"fact_orders": facts.FACT_ORDER_COLUMNS, "orders_enriched": marts.ENRICHED_COLUMNS}
+
+# Tables stored partitioned by purchase date when a build asks for it.
+DATE_PARTITIONED = ("fact_orders", "orders_enriched")
+
+
 def _stored(name: str) -> property:
     def read(self: StoredWarehouse) -> DataFrame:
         database = self._star_db if name in STAR_TABLES else self._serving_db
-        return read_stored_table(self._spark, name, database)
+        df = read_stored_table(self._spark, name, database)
+        return df.select(*_COLUMN_ORDER[name]) if name in _COLUMN_ORDER else df
 
     return property(read, doc=f"The stored {name} table.")
 
@@ -219,6 +228,7 @@ def build_warehouse(
     serving_db: str = "serving",
     quality_db: str = "quality",
     run_checks: bool = True,
+    partition_by_date: bool = False,
 ) -> tuple[DataFrame, StoredWarehouse]:
     """Build and store the warehouse from ``raw``; return ``layer, table_name, row_count`` and the stored view of it.
 
@@ -229,6 +239,11 @@ def build_warehouse(
     their report is stored in ``quality_db`` (``run_checks=False`` skips
     them). Malformed text in a converted column fails the build, because every
     converted column reaches a stored table.
+
+    ``partition_by_date`` stores the order fact and the wide order table
+    partitioned by purchase date, so date-filtered reads of a very large
+    build prune folders; it costs one range shuffle of each and makes many
+    small folders on small data, so it is off by default.
     """
     base = root.rstrip("/")
     lazy = Warehouse(raw)
@@ -241,7 +256,8 @@ def build_warehouse(
     counts: dict[str, int] = {}
 
     def store(name: str, make: Callable[[], DataFrame], database: str) -> Callable[[], int]:
-        return lambda: refresh_table(make(), name, f"{base}/{database}", database)
+        partitions = ("purchase_date",) if partition_by_date and name in DATE_PARTITIONED else ()
+        return lambda: refresh_table(make(), name, f"{base}/{database}", database, partitions)
 
     # Tables of one wave depend only on raw data or on earlier waves.
     counts.update(

@@ -15,7 +15,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -116,26 +116,51 @@ def _version_folder(root: str, table: str) -> str:
     return f"{root.rstrip('/')}/{table}/v-{uuid.uuid4().hex}"
 
 
-def refresh_table(df: DataFrame, table: str, root: str, database: str | None = None) -> int:
+def _is_partitioned(spark: SparkSession, qualified_name: str) -> bool:
+    return any(column.isPartition for column in spark.catalog.listColumns(qualified_name))
+
+
+def refresh_table(
+    df: DataFrame,
+    table: str,
+    root: str,
+    database: str | None = None,
+    partition_by: Sequence[str] = (),
+) -> int:
     """Replace ``database.table`` with the rows of ``df`` and return how many rows were stored.
 
     The rows are written to a fresh version folder under ``root``; the catalog
     entry moves to it only after the write committed, so a failure leaves the
     previous version in place and a rerun stores the same rows again. The row
     count comes from the committed files' footers, without reading any column.
+
+    With ``partition_by`` the rows are range-partitioned on those columns
+    before the write, so each task writes a few contiguous folders, and reads
+    that filter on them skip the other folders. A partitioned table is
+    re-registered (external, so no file is removed) and its partitions
+    recovered, so no partition entry keeps pointing at an older version.
     """
     spark = df.sparkSession
     folder = _version_folder(root, table)
-    df.write.parquet(folder)
+    if partition_by:
+        df.repartitionByRange(*partition_by).write.partitionBy(*partition_by).parquet(folder)
+    else:
+        df.write.parquet(folder)
     rows = spark.read.parquet(folder).count()
+    name = f"{database}.{table}" if database else table
     qualified = f"`{database}`.`{table}`" if database else f"`{table}`"
     if database:
         ensure_database(spark, database, root)
-    if spark.catalog.tableExists(f"{database}.{table}" if database else table):
+    exists = spark.catalog.tableExists(name)
+    if exists and not partition_by and not _is_partitioned(spark, name):
         spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{folder}'")
         spark.sql(f"REFRESH TABLE {qualified}")
-    else:
-        spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{folder}'")
+        return rows
+    if exists:
+        spark.sql(f"DROP TABLE {qualified}")
+    spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{folder}'")
+    if partition_by:
+        spark.sql(f"ALTER TABLE {qualified} RECOVER PARTITIONS")
     return rows
 
 

@@ -73,3 +73,21 @@ def test_stored_warehouse_reads_stored_tables(spark, data_dir, scratch):
     plan = stored.fact_orders._jdf.queryExecution().optimizedPlan().toString()
     assert "star.fact_orders" in plan and "order_headers" not in plan
     assert _rows(stored.table("daily_sales")) == _rows(Warehouse.from_folder(spark, folder).daily_sales)
+
+
+def test_date_partitioned_build_stores_the_same_rows_and_prunes(spark, data_dir, scratch):
+    from marketlens.plans.warehouse import build_warehouse
+    from marketlens.sources import read_raw_tables
+
+    raw = read_raw_tables(spark, f"{data_dir}/sf0.001")
+    plain_report, plain = build_warehouse(spark, raw, f"{scratch}/plain", run_checks=False)
+    dated_report, dated = build_warehouse(
+        spark, raw, f"{scratch}/dated", star_db="star_dated", serving_db="serving_dated", run_checks=False,
+        partition_by_date=True,
+    )
+    assert _rows(plain_report) == _rows(dated_report)
+    assert dated.fact_orders.columns == plain.fact_orders.columns
+    assert _rows(dated.orders_enriched) == _rows(plain.orders_enriched)
+    one_day = dated.fact_orders.where(F.col("purchase_date") == F.lit("2017-11-24").cast("date"))
+    one_day.collect()
+    assert "PartitionFilters: [isnotnull(purchase_date" in one_day._jdf.queryExecution().executedPlan().toString()
