@@ -1,7 +1,7 @@
 """Command line: load raw exports, build the warehouse, store chart datasets, cut a sample, run a query.
 
     python -m marketlens load    SOURCE TARGET [--format csv|parquet]
-    python -m marketlens build   SOURCE TARGET
+    python -m marketlens build   SOURCE TARGET [--partition-by-date]
     python -m marketlens charts  SOURCE TARGET
     python -m marketlens sample  SOURCE TARGET [--orders 40]
     python -m marketlens query   NAME SOURCE [--output PATH]
@@ -36,6 +36,8 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--format", default="parquet", choices=("parquet", "csv"))
         if name == "sample":
             command.add_argument("--orders", type=int, default=40)
+        if name == "build":
+            command.add_argument("--partition-by-date", action="store_true")
     query = commands.add_parser("query")
     query.add_argument("name")
     query.add_argument("source")
@@ -62,7 +64,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "load":
         report = load_dataset(spark, raw, args.target)
     elif args.command == "build":
-        report, _ = build_warehouse(spark, raw, args.target)
+        report, _ = build_warehouse(spark, raw, args.target, partition_by_date=args.partition_by_date)
     elif args.command == "charts":
         report = build_chart_datasets(spark, raw, args.target)
     else:
