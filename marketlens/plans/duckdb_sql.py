@@ -7,10 +7,10 @@ second engine, written independently of the DataFrame code, catches mistakes
 that a test built from the same code would share.
 """
 
-from marketlens.functions.columns import NULL_KEY_PART
+from marketlens.functions.columns import NULL_KEY_PART as _NULL_KEY_PART
 
 # Marker for a NULL part of the item surrogate key, as a SQL literal.
-_NULL_PART = f"'{NULL_KEY_PART}'"
+_NULL_PART = f"'{_NULL_KEY_PART}'"
 
 WAREHOUSE_CTES = f"""
 WITH
