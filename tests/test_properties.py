@@ -1,6 +1,7 @@
 """Deduplication and modal payments against plain-Python versions on random small rows."""
 
 from collections import Counter
+from datetime import datetime
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -62,3 +63,18 @@ def test_payment_modes_match_brute_force(spark, rows):
             mode([_none(k) for _, k in group]),
         )
     assert got == expected
+
+
+MOMENTS = st.datetimes(min_value=datetime(2016, 1, 1), max_value=datetime(2019, 1, 1))
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(MOMENTS, MOMENTS), min_size=1, max_size=40))
+def test_whole_days_match_truncated_elapsed_days(spark, pairs):
+    from marketlens.functions import whole_days
+
+    rows = [(a.replace(microsecond=0), b.replace(microsecond=0)) for a, b in pairs]
+    df = spark.createDataFrame(rows, "a timestamp_ntz, b timestamp_ntz")
+    got = [r[0] for r in df.select(whole_days("a", "b")).collect()]
+    expected = [int((b - a).total_seconds() / 86400) for a, b in rows]
+    assert got == expected
