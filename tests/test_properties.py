@@ -1,4 +1,4 @@
-"""Deduplication and modal payments against plain-Python versions on random small rows."""
+"""Deduplication, modal payments and whole days against plain-Python versions on random small rows."""
 
 from collections import Counter
 from datetime import datetime
