@@ -59,7 +59,7 @@ def fit_languages(docs: DataFrame) -> LanguageModel:
                 total += np.bincount(own[seen] + triple[seen], minlength=len(total))
         return total
 
-    counts = summed(docs, count, len(languages) * _TRIPLES).reshape(len(languages), -1, 64)
+    counts = summed(docs, count, len(languages) * _TRIPLES).reshape(len(languages), _TRIPLES // 64, 64)
     chance = (counts + 0.5) / (counts.sum(axis=2, keepdims=True) + 32)
     return LanguageModel(languages, np.log(chance).reshape(len(languages), _TRIPLES).T.astype(np.float32).copy())
 
