@@ -1,28 +1,28 @@
 """Command line: load raw exports, build the warehouse, store chart datasets, cut a sample, run a query.
 
     python -m marketlens load    SOURCE TARGET [--format csv|parquet]
-    python -m marketlens build   SOURCE TARGET [--partition-by-date]
+    python -m marketlens build   SOURCE TARGET [--partition-by-date | --only-if-checks-pass]
     python -m marketlens charts  SOURCE TARGET
     python -m marketlens sample  SOURCE TARGET [--orders 40]
     python -m marketlens query   NAME SOURCE [--output PATH]
 
 SOURCE is a folder of the eight raw exports (``<name>.parquet``, or
 ``<name>.csv`` with ``--format csv``); TARGET is the folder that receives the
-stored tables. Each command prints what it stored; ``query`` prints a named
-query's rows or, with ``--output``, writes them as Parquet.
+stored tables. Each command prints what it stored; ``query`` prints all rows of
+a named query as CSV or, with ``--output``, writes them as Parquet.
 """
 
 from __future__ import annotations
 
 import argparse
+import csv
 import sys
 
 from marketlens.operators import subset
 from marketlens.plans import queries
-from marketlens.plans.warehouse import build_chart_datasets, build_warehouse
-from marketlens.schemas import RAW_TABLES
+from marketlens.plans.warehouse import build_chart_datasets, build_warehouse, release_warehouse
 from marketlens.session import build_session
-from marketlens.sources.raw import export_csv, load_dataset, read_raw_tables
+from marketlens.sources.raw import load_dataset, read_raw_tables
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -38,6 +38,7 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument("--orders", type=int, default=40)
         if name == "build":
             command.add_argument("--partition-by-date", action="store_true")
+            command.add_argument("--only-if-checks-pass", action="store_true")
     query = commands.add_parser("query")
     query.add_argument("name")
     query.add_argument("source")
@@ -57,21 +58,23 @@ def main(argv: list[str] | None = None) -> int:
         if args.output:
             result.write.parquet(args.output)
         else:
-            result.show(1000, truncate=False)
+            lines = csv.writer(sys.stdout)
+            lines.writerow(result.columns)
+            lines.writerows(result.toLocalIterator())
         return 0
 
     raw = read_raw_tables(spark, args.source, args.format)
     if args.command == "load":
         report = load_dataset(spark, raw, args.target)
+    elif args.command == "build" and args.only_if_checks_pass:
+        report = release_warehouse(spark, raw, args.target)
     elif args.command == "build":
         report, _ = build_warehouse(spark, raw, args.target, partition_by_date=args.partition_by_date)
     elif args.command == "charts":
         report = build_chart_datasets(spark, raw, args.target)
     else:
-        kept = subset.consistent_subset(raw, subset.seed_orders(raw["order_headers"], args.orders))
-        for name in RAW_TABLES:
-            export_csv(kept[name], f"{args.target.rstrip('/')}/{name}.csv")
-        report = subset.subset_keys(kept).groupBy("table_name").count()
+        counts = subset.export_sample(raw, args.target.rstrip("/"), args.orders)
+        report = spark.createDataFrame(list(counts.items()), "table_name string, row_count bigint")
     report.show(100, truncate=False)
     return 0
 

@@ -3,28 +3,29 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.schemas import DELIVERED, RAW_SCHEMAS, RAW_TABLES
+from marketlens.session import run_together
+from marketlens.sources.raw import export_csv, read_raw_csv
 
 
 def seed_orders(order_headers: DataFrame, n: int = 40, order_by: str = "order_id") -> DataFrame:
     """The first ``n`` delivered raw orders by ``order_by`` (binary text order).
 
     Falls back to all orders only when no order is delivered; it never tops
-    up. The fallback flag is a one-row aggregate joined to every row, so the
-    choice happens inside the plan, not on the driver; the top ``n`` is taken
-    per partition before one final merge.
+    up. One scan takes the top ``n`` with delivered orders first; the others
+    among them go if there is any delivered one.
     """
-    is_delivered = F.col("order_status") == F.lit(DELIVERED)
-    any_delivered = order_headers.agg(F.max(F.coalesce(is_delivered, F.lit(False))).alias("_any_delivered"))
-    candidates = order_headers.crossJoin(any_delivered).where(
-        F.coalesce(is_delivered, F.lit(False)) | ~F.coalesce(F.col("_any_delivered"), F.lit(False))
-    )
-    return candidates.drop("_any_delivered").orderBy(F.asc_nulls_last(order_by)).limit(n)
+    is_delivered = F.coalesce(F.col("order_status") == F.lit(DELIVERED), F.lit(False))
+    first = order_headers.withColumn("_delivered", is_delivered).orderBy(F.desc("_delivered"), F.asc_nulls_last(order_by)).limit(n)
+    # The window sees n rows.
+    any_delivered = F.max("_delivered").over(Window.partitionBy(F.lit(0)))
+    kept = first.withColumn("_any", any_delivered).where("_delivered OR NOT _any").drop("_delivered", "_any")
+    return kept.orderBy(F.asc_nulls_last(order_by))
 
 
 def consistent_subset(raw: Mapping[str, DataFrame], seed: DataFrame) -> dict[str, DataFrame]:
@@ -32,24 +33,42 @@ def consistent_subset(raw: Mapping[str, DataFrame], seed: DataFrame) -> dict[str
 
     Keeps the seed's customers, items, payments and reviews, then the products
     and sellers of the kept items; the category translation is kept whole.
-    Semi-joins keep raw rows unchanged, repeated rows included.
+    Semi-joins keep raw rows unchanged, repeated rows included, and every table
+    keeps its raw columns in their order.
     """
-    orders = seed.select(*RAW_SCHEMAS["order_headers"].fieldNames())
-    order_ids = seed.select("order_id")
-    customer_ids = seed.select("customer_id")
-    items = raw["order_items"].join(order_ids, "order_id", "left_semi")
+
+    def tied(name: str, to: DataFrame, key: str) -> DataFrame:
+        return raw[name].join(to.select(key), key, "left_semi").select(*RAW_SCHEMAS[name].fieldNames())
+
+    items = tied("order_items", seed, "order_id")
     return {
-        "customers": raw["customers"].join(customer_ids, "customer_id", "left_semi"),
-        "order_headers": orders,
+        "customers": tied("customers", seed, "customer_id"),
+        "order_headers": seed.select(*RAW_SCHEMAS["order_headers"].fieldNames()),
         "order_items": items,
-        "products": raw["products"].join(items.select("product_id"), "product_id", "left_semi"),
-        "sellers": raw["sellers"].join(items.select("seller_id"), "seller_id", "left_semi"),
-        "payments": raw["payments"].join(order_ids, "order_id", "left_semi"),
-        "reviews": raw["reviews"].join(order_ids, "order_id", "left_semi"),
+        "products": tied("products", items, "product_id"),
+        "sellers": tied("sellers", items, "seller_id"),
+        "payments": tied("payments", seed, "order_id"),
+        "reviews": tied("reviews", seed, "order_id"),
         "category_translation": raw["category_translation"],
     }
 
 
+def export_sample(raw: Mapping[str, DataFrame], target: str, n: int = 40) -> dict[str, int]:
+    """Write a consistent sample of ``n`` delivered orders as one CSV file per table; return the rows of each.
+
+    The seed orders are found once and stored beside the exports, in ``_seed``.
+    """
+    spark = raw["order_headers"].sparkSession
+    seed_orders(raw["order_headers"], n).write.parquet(f"{target}/_seed")
+    kept = consistent_subset(raw, spark.read.parquet(f"{target}/_seed"))
+
+    def export(name: str) -> int:
+        export_csv(kept[name], f"{target}/{name}.csv", single_file=True)
+        return read_raw_csv(spark, f"{target}/{name}.csv", RAW_SCHEMAS[name]).count()
+
+    return run_together({name: partial(export, name) for name in RAW_TABLES})
+
+
 def subset_keys(subset: Mapping[str, DataFrame]) -> DataFrame:
     """One row per kept raw row: the table name and the row's first column."""
     parts = [

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from marketlens.operators import analytics, approximate, audit, metrics, quality, reports, risk, subset
 from marketlens.plans.warehouse import SERVING_TABLES, Warehouse, build_chart_datasets, build_warehouse as _build
 from marketlens.schemas import ORDER_STATUSES, RAW_SCHEMAS, RAW_TABLES
-from marketlens.session import run_together, work_root
+from marketlens.session import work_root
 from marketlens.sources.raw import export_csv, load_dataset, read_raw_csv, read_raw_tables
 
 
@@ -54,16 +54,7 @@ def sample_extract(spark: SparkSession, folder: str, n: int = 40) -> DataFrame:
     The eight exports are written by concurrent jobs; each count is read back
     from the written files.
     """
-    raw = read_raw_tables(spark, folder)
-    kept = subset.consistent_subset(raw, subset.seed_orders(raw["order_headers"], n))
-    target = work_root(spark, "sample")
-
-    def export(name: str) -> int:
-        path = f"{target}/{name}.csv"
-        export_csv(kept[name], path)
-        return read_raw_csv(spark, path, RAW_SCHEMAS[name]).count()
-
-    counts = run_together({name: (lambda name=name: export(name)) for name in RAW_TABLES})
+    counts = subset.export_sample(read_raw_tables(spark, folder), work_root(spark, "sample"), n)
     return spark.createDataFrame([(name, counts[name]) for name in RAW_TABLES], "table_name string, row_count bigint")
 
 
@@ -318,9 +309,10 @@ def metric_avg_installments(spark, folder):
     order_years = w.fact_orders.select("order_id", _purchase_year())
     per_payment = metrics.avg_installments(w.stg_payments.join(order_years, "order_id", "inner"), by=["year"])
     per_order = metrics.avg_installments(w.orders_enriched, by=[_purchase_year()])
-    return per_order.select("year", F.col("avg_installments").alias("per_order")).join(
-        per_payment.select("year", F.col("avg_installments").alias("per_payment")), "year", "left"
-    ).select("year", "per_payment", "per_order")
+    per_payment = per_payment.select(F.col("year").alias("_year"), F.col("avg_installments").alias("per_payment"))
+    # Orders without a purchase time have a NULL year on both sides.
+    joined = per_order.join(per_payment, F.col("year").eqNullSafe(F.col("_year")), "left")
+    return joined.select("year", "per_payment", F.col("avg_installments").alias("per_order"))
 
 
 # --- data-quality checks ---------------------------------------------------------------------

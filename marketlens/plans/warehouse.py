@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from marketlens.operators import dimensions, facts, marts, quality, reports, staging
 from marketlens.session import run_together
-from marketlens.sources.raw import RawTables, ensure_database, read_raw_tables, read_stored_table, refresh_table
+from marketlens.sources.raw import RawTables, ensure_database, point_table, read_raw_tables, read_stored_table, refresh_table, table_folder
 
 STAGING_TABLES = (
     "stg_customers",
@@ -213,10 +213,14 @@ class StoredWarehouse(Warehouse):
 
 
 def _staging_counts(warehouse: Warehouse) -> dict[str, int]:
-    counts = [
-        warehouse.table(name).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
-        for name in STAGING_TABLES
-    ]
+    """Rows of each staging table. Every converted column is counted too, so malformed text fails here on any row."""
+    counts = []
+    for name in STAGING_TABLES:
+        df = warehouse.table(name)
+        converted = [F.count(column) for column, kind in df.dtypes if kind != "string"]
+        totals = df.agg(F.count(F.lit(1)).alias("row_count"), F.array(F.lit(0).cast("long"), *converted).alias("converted"))
+        # Comparing the counts keeps the planner from dropping them.
+        counts.append(totals.where("array_max(converted) <= row_count").select(F.lit(name).alias("table_name"), "row_count"))
     return {row["table_name"]: int(row["row_count"]) for row in reduce(DataFrame.unionByName, counts).collect()}
 
 
@@ -237,8 +241,8 @@ def build_warehouse(
     replaced as a whole; consumers of the order fact read the stored copy, so
     it is computed once. The declared checks run on the stored tables and
     their report is stored in ``quality_db`` (``run_checks=False`` skips
-    them). Malformed text in a converted column fails the build, because every
-    converted column reaches a stored table.
+    them). Malformed text in a converted column fails the build before any table
+    is stored.
 
     ``partition_by_date`` stores the order fact and the wide order table
     partitioned by purchase date, so date-filtered reads of a very large
@@ -253,7 +257,7 @@ def build_warehouse(
         ensure_database(spark, database, f"{base}/{database}")
 
     stored = StoredWarehouse(raw, spark, star_db, serving_db)
-    counts: dict[str, int] = {}
+    counts = _staging_counts(lazy)
 
     def store(name: str, make: Callable[[], DataFrame], database: str) -> Callable[[], int]:
         partitions = ("purchase_date",) if partition_by_date and name in DATE_PARTITIONED else ()
@@ -301,8 +305,6 @@ def build_warehouse(
             }
         )
     )
-    counts.update(_staging_counts(lazy))
-
     if run_checks:
         checked = {name: stored.table(name) for names in LAYERS.values() for name in names}
         refresh_table(quality.quality_report(checked), "quality_report", f"{base}/{quality_db}", quality_db)
@@ -312,6 +314,33 @@ def build_warehouse(
     return report, stored
 
 
+def release_warehouse(
+    spark: SparkSession,
+    raw: RawTables,
+    root: str,
+    star_db: str = "star",
+    serving_db: str = "serving",
+    quality_db: str = "quality",
+) -> DataFrame:
+    """Build the warehouse apart and put it into use only if every declared check passes.
+
+    The candidate and its quality report are stored in databases of their own,
+    named like the others with ``_candidate`` after it. If all checks pass, the
+    tables in use are pointed at the candidate's files one after the other,
+    which moves no data; else, or if the build fails, they stay as they are.
+    Returns the report of ``build_warehouse`` with ``failed_checks`` and ``released``.
+    """
+    candidates = {name: f"{name}_candidate" for name in (star_db, serving_db, quality_db)}
+    report, _ = build_warehouse(spark, raw, root, *candidates.values())
+    failed = read_stored_table(spark, "quality_report", candidates[quality_db]).where("NOT passed").count()
+    if not failed:
+        for database, tables in ((star_db, STAR_TABLES), (serving_db, SERVING_TABLES), (quality_db, ("quality_report",))):
+            ensure_database(spark, database, f"{root.rstrip('/')}/{database}")
+            for name in tables:
+                point_table(spark, table_folder(spark, name, candidates[database]), name, database)
+    return report.withColumns({"failed_checks": F.lit(failed).cast("long"), "released": F.lit(not failed)})
+
+
 # Report datasets stored by ``build_chart_datasets``, each from the stored warehouse.
 CHART_DATASETS = {
     "monthly_revenue": lambda w: reports.monthly_revenue(w.table("daily_sales")),
@@ -327,11 +356,13 @@ CHART_DATASETS = {
 def build_chart_datasets(spark: SparkSession, raw: RawTables, root: str, charts_db: str = "charts") -> DataFrame:
     """Build the warehouse once, store the seven chart datasets and report ``dataset, row_count``.
 
-    The build behind the charts skips the data checks; run ``build_warehouse``
-    for a checked build.
+    The build behind the charts skips the data checks and is stored in databases
+    of its own, ``<charts_db>_star`` and ``<charts_db>_serving``, so that it never
+    replaces a checked one.
     """
     base = root.rstrip("/")
-    _, stored = build_warehouse(spark, raw, f"{base}/warehouse", run_checks=False)
+    own = {part: f"{charts_db}_{part}" for part in ("star", "serving", "quality")}
+    _, stored = build_warehouse(spark, raw, f"{base}/warehouse", *own.values(), run_checks=False)
     ensure_database(spark, charts_db, f"{base}/{charts_db}")
     counts = run_together(
         {

@@ -9,7 +9,6 @@ streaming progress place them under ``work_root``, which follows the cluster's
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -48,9 +47,8 @@ def build_session(master: str | None = None, app_name: str = "marketlens", **con
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    When the setting is missing on a local master (tests, a laptop), a fresh
-    folder is created and registered; on a cluster a missing setting is an
-    error, because a machine-local folder is invisible to other executors.
+    Where the setting is missing, a folder in the session's warehouse is used:
+    all executors can reach that one too.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -58,9 +56,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the whole cluster")
-    folder = tempfile.mkdtemp(prefix="marketlens-")
+    folder = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_work"
     spark.conf.set("spark.checkpoint.dir", folder)
     spark.sparkContext.setCheckpointDir(folder)
     return folder

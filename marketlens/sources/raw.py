@@ -24,10 +24,6 @@ from pyspark.sql.types import StructType
 from marketlens.schemas import RAW_SCHEMAS, RAW_TABLES
 from marketlens.session import run_together
 
-# A NULL marker that real text does not contain: with it, an unquoted empty
-# field reads as NULL while a quoted empty field stays ''.
-_NULL_MARKER = "\u0001"
-
 _CSV_READ_OPTIONS = {
     "header": "true",
     "multiLine": "true",
@@ -35,7 +31,6 @@ _CSV_READ_OPTIONS = {
     "quote": '"',
     "mode": "FAILFAST",
     "encoding": "UTF-8",
-    "nullValue": _NULL_MARKER,
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "enforceSchema": "true",
@@ -84,13 +79,20 @@ def read_raw_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.read.schema(RAW_SCHEMAS[name]).parquet(path)
 
 
-def read_raw_tables(spark: SparkSession, folder: str, file_format: str = "parquet") -> RawTables:
-    """All eight raw exports from ``folder``: ``<name>.parquet`` files or ``<name>.csv`` exports."""
-    base = folder.rstrip("/")
+def read_raw_tables(
+    spark: SparkSession, folder: str, file_format: str = "parquet", files: Mapping[str, str] | None = None
+) -> RawTables:
+    """All eight raw exports from ``folder``: ``<name>.parquet`` files or ``<name>.csv`` exports.
+
+    ``files`` maps table names to file names for exports that are called otherwise.
+    """
+    paths = {name: f"{folder.rstrip('/')}/{(files or {}).get(name, f'{name}.{file_format}')}" for name in RAW_TABLES}
+    if unknown := set(files or {}) - set(RAW_TABLES):
+        raise ValueError(f"unknown raw tables: {sorted(unknown)}")
     if file_format == "parquet":
-        return RawTables({name: partial(read_raw_table, spark, f"{base}/{name}.parquet", name) for name in RAW_TABLES})
+        return RawTables({name: partial(read_raw_table, spark, paths[name], name) for name in RAW_TABLES})
     if file_format == "csv":
-        return RawTables({name: partial(read_raw_csv, spark, f"{base}/{name}.csv", RAW_SCHEMAS[name]) for name in RAW_TABLES})
+        return RawTables({name: partial(read_raw_csv, spark, paths[name], RAW_SCHEMAS[name]) for name in RAW_TABLES})
     raise ValueError(f"unsupported raw format: {file_format}")
 
 
@@ -99,17 +101,22 @@ def read_raw_csv(spark: SparkSession, path: str, schema: StructType) -> DataFram
 
     A row with too few or too many fields fails the read. Multi-line records
     make each file a single split, so large exports should be converted to
-    Parquet once (``load_dataset``) rather than re-read.
+    Parquet once (``load_dataset``) rather than re-read; ``path`` may be a
+    folder of many files, which are read side by side.
     """
-    return spark.read.options(**_CSV_READ_OPTIONS).schema(schema).csv(path)
+    # With a NULL marker that no text holds, an unquoted empty field reads as
+    # NULL while a quoted empty one stays ''. It is drawn anew for each read.
+    marker = f"null-{uuid.uuid4().hex}"
+    return spark.read.options(**_CSV_READ_OPTIONS, nullValue=marker).schema(schema).csv(path)
 
 
-def export_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+def export_csv(df: DataFrame, path: str, mode: str = "errorifexists", single_file: bool = False) -> None:
     """Write ``df`` as UTF-8 CSV with a header, keeping column order, NULL and '' apart and spaces intact.
 
-    An empty DataFrame still produces a file holding the header.
+    An empty DataFrame still produces a file holding the header. ``single_file``
+    writes small tables as one part file.
     """
-    df.write.mode(mode).options(**_CSV_WRITE_OPTIONS).csv(path)
+    (df.coalesce(1) if single_file else df).write.mode(mode).options(**_CSV_WRITE_OPTIONS).csv(path)
 
 
 def _version_folder(root: str, table: str) -> str:
@@ -147,21 +154,37 @@ def refresh_table(
     else:
         df.write.parquet(folder)
     rows = spark.read.parquet(folder).count()
-    name = f"{database}.{table}" if database else table
-    qualified = f"`{database}`.`{table}`" if database else f"`{table}`"
     if database:
         ensure_database(spark, database, root)
+    point_table(spark, folder, table, database, bool(partition_by))
+    return rows
+
+
+def table_folder(spark: SparkSession, table: str, database: str) -> str:
+    """The folder that holds the current version of a stored table."""
+    described = spark.sql(f"DESCRIBE TABLE EXTENDED `{database}`.`{table}`")
+    return described.where("col_name = 'Location'").first()["data_type"]
+
+
+def point_table(spark: SparkSession, folder: str, table: str, database: str | None, partitioned: bool = False) -> None:
+    """Make ``folder``, written before, the contents of a catalog table.
+
+    A table whose columns stay the same moves in place. One whose columns or
+    types changed is registered anew, so no column is lost; its old files stay.
+    """
+    name = f"{database}.{table}" if database else table
+    qualified = f"`{database}`.`{table}`" if database else f"`{table}`"
     exists = spark.catalog.tableExists(name)
-    if exists and not partition_by and not _is_partitioned(spark, name):
+    same = exists and spark.table(qualified).dtypes == spark.read.parquet(folder).dtypes
+    if same and not partitioned and not _is_partitioned(spark, name):
         spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{folder}'")
         spark.sql(f"REFRESH TABLE {qualified}")
-        return rows
+        return
     if exists:
         spark.sql(f"DROP TABLE {qualified}")
     spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{folder}'")
-    if partition_by:
+    if partitioned:
         spark.sql(f"ALTER TABLE {qualified} RECOVER PARTITIONS")
-    return rows
 
 
 def ensure_database(spark: SparkSession, database: str, root: str) -> None:
@@ -180,15 +203,16 @@ def load_dataset(
     root: str,
     database: str = "raw",
     file_format: str = "parquet",
+    files: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Load the eight raw exports into ``database`` and report ``table_name, row_count``.
 
-    ``source`` is a folder of exports (``file_format`` 'parquet' or 'csv') or
-    already-read raw tables. Each table is replaced as a whole and committed on
+    ``source`` is a folder of exports (``file_format`` 'parquet' or 'csv', and
+    ``files`` as in ``read_raw_tables``) or already-read raw tables. Each table is replaced as a whole and committed on
     its own, by concurrent jobs; the rows are stored exactly as read, text
     unchanged.
     """
-    tables = source if isinstance(source, RawTables) else read_raw_tables(spark, source, file_format)
+    tables = source if isinstance(source, RawTables) else read_raw_tables(spark, source, file_format, files)
     target = f"{root.rstrip('/')}/{database}"
     ensure_database(spark, database, target)
     counts = run_together(
