@@ -23,8 +23,8 @@ from marketlens.llm.tables import summed
 from marketlens.llm.words import UNSPACED, mixed, ragged, ranked, slices, sums, words
 
 CLASSES = 1 << 13
-BLOCK_BYTES = 4 << 20
-OWNER_WORDS = 2_000_000
+BLOCK_BYTES = 2 << 20
+OWNER_WORDS = 500_000
 #: Texts are learned in pieces of so many words, all of them; scoring never cuts a text.
 PIECE = 256
 _END = 1
@@ -217,9 +217,11 @@ def score_texts(docs: DataFrame, states: int = 8, rounds: int = 5) -> DataFrame:
     answers = stored(asked.groupBy("owner").applyInArrow(_answer, "owner long, block string, totals binary, known binary"), "word-totals")
     known = summed(answers.select("known").where("known IS NOT NULL"), _add_known, CLASSES)
 
-    model = _train(blocks, states, rounds)
+    # Tasks get whole rows, so columns that they don't need are left in storage.
+    sequences = blocks.select("learn", "lengths", "classes", "tokens")
+    model = _train(sequences, states, rounds)
     train = blocks.select(F.explode(F.arrays_zip("learn", "lengths")).alias("t")).where("t.learn").agg(F.sum("t.lengths")).first()[0] or 0
-    of_class = summed(blocks, _count_classes, CLASSES)
+    of_class = summed(sequences, _count_classes, CLASSES)
     shared = docs.sparkSession.sparkContext.broadcast((model, known, of_class))
 
     def score(batches):
