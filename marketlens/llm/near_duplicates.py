@@ -7,7 +7,7 @@ threshold. The join finds groups of connected documents without missing a link:
 2. Documents fall into size bands. In a band, hashing deals a set's shingles into
    more buckets than two linked sets can differ in, so linked sets share at least
    one whole bucket. Sets that share a bucket get into one cluster.
-3. A cluster is compared in tiles of bounded size. Within a tile, sizes rule out
+3. A cluster is compared band by band, in tiles of bounded size. Within a tile, sizes rule out
    pairs first, then bit counts of hashed bitmaps bound the overlap from above,
    and only then are the sorted shingles intersected. Sets already known to be
    connected are not compared again.
@@ -32,12 +32,18 @@ TILE_SHINGLES = 1 << 20
 SPARE = 2
 
 
-def _bands(longest: int) -> np.ndarray:
-    """The smallest set size of each band; a band's largest size is about 1.4 times its smallest."""
-    bands = [1]
-    while bands[-1] <= longest:
-        bands.append(max(bands[-1] + 1, math.ceil(bands[-1] * 1.4)))
-    return np.array(bands)
+def size_bands(size: int, threshold: Fraction) -> list[tuple[int, int]]:
+    """Number and largest set size of each band in which a set of this size may meet a linked one.
+
+    The larger of two linked sets names the band, and the smaller one lies in it
+    or in the band below, whose sets may reach up. A band's largest size is about
+    1.4 times its smallest, or more for low thresholds.
+    """
+    ratio, starts = max(Fraction("1.4"), 1 / threshold), [1]
+    while len(starts) < 3 or starts[-3] <= size:
+        starts.append(max(starts[-1] + 1, math.ceil(starts[-1] * ratio)))
+    band = max(i for i, start in enumerate(starts) if start <= size)
+    return [(at, starts[at + 1] - 1) for at in (band, band + 1) if at == band or size >= threshold * starts[at]]
 
 
 def shingle_sets(texts: pa.Array, n: int) -> list[np.ndarray]:
@@ -54,13 +60,9 @@ def shingle_sets(texts: pa.Array, n: int) -> list[np.ndarray]:
 
 def bucket_keys(own: np.ndarray, threshold: Fraction) -> np.ndarray:
     """Keys of which any two sets with at least this similarity have one in common."""
-    size, bands, out = len(own), _bands(2 * len(own) + 2), []
-    band = int(np.searchsorted(bands, size, "right")) - 1
-    for at in (band, band + 1):
-        # The larger of two linked sets names the band; a smaller one may reach up into the next.
-        if at > band and size < threshold * bands[at]:
-            break
-        differing = math.floor((1 - threshold) / (1 + threshold) * 2 * int(bands[at + 1] - 1))
+    size, out = len(own), []
+    for at, largest in size_bands(size, threshold):
+        differing = math.floor((1 - threshold) / (1 + threshold) * 2 * largest)
         buckets = differing + 1 + SPARE
         cuts = np.array([(i << 64) // buckets for i in range(buckets)], np.uint64)
         first = np.searchsorted(own, cuts)
@@ -82,8 +84,15 @@ def _sets(n: int, threshold: Fraction):
                 sets = shingle_sets(part.column("text"), n)
                 digest = [mixed(np.array([s.sum(), np.bitwise_xor.reduce(mixed(s + np.uint64(1)))])).tobytes() if len(s) else None for s in sets]
                 keys = [bucket_keys(s, threshold).view(np.int64) if len(s) else None for s in sets]
-                columns = [part.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(digest, pa.binary()), pa.array(keys, pa.list_(pa.int64()))]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "digest", "keys"])
+                bands = [[at for at, _ in size_bands(len(s), threshold)] if len(s) else None for s in sets]
+                columns = [
+                    part.column("doc_id"),
+                    pa.array([len(s) for s in sets], pa.int64()),
+                    pa.array(digest, pa.binary()),
+                    pa.array(bands, pa.list_(pa.int32())),
+                    pa.array(keys, pa.list_(pa.int64())),
+                ]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "digest", "bands", "keys"])
 
     return run
 
@@ -153,7 +162,7 @@ def near_duplicates(docs: DataFrame, n: int = 5, threshold: str = "0.8") -> Data
     """
     least = Fraction(threshold)
     text = docs.select("doc_id", "text")
-    schema = "doc_id long, n_shingles long, digest binary, keys array<long>"
+    schema = "doc_id long, n_shingles long, digest binary, bands array<int>, keys array<long>"
     sets = stored(text.mapInArrow(_sets(n, least), schema), "shingle-sets")
 
     classes = stored(sets.where("digest IS NOT NULL").groupBy("digest").agg(F.min("doc_id").alias("node")), "shingle-classes")
@@ -162,22 +171,25 @@ def near_duplicates(docs: DataFrame, n: int = 5, threshold: str = "0.8") -> Data
     shared = keys.select(smallest.alias("a"), F.col("doc_id").alias("b")).where("a != b").distinct()
     clusters = stored(connected_components(shared), "shingle-clusters")
 
-    members = clusters.join(sets.select("doc_id", "n_shingles"), F.col("node") == F.col("doc_id")).select("component", "doc_id", "n_shingles")
-    sizes = members.groupBy("component").agg(F.sum("n_shingles").alias("total"))
+    # Sets of different bands can't link, so a cluster falls apart into one for each band.
+    banded = sets.select("doc_id", "n_shingles", F.explode("bands").alias("band"))
+    cluster = F.xxhash64("component", "band").alias("cluster")
+    members = clusters.join(banded, F.col("node") == F.col("doc_id")).select(cluster, "doc_id", "n_shingles").distinct()
+    sizes = members.groupBy("cluster").agg(F.sum("n_shingles").alias("total"))
     total = sizes.agg(F.sum("total")).first()[0] or 0
     parts = F.ceil(F.col("total") / TILE_SHINGLES)
     part = F.pmod(F.xxhash64("doc_id"), parts)
     # A cluster larger than a tile is cut into parts; each tile holds one part or two.
     other = F.explode(F.expr("sequence(0L, parts - 1)"))
     tiles = (
-        members.join(sizes, "component")
-        .select("component", "doc_id", parts.alias("parts"), part.alias("part"))
+        members.join(sizes, "cluster")
+        .select("cluster", "doc_id", parts.alias("parts"), part.alias("part"))
         .select("*", other.alias("other"))
         .select(
-            F.col("component").alias("cluster"),
+            "cluster",
             "doc_id",
             (F.col("part") > F.col("other")).cast("int").alias("side"),
-            F.when(F.col("parts") > 1, F.col("component")).otherwise(F.pmod(F.xxhash64("component"), F.lit(total // TILE_SHINGLES + 1))).alias("tile"),
+            F.when(F.col("parts") > 1, F.col("cluster")).otherwise(F.pmod("cluster", F.lit(total // TILE_SHINGLES + 1))).alias("tile"),
             F.least("part", "other").alias("low"),
             F.greatest("part", "other").alias("high"),
         )
