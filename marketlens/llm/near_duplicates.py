@@ -5,8 +5,10 @@ threshold. The join finds groups of connected documents without missing a link:
 
 1. Documents with the same set are one node, whatever their number.
 2. Documents fall into size bands. In a band, hashing deals a set's shingles into
-   more buckets than two linked sets can differ in, so linked sets share at least
-   one whole bucket. Sets that share a bucket get into one cluster.
+   more buckets than two linked sets can differ in, so linked sets share several
+   whole buckets. Each set can therefore do without some: those that most sets
+   have, which come from passages that many documents share. Sets that still
+   have a bucket in common get into one cluster.
 3. A cluster is compared band by band, in tiles of bounded size. Within a tile, sizes rule out
    pairs first, then bit counts of hashed bitmaps bound the overlap from above,
    and only then are the sorted shingles intersected. Sets already known to be
@@ -28,8 +30,9 @@ from marketlens.llm.words import UNSPACED, mixed, shingles, slices, words
 
 #: Shingles that one side of a tile holds, about.
 TILE_SHINGLES = 1 << 20
-#: Buckets beyond the pigeonhole's need, so that a few empty ones do no harm.
-SPARE = 2
+#: Buckets beyond those that linked sets need, as a share of these. More of them single out
+#: longer shared passages and take more keys.
+SPARE = Fraction(1, 4)
 
 
 def size_bands(size: int, threshold: Fraction) -> list[tuple[int, int]]:
@@ -58,41 +61,46 @@ def shingle_sets(texts: pa.Array, n: int) -> list[np.ndarray]:
     return out
 
 
-def bucket_keys(own: np.ndarray, threshold: Fraction) -> np.ndarray:
-    """Keys of which any two sets with at least this similarity have one in common."""
-    size, out = len(own), []
-    for at, largest in size_bands(size, threshold):
-        differing = math.floor((1 - threshold) / (1 + threshold) * 2 * largest)
-        buckets = differing + 1 + SPARE
+def bucket_keys(own: np.ndarray, threshold: Fraction) -> list[tuple[int, int, np.ndarray]]:
+    """For each band of a set its number, how many keys the set can spare, and the keys.
+
+    Linked sets still have a key in common after each has left out as many as it
+    can spare, if all leave out the last ones in one order of all keys. Empty
+    buckets come last in that order, so their keys are left out here.
+    """
+    out = []
+    for at, largest in size_bands(len(own), threshold):
+        needed = math.floor((1 - threshold) / (1 + threshold) * 2 * largest) + 1
+        spare = 2 + math.floor(needed * SPARE)
+        buckets = needed + spare
         cuts = np.array([(i << 64) // buckets for i in range(buckets)], np.uint64)
         first = np.searchsorted(own, cuts)
-        full = np.diff(first, append=size) > 0
+        full = np.diff(first, append=len(own)) > 0
         total = np.zeros(buckets, np.uint64)
         total[full] = np.add.reduceat(mixed(own), first[full])
-        if buckets - full.sum() <= SPARE:
-            total, numbers = total[full], np.flatnonzero(full)
-        else:
-            numbers = np.arange(buckets)
-        out.append(mixed(total + mixed(numbers.astype(np.uint64) + np.uint64(at << 32))))
-    return np.concatenate(out)
+        empty = np.flatnonzero(~full)
+        kept = np.concatenate([np.flatnonzero(full), empty[: max(0, len(empty) - spare)]])
+        keys = mixed(total[kept] + mixed(kept.astype(np.uint64) + np.uint64(at << 32)))
+        out.append((at, max(0, spare - len(empty)), keys.view(np.int64)))
+    return out
 
 
 def _sets(n: int, threshold: Fraction):
+    band = pa.struct([("band", pa.int32()), ("spare", pa.int32()), ("keys", pa.list_(pa.int64()))])
+
     def run(batches):
         for batch in batches:
             for part in slices(batch):
                 sets = shingle_sets(part.column("text"), n)
                 digest = [mixed(np.array([s.sum(), np.bitwise_xor.reduce(mixed(s + np.uint64(1)))])).tobytes() if len(s) else None for s in sets]
-                keys = [bucket_keys(s, threshold).view(np.int64) if len(s) else None for s in sets]
-                bands = [[at for at, _ in size_bands(len(s), threshold)] if len(s) else None for s in sets]
+                bands = [bucket_keys(s, threshold) if len(s) else None for s in sets]
                 columns = [
                     part.column("doc_id"),
                     pa.array([len(s) for s in sets], pa.int64()),
                     pa.array(digest, pa.binary()),
-                    pa.array(bands, pa.list_(pa.int32())),
-                    pa.array(keys, pa.list_(pa.int64())),
+                    pa.array(bands, pa.list_(band)),
                 ]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "digest", "bands", "keys"])
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "digest", "bands"])
 
     return run
 
@@ -150,6 +158,18 @@ def _compare(n: int, threshold: Fraction):
     return run
 
 
+def _candidates(sets: DataFrame) -> DataFrame:
+    """Pairs ``a, b`` that tie all sets together which have a bucket in common, but for those they can spare."""
+    keys = sets.select("doc_id", F.explode("bands").alias("own")).select("doc_id", "own.band", "own.spare", F.explode("own.keys").alias("key"))
+    common = stored(keys.groupBy("key").agg(F.count("*").alias("sets")).where("sets > 1"), "shared-buckets")
+    found = likely_in(keys, common, "key", common.count()).join(common, "key")
+    # A set's own buckets are few, however many sets share them.
+    rank = F.expr("row_number() over (partition by doc_id, band order by sets desc, key)")
+    kept = stored(found.select("doc_id", "key", "spare", rank.alias("rank")).where("rank > spare").select("doc_id", "key"), "kept-buckets")
+    smallest = kept.groupBy("key").agg(F.min("doc_id").alias("a"))
+    return kept.join(smallest, "key").select("a", F.col("doc_id").alias("b")).where("a != b").distinct()
+
+
 def near_duplicates(docs: DataFrame, n: int = 5, threshold: str = "0.8") -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` for each row of ``doc_id, text``.
 
@@ -162,17 +182,15 @@ def near_duplicates(docs: DataFrame, n: int = 5, threshold: str = "0.8") -> Data
     """
     least = Fraction(threshold)
     text = docs.select("doc_id", "text")
-    schema = "doc_id long, n_shingles long, digest binary, bands array<int>, keys array<long>"
+    schema = "doc_id long, n_shingles long, digest binary, bands array<struct<band: int, spare: int, keys: array<long>>>"
     sets = stored(text.mapInArrow(_sets(n, least), schema), "shingle-sets")
 
     classes = stored(sets.where("digest IS NOT NULL").groupBy("digest").agg(F.min("doc_id").alias("node")), "shingle-classes")
-    keys = sets.join(classes.select(F.col("node").alias("doc_id")), "doc_id", "left_semi").select("doc_id", F.explode("keys").alias("key"))
-    smallest = F.expr("first_value(doc_id) over (partition by key order by doc_id)")
-    shared = keys.select(smallest.alias("a"), F.col("doc_id").alias("b")).where("a != b").distinct()
-    clusters = stored(connected_components(shared), "shingle-clusters")
+    distinct = likely_in(sets, classes.select(F.col("node").alias("doc_id")), "doc_id", classes.count())
+    clusters = stored(connected_components(_candidates(distinct)), "shingle-clusters")
 
     # Sets of different bands can't link, so a cluster falls apart into one for each band.
-    banded = sets.select("doc_id", "n_shingles", F.explode("bands").alias("band"))
+    banded = sets.select("doc_id", "n_shingles", F.explode("bands.band").alias("band"))
     cluster = F.xxhash64("component", "band").alias("cluster")
     members = clusters.join(banded, F.col("node") == F.col("doc_id")).select(cluster, "doc_id", "n_shingles").distinct()
     sizes = members.groupBy("cluster").agg(F.sum("n_shingles").alias("total"))

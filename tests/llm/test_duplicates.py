@@ -50,13 +50,23 @@ def test_near_duplicates_equal_comparing_every_pair(spark, monkeypatch, n, thres
     assert {r[0]: (r[1], r[2]) for r in found} == components(rows, n, Fraction(threshold)) and len(found) == len(rows)
 
 
-def test_linked_sets_share_a_bucket():
+def kept_keys(own, threshold, last):
+    """Keys left after each band has left out the last ones it can spare."""
+    left = set()
+    for band, spare, keys in near.bucket_keys(own, threshold):
+        ordered = sorted(keys.tolist(), key=lambda key: hash((key, last)))
+        left |= {(band, key) for key in ordered[: len(ordered) - spare]}
+    return left
+
+
+def test_linked_sets_share_a_bucket_whichever_they_leave_out():
     rng = np.random.default_rng(2)
     for size in [*range(1, 40), 100, 1000]:
         for threshold in (Fraction("0.9"), Fraction("0.8")):
             own = np.unique(rng.integers(0, 1 << 63, size).astype(np.uint64) * np.uint64(2))
             other = own[int((1 - threshold) * len(own)) :]
-            assert set(near.bucket_keys(own, threshold).tolist()) & set(near.bucket_keys(other, threshold).tolist())
+            for last in range(10):
+                assert kept_keys(own, threshold, last) & kept_keys(other, threshold, last)
 
 
 def test_components_of_a_path_and_a_star(spark):
