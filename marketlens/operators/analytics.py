@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.functions import month_start, ratio, total
+from marketlens.functions import month_start, ratio, total, whole_days
 from marketlens.operators.marts import delivered, delivered_category_items
 
 
@@ -152,16 +152,17 @@ def payment_mix_by_month(stg_payments: DataFrame, stg_orders: DataFrame) -> Data
     )
 
 
-def review_response_times(fact_reviews_df: DataFrame, dedup: DataFrame) -> DataFrame:
-    """Per month of review creation: deduplicated reviews, mean whole days to the answer, answers after 3 days."""
-    created = dedup.select("review_id", "created_at")
+def review_response_times(dedup: DataFrame, fact_orders: DataFrame) -> DataFrame:
+    """Per month of review creation: deduplicated reviews of known orders, mean whole days to the answer, answers after 3 days."""
+    days = whole_days("created_at", "answered_at")
     return (
-        fact_reviews_df.join(created, "review_id", "inner")
+        dedup.where("review_id IS NOT NULL")
+        .join(fact_orders.select("order_id"), "order_id", "left_semi")
         .groupBy(month_start("created_at").alias("month"))
         .agg(
             F.count(F.lit(1)).alias("reviews"),
-            F.avg("response_days").alias("avg_response_days"),
-            F.count_if(F.col("response_days") > 3).alias("late_answers"),
+            F.avg(days).alias("avg_response_days"),
+            F.count_if(days > 3).alias("late_answers"),
         )
     )
 

@@ -10,11 +10,13 @@ data, kept out of training). Features are computed with Spark aggregations:
 * how often deliveries to the customer's state, and from the order's
   sellers, arrived late in the training period, smoothed toward the overall
   rate so that states and sellers with few orders are not over-trusted.
+  Training orders are dealt into folds, and a fold's rates come from the
+  other folds, so that no order's own outcome is among its features.
 
 Statuses are compared case-insensitively here ('Delivered' counts as
 delivered), since the status is a model input rather than a reported figure.
 Training uses MLlib's distributed optimiser, and the lateness rates are
-grouped aggregates joined back by key, so nothing is collected to the driver.
+grouped aggregates joined back by key, so no orders are collected to the driver.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.schemas import DELIVERED
@@ -45,8 +47,34 @@ FEATURES = (
 )
 
 
-def _smoothed_rate(late: F.Column, orders: F.Column, prior: F.Column, weight: float) -> F.Column:
-    return (late + prior * F.lit(weight)) / (orders + F.lit(weight))
+# Folds of training orders; all other orders form one more.
+FOLDS = 5
+
+
+def _stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and read it back, with its true size known to the planner."""
+    path = f"{work_root(df.sparkSession, 'late-delivery')}/{name}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def late_rates(outcomes: DataFrame, key: str, prior: DataFrame, smoothing: float) -> DataFrame:
+    """``key``, ``fold`` and ``rate``, the smoothed share of late orders with this key in all other folds.
+
+    ``outcomes`` holds ``key``, ``fold`` and ``late``, which is NULL where the
+    outcome must not count. ``prior`` is the overall share, as one row.
+    """
+    by_fold = outcomes.groupBy(key, "fold").agg(
+        F.coalesce(F.sum("late"), F.lit(0.0)).alias("late"), F.count("late").alias("orders")
+    )
+    every_fold = Window.partitionBy(key)
+    late = F.sum("late").over(every_fold) - F.col("late")
+    orders = F.sum("orders").over(every_fold) - F.col("orders")
+    return (
+        by_fold.select(key, "fold", late.alias("late"), orders.alias("orders"))
+        .crossJoin(prior)
+        .select(key, "fold", ((F.col("late") + F.col("prior") * smoothing) / (F.col("orders") + smoothing)).alias("rate"))
+    )
 
 
 def order_features(fact_orders: DataFrame, dim_customers: DataFrame) -> DataFrame:
@@ -78,6 +106,7 @@ def late_delivery_risk(
     recent_days: int = 30,
     smoothing: float = 20.0,
     max_iterations: int = 50,
+    found_share: float = 0.6,
 ) -> DataFrame:
     """Score open and recent orders with their probability of arriving late.
 
@@ -85,63 +114,51 @@ def late_delivery_risk(
     estimated_days, late_probability, predicted_late, delivered_late`` where
     ``delivered_late`` is the observed outcome for recent orders that were
     already delivered (NULL otherwise), so the scores can be checked against
-    what happened.
+    what happened. ``predicted_late`` marks orders above the probability that
+    ``found_share`` of the late training orders reach.
     """
-    features = order_features(fact_orders, dim_customers)
+    features = _stored(order_features(fact_orders, dim_customers), "orders")
     last_day = features.agg(F.max("purchase_date").alias("last_day"))
-    with_window = features.crossJoin(last_day).withColumn(
-        "recent", F.col("purchase_date") > F.date_sub(F.col("last_day"), recent_days)
-    )
     status = F.lower(F.col("order_status"))
+    recent = F.col("purchase_date") > F.date_sub(F.col("last_day"), recent_days)
     is_training = (status == F.lit(DELIVERED)) & F.col("late").isNotNull() & ~F.col("recent")
-    training = with_window.where(is_training)
-
-    prior = training.agg(F.avg("late").alias("prior"))
-    state_rates = (
-        training.groupBy("customer_state")
-        .agg(F.sum("late").alias("late_orders"), F.count(F.lit(1)).alias("orders"))
-        .crossJoin(prior)
-        .select(
-            "customer_state",
-            _smoothed_rate(F.col("late_orders"), F.col("orders"), F.col("prior"), smoothing).alias("state_late_rate"),
-        )
+    orders = (
+        features.crossJoin(last_day)
+        .withColumn("recent", recent)
+        .withColumn("is_training", F.coalesce(is_training, F.lit(False)))
+        .withColumn("fold", F.when(F.col("is_training"), F.pmod(F.xxhash64("order_id"), F.lit(FOLDS))).otherwise(FOLDS))
     )
-    seller_orders = fact_order_items.select("order_id", "seller_id").distinct()
-    seller_rates = (
-        seller_orders.join(training.select("order_id", "late"), "order_id", "inner")
-        .groupBy("seller_id")
-        .agg(F.sum("late").alias("late_orders"), F.count(F.lit(1)).alias("orders"))
-        .crossJoin(prior)
-        .select(
-            "seller_id",
-            _smoothed_rate(F.col("late_orders"), F.col("orders"), F.col("prior"), smoothing).alias("seller_late_rate"),
-        )
+    outcomes = orders.select("order_id", "customer_state", "fold", F.when(F.col("is_training"), F.col("late")).alias("late"))
+    prior = outcomes.agg(F.avg("late").alias("prior"))
+
+    # A few rows for each state: stored, so that the planner sees how small they are and broadcasts them.
+    state_rates = _stored(late_rates(outcomes, "customer_state", prior, smoothing), "state-rates")
+    sales = _stored(
+        fact_order_items.select("order_id", "seller_id").distinct().join(outcomes.drop("customer_state"), "order_id"), "sales"
     )
     order_seller_rate = (
-        seller_orders.join(seller_rates, "seller_id", "inner")
+        sales.join(late_rates(sales, "seller_id", prior, smoothing), ["seller_id", "fold"])
         .groupBy("order_id")
-        .agg(F.max("seller_late_rate").alias("seller_late_rate"))
+        .agg(F.max("rate").alias("seller_late_rate"))
     )
     enriched = (
-        with_window.join(state_rates, "customer_state", "left")
+        orders.join(state_rates.withColumnRenamed("rate", "state_late_rate"), ["customer_state", "fold"], "left")
         .join(order_seller_rate, "order_id", "left")
         .crossJoin(prior)
         .withColumn("state_late_rate", F.coalesce("state_late_rate", "prior"))
         .withColumn("seller_late_rate", F.coalesce("seller_late_rate", "prior"))
-        .withColumn("is_training", is_training)
     )
-    # Training reads the features many times and scoring once more: store them
-    # once as a table in the shared checkpoint folder and read that back.
-    spark = enriched.sparkSession
-    stored = f"{work_root(spark, 'late-delivery-features')}/features"
-    enriched.write.parquet(stored)
-    enriched = spark.read.parquet(stored)
+    # Training reads the features many times and scoring once more.
+    enriched = _stored(enriched, "features")
 
     model = fit_late_model(enriched.where(F.col("is_training")), max_iterations)
+    probability = vector_to_array(F.col("probability"))[1]
+    late_training = model.transform(enriched.where("is_training AND late = 1")).select(probability.alias("chance"))
+    # Without a late order to learn from, none is predicted.
+    cutoff = (late_training.approxQuantile("chance", [1 - found_share], 0.001) or [1.0])[0]
     is_open = ~F.coalesce(status, F.lit("")).isin(list(CLOSED_STATUSES))
     to_score = enriched.where(is_open | (F.col("recent") & (status == F.lit(DELIVERED))))
     scored = model.transform(to_score)
-    probability = vector_to_array(F.col("probability"))[1]
     return scored.select(
         "order_id",
         "purchase_date",
@@ -149,7 +166,7 @@ def late_delivery_risk(
         "customer_state",
         F.col("estimated_days").cast("int").alias("estimated_days"),
         probability.alias("late_probability"),
-        (probability >= F.lit(0.5)).alias("predicted_late"),
+        (probability >= F.lit(cutoff)).alias("predicted_late"),
         F.when(status == F.lit(DELIVERED), F.col("late") == F.lit(1.0)).alias("delivered_late"),
     )
 

@@ -419,7 +419,7 @@ def payment_mix_by_month(spark, folder):
 def review_response_times(spark, folder):
     """Per creation month: deduplicated reviews and mean whole days to the answer."""
     w = _w(spark, folder)
-    return analytics.review_response_times(w.fact_reviews, w.dedup_reviews)
+    return analytics.review_response_times(w.dedup_reviews, w.fact_orders)
 
 
 def delivery_estimate_slack(spark, folder):
