@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.schemas import DELIVERED
-from marketlens.session import work_root
+from marketlens.session import stored
 
 # Statuses of orders that are finished without a delivery.
 CLOSED_STATUSES = ("delivered", "canceled", "unavailable")
@@ -51,13 +51,6 @@ FEATURES = (
 FOLDS = 5
 
 
-def _stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` once to the shared checkpoint folder and read it back, with its true size known to the planner."""
-    path = f"{work_root(df.sparkSession, 'late-delivery')}/{name}"
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def late_rates(outcomes: DataFrame, key: str, prior: DataFrame, smoothing: float) -> DataFrame:
     """``key``, ``fold`` and ``rate``, the smoothed share of late orders with this key in all other folds.
 
@@ -117,7 +110,7 @@ def late_delivery_risk(
     what happened. ``predicted_late`` marks orders above the probability that
     ``found_share`` of the late training orders reach.
     """
-    features = _stored(order_features(fact_orders, dim_customers), "orders")
+    features = stored(order_features(fact_orders, dim_customers), "late-delivery-orders")
     last_day = features.agg(F.max("purchase_date").alias("last_day"))
     status = F.lower(F.col("order_status"))
     recent = F.col("purchase_date") > F.date_sub(F.col("last_day"), recent_days)
@@ -132,9 +125,10 @@ def late_delivery_risk(
     prior = outcomes.agg(F.avg("late").alias("prior"))
 
     # A few rows for each state: stored, so that the planner sees how small they are and broadcasts them.
-    state_rates = _stored(late_rates(outcomes, "customer_state", prior, smoothing), "state-rates")
-    sales = _stored(
-        fact_order_items.select("order_id", "seller_id").distinct().join(outcomes.drop("customer_state"), "order_id"), "sales"
+    state_rates = stored(late_rates(outcomes, "customer_state", prior, smoothing), "late-delivery-state-rates")
+    sales = stored(
+        fact_order_items.select("order_id", "seller_id").distinct().join(outcomes.drop("customer_state"), "order_id"),
+        "late-delivery-sales",
     )
     order_seller_rate = (
         sales.join(late_rates(sales, "seller_id", prior, smoothing), ["seller_id", "fold"])
@@ -149,7 +143,7 @@ def late_delivery_risk(
         .withColumn("seller_late_rate", F.coalesce("seller_late_rate", "prior"))
     )
     # Training reads the features many times and scoring once more.
-    enriched = _stored(enriched, "features")
+    enriched = stored(enriched, "late-delivery-features")
 
     model = fit_late_model(enriched.where(F.col("is_training")), max_iterations)
     probability = vector_to_array(F.col("probability"))[1]

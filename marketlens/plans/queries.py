@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from marketlens.operators import analytics, approximate, audit, metrics, quality, reports, risk, subset
 from marketlens.plans.warehouse import SERVING_TABLES, Warehouse, build_chart_datasets, build_warehouse as _build
 from marketlens.schemas import ORDER_STATUSES, RAW_SCHEMAS, RAW_TABLES
-from marketlens.session import work_root
+from marketlens.session import stored, work_root
 from marketlens.sources.raw import export_csv, load_dataset, read_raw_csv, read_raw_tables
 
 
@@ -358,7 +358,12 @@ def revenue_reconciliation(spark, folder):
 
 def quality_report(spark, folder):
     """The 30 declared checks with their failure counts."""
-    return quality.quality_report(_w(spark, folder).tables())
+    w = _w(spark, folder)
+    # Many checks read the facts, and the serving tables derive from them.
+    w.orders_with_buyers = stored(w.orders_with_buyers, "checked-orders")
+    w.fact_order_items = stored(w.fact_order_items, "checked-items")
+    w.fact_reviews = stored(w.fact_reviews, "checked-reviews")
+    return quality.quality_report(w.tables())
 
 
 # --- subsetting ------------------------------------------------------------------------------

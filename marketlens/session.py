@@ -13,7 +13,7 @@ import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_CONF: dict[str, str] = {
     "spark.sql.adaptive.enabled": "true",
@@ -67,6 +67,13 @@ def work_root(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_dir(spark)}/marketlens/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once to a new shared folder and read it back, with its true size known to the planner."""
+    path = work_root(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def run_together(jobs: Mapping[str, Callable[[], int]], threads: int = 4) -> dict[str, int]:
     """Run independent Spark jobs from a few driver threads so their stages share the cluster.
 

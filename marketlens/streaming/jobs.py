@@ -15,13 +15,11 @@
 
 The stored results of the two aggregating jobs are written once per
 micro-batch into ``batch=<id>`` folders; a replayed batch rewrites its own
-folder with the same rows, and readers take the latest batch.
+folder with the same rows, and readers take the latest finished batch.
 """
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -30,9 +28,6 @@ from marketlens.operators.staging import stg_orders, stg_reviews
 from marketlens.schemas import RAW_SCHEMAS
 
 
-_BATCH_FOLDER = re.compile(r"/batch=(\d+)/")
-
-
 def _arrivals(spark: SparkSession, source: str, table: str, files_per_batch: int | None) -> DataFrame:
     reader = spark.readStream.schema(RAW_SCHEMAS[table])
     if files_per_batch:
@@ -69,15 +64,17 @@ def _write_batch(target: str):
 
 
 def read_latest_batch(spark: SparkSession, target: str) -> DataFrame:
-    """The result stored by the latest micro-batch under ``target``.
+    """The result stored by the latest finished micro-batch under ``target``.
 
-    The batch folders are found from the file listing alone, so only the
-    latest batch's files are read however many batches have been stored.
+    A finished batch has a success marker, which is written last. Only the
+    markers are listed, so a batch still being written is never read and the
+    files of earlier batches are never looked at.
     """
-    files = spark.read.parquet(target).inputFiles()
-    batches = {int(m.group(1)) for path in files if (m := _BATCH_FOLDER.search(path))}
+    markers = spark._jvm.org.apache.hadoop.fs.Path(f"{target.rstrip('/')}/batch=*/_SUCCESS")
+    found = markers.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(markers) or []
+    batches = [int(status.getPath().getParent().getName().removeprefix("batch=")) for status in found]
     if not batches:
-        raise FileNotFoundError(f"no stored micro-batch under {target}")
+        raise FileNotFoundError(f"no finished micro-batch under {target}")
     return spark.read.parquet(f"{target.rstrip('/')}/batch={max(batches)}")
 
 

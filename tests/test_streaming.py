@@ -60,3 +60,12 @@ def test_review_monitor_replaces_a_resent_review(spark, scratch):
     after = {r.created_date: r for r in review_monitor_result(spark, target).collect() if r.created_date}
     (day,) = after.values()
     assert (day.reviews, day.avg_score, day.low_share) == (2, 2.5, 0.5)
+
+
+def test_a_batch_still_being_written_is_not_read(spark, scratch):
+    target = os.path.join(scratch, "result")
+    for batch in (9, 10, 11):
+        spark.range(batch).write.parquet(f"{target}/batch={batch}")
+    # The marker is written last, so a batch without it is unfinished.
+    os.remove(f"{target}/batch=11/_SUCCESS")
+    assert read_latest_batch(spark, target).count() == 10
