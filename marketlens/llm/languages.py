@@ -73,11 +73,18 @@ def _mix(odds: np.ndarray, count: np.ndarray, first: np.ndarray, share: np.ndarr
     return share, np.add.reduceat(np.log(whole[:, 0]), first)
 
 
-def language_shares(texts: pa.Array, model: LanguageModel, most: int = 3, penalty: float = 3.0) -> np.ndarray:
+def _most_likely(odds: np.ndarray, count: np.ndarray, first: np.ndarray, share: np.ndarray) -> np.ndarray:
+    """A log-likelihood that no shares of a text exceed: as it is concave, its slopes at ``share`` bound it."""
+    whole = (np.repeat(share, count, axis=0) * odds).sum(axis=1, keepdims=True)
+    slope = np.add.reduceat(odds / whole, first, axis=0) / count[:, None]
+    return np.add.reduceat(np.log(whole[:, 0]), first) + count * np.log(slope.max(axis=1))
+
+
+def language_shares(texts: pa.Array, model: LanguageModel, penalty: float = 3.0) -> np.ndarray:
     """A row of shares for each text, all 0 if it has no word with a letter.
 
-    A further language, up to ``most``, must raise the log-likelihood by more
-    than ``penalty`` times the logarithm of the number of words.
+    Each further language must raise the log-likelihood by more than ``penalty``
+    times the logarithm of the number of words. Only that limits their number.
     """
     shares = np.zeros((len(texts), len(model.languages)))
     kind, triple, offsets = _triples(texts)
@@ -97,12 +104,20 @@ def language_shares(texts: pa.Array, model: LanguageModel, most: int = 3, penalt
     chosen = (single == single.max(axis=1, keepdims=True)).astype(float)
     chosen /= chosen.sum(axis=1, keepdims=True)
     value = single.max(axis=1)
-    for size in range(2, min(most, total.shape[1]) + 1):
-        share = np.where(rank < size, every + 1e-9, 0)
-        share, likely = _mix(odds, count, first, share / share.sum(axis=1, keepdims=True), 5)
-        likely -= (size - 1) * penalty * np.log(count + 1)
-        better = likely > value
-        chosen[better], value = share[better], np.maximum(value, likely)
+    limit, cost = _most_likely(odds, count, first, every), penalty * np.log(count + 1)
+    for size in range(2, total.shape[1] + 1):
+        # Texts that no set of this size or a larger one can suit better are done.
+        left = np.flatnonzero(limit - (size - 1) * cost > value)
+        if not len(left):
+            break
+        own = count[left]
+        begin = np.cumsum(own) - own
+        words = np.repeat(first[left] - begin, own) + np.arange(own.sum())
+        share = np.where(rank[left] < size, every[left] + 1e-9, 0)
+        share, likely = _mix(odds[words], own, begin, share / share.sum(axis=1, keepdims=True), 5)
+        likely -= (size - 1) * cost[left]
+        better = likely > value[left]
+        chosen[left[better]], value[left[better]] = share[better], likely[better]
     shares[texts_with] = chosen
     return shares
 

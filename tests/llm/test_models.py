@@ -19,6 +19,14 @@ def test_held_out_languages_are_found(spark, data_dir):
     assert row["lang_pred"] == "de" and set(row["languages"]) == {"de", "fr"}
 
 
+def test_texts_in_four_languages_keep_all_of_them(spark, data_dir):
+    docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
+    text = {r["lang"]: r["text"][:600] for r in docs.where("n_chars > 600").orderBy("doc_id").collect()}
+    every = spark.createDataFrame([(1, " ".join(text[lang] for lang in sorted(text)))], "doc_id long, text string")
+    row = identify_languages(every, fit_languages(docs)).first()
+    assert len(text) == 4 and set(row["languages"]) == set(text) and row["score"] < 0.4
+
+
 def test_texts_without_letters_have_no_language(spark):
     rows = documents()
     docs = frame(spark, rows).selectExpr("*", "if(doc_id % 2 = 0, 'a', 'b') AS lang")
