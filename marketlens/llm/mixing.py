@@ -1,116 +1,109 @@
 """An order of all documents in which sources keep to their target weights.
 
-Blocks of documents are scheduled like periodic tasks that share a processor
-fairly: the k-th block of a source with share w may start at k / w and is due at
-(k + 1) / w, and the block due first goes next. That keeps each source within
-one block of its share at every point. Shares are whole numbers of blocks per
-period, so one period's schedule places every block of a source by arithmetic.
+Rows are scheduled like periodic tasks that share a processor fairly: the k-th
+row of a source with weight w may start at k / w and is due at (k + 1) / w, in a
+time that all sources share. Each row goes in the middle of its window, which is
+arithmetic on the exact weight, so errors don't add up however many rows there
+are. When a source is used up, the others go on at their own pace.
+
+Rounding to whole rows would let many small sources push a large one off its
+share together. Sources whose weights lie within a factor of two therefore form
+a level, which is numbered in order and then scheduled as one source with the
+sum of their weights.
 """
 
 from __future__ import annotations
 
-import heapq
-from collections import defaultdict
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window, functions as F
-
-PERIOD = 1000
-BUCKET_ROWS = 1 << 17
-#: The source of documents that no weight is given for.
-OTHERS = "(others)"
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from marketlens.llm.storage import stored
 
-def whole_shares(weights: Mapping[str, float], period: int = PERIOD) -> dict[str, int]:
-    """Blocks per period of each source, at least 1 each, as near to the weights as whole numbers come."""
-    total = sum(weights.values())
-    return {source: max(1, round(weight / total * period)) for source, weight in sorted(weights.items())}
+BUCKET_ROWS = 1 << 17
+#: Places between two rows of a level, so that rows of different levels rarely meet.
+_STEPS = 64
 
 
-def fair_schedule(shares: Mapping[str, int]) -> list[str]:
-    """Which source each slot of a period serves: of the blocks released by then, the one with the earliest deadline."""
-    length, order = sum(shares.values()), []
+def tempered_weights(docs: DataFrame, exponent: float = 0.5, most: int = 200) -> DataFrame:
+    """``source`` and ``weight``: its number of documents to the power ``exponent``.
 
-    def window(source: str, block: int) -> tuple[int, int, str, int]:
-        return block * length // shares[source], -(-(block + 1) * length // shares[source]), source, block
+    Below 1, small sources get more than their part. The ``most`` largest
+    sources get weights of their own.
+    """
+    sizes = docs.where("source IS NOT NULL").groupBy("source").count().orderBy(F.desc("count"), "source").limit(most)
+    return sizes.select("source", F.pow("count", F.lit(exponent)).alias("weight"))
 
-    waiting, ready = [window(source, 0) for source in shares], []
-    heapq.heapify(waiting)
-    for slot in range(length):
-        while waiting and waiting[0][0] <= slot:
-            _, due, source, block = heapq.heappop(waiting)
-            heapq.heappush(ready, (due, source, block))
-        _, source, block = heapq.heappop(ready)
-        order.append(source)
-        heapq.heappush(waiting, window(source, block + 1))
-    return order
 
+def _served(ends: np.ndarray, weights: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Times at which sources are used up, and how many rows all of them have had by then; in between it grows evenly."""
+    order = np.argsort(ends, kind="stable")
+    ends, weights, rows = ends[order], weights[order], rows[order]
+    later = np.append(np.cumsum(weights[::-1])[::-1][1:], 0)
+    return np.append(0, ends), np.append(0, np.maximum.accumulate(np.cumsum(rows) + later * ends))
 
-def plan_phases(blocks: Mapping[str, int], weights: Mapping[str, float], period: int = PERIOD) -> dict[str, list[tuple[int, int, int, list[int]]]]:
-    """The phases that place each source's blocks: first block, first slot, slots per period, and its slots in a period.
 
-    A phase repeats its period until one source is used up. The next phase
-    deals the slots to the rest by their weights.
-    """
-    left, phases, start = {s: n for s, n in blocks.items() if n}, defaultdict(list), 0
-    while left:
-        shares = whole_shares({s: weights[s] for s in left}, period)
-        order = fair_schedule(shares)
-        for source in left:
-            offsets = [slot for slot, served in enumerate(order) if served == source]
-            phases[source].append((blocks[source] - left[source], start, len(order), offsets))
-        # One period less than the shortest source fills, so that the last blocks are played slot by slot.
-        repeats = min((n - 1) // shares[s] for s, n in left.items())
-        left = {s: n - repeats * shares[s] for s, n in left.items()}
-        start += repeats * len(order)
-        for served in order:
-            left[served] -= 1
-            start += 1
-            if not left[served]:
-                break
-        left = {s: n for s, n in left.items() if n}
-    return phases
-
-
-def tempered_weights(docs: DataFrame, exponent: float = 0.5, most: int = 200) -> dict[str, float]:
-    """Each source's number of documents to the power ``exponent``: below 1, small sources get more than their part.
-
-    The ``most`` largest sources get weights of their own.
-    """
-    rows = docs.where("source IS NOT NULL").groupBy("source").count().orderBy(F.desc("count"), "source").limit(most).collect()
-    return {r["source"]: r["count"] ** exponent for r in rows}
+def _numbered(rows: DataFrame, group: str, bucket: Column, order: list[str], name: str) -> DataFrame:
+    """``rows`` with their number from 0 within ``group``, by bucket and then ``order``; each bucket is numbered by itself."""
+    rows = rows.withColumn("bucket", bucket)
+    earlier = Window.partitionBy(group).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    before = rows.groupBy(group, "bucket").count().select(group, "bucket", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("before"))
+    number = F.row_number().over(Window.partitionBy(group, "bucket").orderBy(*order)) - 1
+    return rows.withColumn(name, number).join(before, [group, "bucket"]).withColumn(name, F.col(name) + F.col("before")).drop("bucket", "before")
 
 
-def mix_sources(docs: DataFrame, weights: Mapping[str, float], others: float = 1.0, block_rows: int = 16) -> DataFrame:
+def mix_sources(docs: DataFrame, weights: DataFrame | Mapping[str | None, float], others: float = 1.0) -> DataFrame:
     """``docs`` with ``position``, which orders all rows so that sources keep to their weights.
 
     Needs ``doc_id`` and ``source``; all rows and columns stay, and an earlier
-    column ``position`` is replaced. Blocks hold ``block_rows`` rows. At each
-    point each source has had its share of blocks, give or take less than one;
-    once a source is used up, the rest share by their weights. Rows of a source
-    come in an order hashed from ``doc_id``. Sources without a weight, NULL
-    among them, are mixed in together with the weight ``others``. Positions
-    increase, with gaps after a source's last block.
+    column ``position`` is replaced. ``weights`` has one row for each ``source``
+    with its ``weight``, or is a mapping. At each point each source has had its
+    share of the rows, give or take two and half the number of levels: less than
+    16 rows if the largest weight is below 2 ** 26 times the smallest. Once a
+    source is used up, the rest share by their weights. Rows of a source come in
+    an order hashed from ``doc_id``. Sources without a weight above 0 are mixed
+    in together with the weight ``others``. Positions increase, with gaps.
     """
-    weights = {**{s: w for s, w in weights.items() if w > 0}, OTHERS: others}
-    named = F.when(F.col("source").isin(*(s for s in weights if s != OTHERS)), F.col("source")).otherwise(OTHERS)
-    # Sources are cut into buckets, so that a source of any size is numbered by many tasks.
-    buckets = docs.count() // BUCKET_ROWS + 1
-    place = F.xxhash64("doc_id")
-    rows = docs.select(F.struct(*docs.columns).alias("row"), named.alias("source"), F.pmod(place, F.lit(buckets)).alias("bucket"), place.alias("place"), "doc_id")
-
-    counts = rows.groupBy("source", "bucket").count()
-    earlier = Window.partitionBy("source").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    counts = counts.select("source", "bucket", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("before"), "count")
-    sizes = {r[0]: -(-r[1] // block_rows) for r in counts.groupBy("source").agg(F.sum("count")).collect()}
-
-    schema = "source string, phases array<struct<block: long, slot: long, length: long, slots: array<int>>>"
-    phases = docs.sparkSession.createDataFrame(list(plan_phases(sizes, weights).items()), schema)
-    number = F.row_number().over(Window.partitionBy("source", "bucket").orderBy("place", "doc_id")) - 1
-    numbered = rows.withColumn("number", number).join(counts.drop("count"), ["source", "bucket"]).withColumn("number", F.col("number") + F.col("before"))
-    # One row for each weight, with a few thousand slots at most.
-    placed = numbered.join(F.broadcast(phases), "source").withColumn("block", F.floor(F.col("number") / block_rows))
-    placed = placed.withColumn("phase", F.expr("element_at(filter(phases, p -> p.block <= block), -1)"))
-    slot = F.expr("phase.slot + (block - phase.block) div size(phase.slots) * phase.length + phase.slots[int((block - phase.block) % size(phase.slots))]")
-    position = slot * block_rows + F.col("number") % block_rows
-    return placed.select(*(F.col("row")[c].alias(c) for c in docs.columns if c != "position"), position.alias("position"))
+    spark = docs.sparkSession
+    if not isinstance(weights, DataFrame):
+        weights = spark.createDataFrame([(s, float(w)) for s, w in weights.items()], "source string, weight double")
+    given = weights.where("weight > 0").select(F.col("source").alias("given"), F.col("weight").cast("double"))
+    sizes = docs.groupBy("source").count()
+    sources = stored(sizes.join(given, sizes["source"].eqNullSafe(given["given"]), "left").select("source", "count", "weight"), "source-sizes")
+    pool = sources.where("weight IS NULL").agg(F.sum("count")).first()[0] or 0
+    pooled = F.col("weight").isNull()
+    sources = sources.select(
+        F.col("source").alias("name"),
+        F.when(pooled, "").otherwise(F.concat(F.lit("="), F.coalesce(F.concat(F.lit("="), "source"), F.lit("")))).alias("entry"),
+        F.when(pooled, F.lit(pool)).otherwise(F.col("count")).alias("size"),
+        F.coalesce("weight", F.lit(float(others))).alias("weight"),
+        "count",
+    ).withColumn("level", F.floor(F.log2("weight")).cast("int"))
+
+    # Pooled sources share one weight by their sizes. Sources of equal size and weight end together.
+    ends = sources.groupBy("level", (F.col("size") / F.col("weight")).alias("end"))
+    ends = ends.agg(F.sum(F.col("weight") * F.col("count") / F.col("size")).alias("weight"), F.sum("count").alias("rows")).collect()
+    level, *table = (np.array([r[i] for r in ends], float) for i in range(4))
+    levels = np.unique(level).astype(int).tolist()
+    curves = spark.sparkContext.broadcast(({n: _served(*(c[level == n] for c in table)) for n in levels}, _served(*table)))
+
+    @F.arrow_udf("long")
+    def position(level: pa.Array, number: pa.Array) -> pa.Array:
+        (own, (times, served)), level, number = curves.value, level.to_numpy(zero_copy_only=False), number.to_numpy(zero_copy_only=False)
+        place = np.zeros(len(level), np.int64)
+        for i, n in enumerate(levels):
+            here = level == n
+            time = np.interp(number[here] + 0.5, own[n][1], own[n][0])
+            place[here] = np.floor(np.interp(time, times, served) * _STEPS).astype(np.int64) * len(levels) + i
+        return pa.array(place)
+
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col("source").alias("source"), F.xxhash64("doc_id").alias("place"), "doc_id")
+    rows = rows.join(sources.drop("count"), F.col("source").eqNullSafe(F.col("name"))).drop("source", "name")
+    # Sources and levels are cut into buckets, so that one of any size is numbered by many tasks.
+    rows = _numbered(rows, "entry", F.pmod("place", F.floor(F.col("size") / BUCKET_ROWS) + 1), ["place", "doc_id"], "number")
+    rows = rows.withColumn("time", (F.col("number") + 0.5) / F.col("weight"))
+    pace = F.create_map(*(F.lit(x) for n in levels for x in (n, float(table[1][level == n].sum())))) if levels else F.create_map(F.lit(0), F.lit(1.0))
+    rows = _numbered(rows, "level", F.floor(F.col("time") * pace[F.col("level")] / BUCKET_ROWS), ["time", "entry"], "number")
+    return rows.select(*(F.col("row")[c].alias(c) for c in docs.columns if c != "position"), position("level", "number").alias("position"))

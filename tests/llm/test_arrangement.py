@@ -1,37 +1,45 @@
 from collections import Counter
 
+import numpy as np
+
 from marketlens.llm.chat import rotate_perspectives
-from marketlens.llm.mixing import OTHERS, fair_schedule, mix_sources, plan_phases
+from marketlens.llm.mixing import mix_sources, tempered_weights
 from tests.llm.texts import frame
 
 
-def test_sources_stay_within_one_block_of_their_share():
-    for shares in ({"a": 1, "b": 2, "c": 7}, {"a": 500, "b": 499, "c": 1}, {str(i): i + 1 for i in range(40)}):
-        served = Counter()
-        for slot, source in enumerate(fair_schedule(shares), 1):
-            served[source] += 1
-            assert all(abs(served[s] - slot * n / sum(shares.values())) < 1 for s, n in shares.items())
-        assert served == shares
+def most_rows_off(order: list, weights: dict) -> float:
+    """How far sources get from what an exact division of the places by their weights gives them, up to the last row."""
+    size, number = Counter(order), {source: i for i, source in enumerate(weights)}
+    rows, weight = np.array([size[s] for s in weights]), np.array([*weights.values()], float)
+    ends = np.unique(rows / weight)
+    places = [np.minimum(weight * end, rows).sum() for end in ends]
+    served, most = np.zeros(len(rows)), 0.0
+    for place, source in enumerate(order, 1):
+        served[number[source]] += 1
+        if place % 37 == 0:
+            time = np.interp(place, [0, *places], [0, *ends])
+            most = max(most, np.abs(served - np.minimum(weight * time, rows)).max())
+    return most
 
 
-def test_phases_place_every_block_once():
-    blocks = {"a": 1, "b": 250, "c": 33, "d": 0}
-    taken = []
-    for source, phases in plan_phases(blocks, {"a": 5, "b": 1, "c": 2, "d": 1}, 20).items():
-        for block in range(blocks[source]):
-            first, start, length, slots = [p for p in phases if p[0] <= block][-1]
-            taken.append(start + (block - first) // len(slots) * length + slots[(block - first) % len(slots)])
-    assert sorted(taken) == list(range(284))
+def test_sources_keep_to_their_exact_weights_however_many_rows(spark):
+    docs = spark.range(260_000).selectExpr("id AS doc_id", "if(id % 3 = 0, 'large', concat('s', id % 19)) AS source")
+    weights = {r["source"]: r["weight"] for r in tempered_weights(docs).collect()}
+    order = [r["source"] for r in mix_sources(docs, weights).orderBy("position").select("source").collect()]
+    assert len(order) == 260_000 and most_rows_off(order, weights) < 16
+    for weights in ({"a": 1, "b": 2, "c": 7}, {"a": 500, "b": 499, "c": 1}, {"a": 1, "b": 0.0004}, {str(i): i + 1 for i in range(40)}):
+        rows = spark.createDataFrame([(s,) for s in weights], "source string").crossJoin(spark.range(3000).withColumnRenamed("id", "doc_id"))
+        assert most_rows_off([r["source"] for r in mix_sources(rows, weights).orderBy("position").collect()], weights) < 16
 
 
 def test_all_rows_get_a_position(spark):
     rows = [(i, "big" if i % 3 else "small") for i in range(500)] + [(7, None), (7, None), (None, "big"), (9, "rare")]
     docs = frame(spark, rows, "doc_id long, source string")
-    mixed = mix_sources(docs, {"big": 1, "small": 1, "absent": 3}, block_rows=4)
+    mixed = mix_sources(docs, {"big": 1, "small": 1, "absent": 3})
     found = mixed.orderBy("position").collect()
     assert len({r["position"] for r in found}) == len(rows) and sorted(mixed.columns) == sorted(docs.columns)
-    named = [r["source"] if r["source"] in ("big", "small") else OTHERS for r in found]
-    assert abs(named[:120].count("big") - named[:120].count("small")) <= 8
+    named = [r["source"] if r["source"] in ("big", "small") else "others" for r in found]
+    assert abs(named[:120].count("big") - named[:120].count("small")) <= 4
     assert mix_sources(docs.limit(0), {"big": 1}).count() == 0
 
 
