@@ -27,14 +27,13 @@ BUCKET_ROWS = 1 << 17
 _STEPS = 64
 
 
-def tempered_weights(docs: DataFrame, exponent: float = 0.5, most: int = 200) -> DataFrame:
+def tempered_weights(docs: DataFrame, exponent: float = 0.5) -> DataFrame:
     """``source`` and ``weight``: its number of documents to the power ``exponent``.
 
-    Below 1, small sources get more than their part. The ``most`` largest
-    sources get weights of their own.
+    Below 1, small sources get more than their part. Documents whose source is
+    NULL count as one source.
     """
-    sizes = docs.where("source IS NOT NULL").groupBy("source").count().orderBy(F.desc("count"), "source").limit(most)
-    return sizes.select("source", F.pow("count", F.lit(exponent)).alias("weight"))
+    return docs.groupBy("source").count().select("source", F.pow("count", F.lit(exponent)).alias("weight"))
 
 
 def _served(ends: np.ndarray, weights: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

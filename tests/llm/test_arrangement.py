@@ -43,6 +43,14 @@ def test_all_rows_get_a_position(spark):
     assert mix_sources(docs.limit(0), {"big": 1}).count() == 0
 
 
+def test_every_small_source_and_rows_without_one_get_their_weight(spark):
+    # A third of the rows has no source, a third comes from one source and the rest from 3000 sources.
+    docs = spark.range(90_000).selectExpr("id AS doc_id", "CASE id % 3 WHEN 0 THEN NULL WHEN 1 THEN 'large' ELSE concat('site', id % 3000 + id % 7 * 3000) END AS source")
+    weights = {r["source"]: r["weight"] for r in tempered_weights(docs).collect()}
+    order = [r["source"] for r in mix_sources(docs, tempered_weights(docs)).orderBy("position").collect()]
+    assert None in weights and len(weights) > 3000 and most_rows_off(order, weights) < 16
+
+
 def test_each_participant_speaks_as_the_assistant(spark):
     # Invented dialogue.
     turns = [
