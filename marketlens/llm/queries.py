@@ -91,8 +91,8 @@ def word_piece_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
-    """A place for every document so that sources keep to weights by the square root of their size."""
-    docs = _table(spark, folder, "documents").select("doc_id", "source")
+    """All documents with their places, so that sources keep to weights by the square root of their size."""
+    docs = _table(spark, folder, "documents")
     return mix_sources(docs, tempered_weights(docs))
 
 
