@@ -9,12 +9,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from marketlens.llm.chat import rotate_perspectives
 from marketlens.llm.decontamination import benchmark_spans
 from marketlens.llm.exact_duplicates import exact_duplicates
+from marketlens.llm.filter_audit import audit_filters, failures
 from marketlens.llm.languages import fit_languages, identify_languages
 from marketlens.llm.license_texts import LICENSE_NOTICES
 from marketlens.llm.licenses import find_licenses
 from marketlens.llm.markov import score_texts
 from marketlens.llm.mixing import mix_sources, tempered_weights
 from marketlens.llm.near_duplicates import near_duplicates
+from marketlens.llm.personal_data import PLAIN_KINDS, find_personal_data
+from marketlens.llm.resampling import resample
 from marketlens.llm.token_store import read_token_store, write_token_store
 from marketlens.llm.word_pieces import count_word_pieces
 from marketlens.session import work_root
@@ -99,3 +102,27 @@ def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least nine tenths of their three-word sequences."""
     return near_duplicates(_table(spark, folder, "documents"), n=3, threshold="0.9")
+
+
+def target_draw(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of the longer documents, drawn by how much their words are like those of the benchmark."""
+    return resample(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), longest=1)
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Where documents hold personal data, with numbers and a checksum of what its form alone gives away."""
+    found = find_personal_data(_table(spark, folder, "documents"))
+    plain = F.filter("spans", lambda s: s["kind"].isin(*PLAIN_KINDS))
+
+    def listed(spans: Column | str) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    counts = (F.size(F.filter("spans", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in PLAIN_KINDS)
+    return found.select("doc_id", *counts, F.sha2(listed(plain).cast("binary"), 256).alias("base_sha256"), listed("spans").alias("spans"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five quality filters remove from each language, in every order."""
+    labels = _table(spark, folder, "labels").groupBy("doc_id").agg(F.max("quality").alias("quality"), F.max("toxic").alias("toxic"))
+    failed = failures(_table(spark, folder, "documents").select("doc_id", "text", "lang")).join(labels, "doc_id", "left")
+    return audit_filters(failed, F.col("lang"), losses={"good_lost": F.col("quality") == 1, "toxic_lost": F.col("toxic") == 1})
