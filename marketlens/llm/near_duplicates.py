@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import math
 from fractions import Fraction
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +34,8 @@ TILE_SHINGLES = 1 << 20
 #: Buckets beyond those that linked sets need, as a share of these. More of them single out
 #: longer shared passages and take more keys.
 SPARE = Fraction(1, 4)
+#: Parts of the bucket keys that are counted by tasks of their own, which bounds what a task holds.
+KEY_PARTS = 4
 
 
 def size_bands(size: int, threshold: Fraction) -> list[tuple[int, int]]:
@@ -161,7 +164,9 @@ def _compare(n: int, threshold: Fraction):
 def _candidates(sets: DataFrame) -> DataFrame:
     """Pairs ``a, b`` that tie all sets together which have a bucket in common, but for those they can spare."""
     keys = sets.select("doc_id", F.explode("bands").alias("own")).select("doc_id", "own.band", "own.spare", F.explode("own.keys").alias("key"))
-    common = stored(keys.groupBy("key").agg(F.count("*").alias("sets")).where("sets > 1"), "shared-buckets")
+    # Few sets share a bucket, so there are about as many groups as keys: each task counts a part of them.
+    parts = [keys.where(F.pmod("key", F.lit(KEY_PARTS)) == i) for i in range(KEY_PARTS)]
+    common = stored(reduce(DataFrame.union, (p.groupBy("key").agg(F.count("*").alias("sets")).where("sets > 1") for p in parts)), "shared-buckets")
     found = likely_in(keys, common, "key", common.count()).join(common, "key")
     # A set's own buckets are few, however many sets share them.
     rank = F.expr("row_number() over (partition by doc_id, band order by sets desc, key)")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from marketlens.session import work_root
 
@@ -14,9 +14,19 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def _slot(value: Column, bits: int) -> tuple[Column, Column]:
-    slot = F.pmod(F.xxhash64(value), F.lit(bits))
-    return (slot / 32768).cast("int"), (slot % 32768).cast("int")
+def numbered(df: DataFrame, *order: str | Column, purpose: str) -> DataFrame:
+    """``df`` with ``number``, which counts all rows from 0 in the given order.
+
+    Many tasks sort and store the rows, ties at random. The upper bits of the
+    increasing id tell which task, so only one row a task is added up. A column
+    ``number`` of ``df`` is replaced; names that begin with an underscore must be free.
+    """
+    placed = stored(df.orderBy(*order).withColumn("_place", F.monotonically_increasing_id()), purpose)
+    tasks = placed.groupBy(F.shiftright("_place", 33).alias("_task")).agg(F.count("*").alias("_rows"))
+    before = F.sum("_rows").over(Window.partitionBy(F.lit(0)).orderBy("_task")) - F.col("_rows")
+    found = placed.join(F.broadcast(tasks.select("_task", before.alias("_before"))), F.shiftright("_place", 33) == F.col("_task"))
+    number = F.col("_before") + F.col("_place").bitwiseAND((1 << 33) - 1)
+    return found.withColumn("number", number).drop("_place", "_task", "_before")
 
 
 def likely_in(df: DataFrame, ids: DataFrame, column: str, rows: int) -> DataFrame:
@@ -27,8 +37,12 @@ def likely_in(df: DataFrame, ids: DataFrame, column: str, rows: int) -> DataFram
     broadcast at any input size. No partner is missed.
     """
     bits = min(1 << 28, max(1 << 15, 1 << (16 * rows).bit_length()))
-    page, bit = _slot(F.col(column), bits)
-    pages = ids.select(page.alias("_page"), bit.alias("_bit")).groupBy("_page").agg(F.bitmap_construct_agg("_bit").alias("_bitmap"))
-    byte = F.conv(F.hex(F.substring("_bitmap", (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    found = df.join(F.broadcast(pages), page == F.col("_page"), "inner")
-    return found.where(F.call_function("getbit", byte, bit % 8) == 1).drop("_page", "_bitmap")
+    slot = F.pmod(F.xxhash64(F.col(column)), F.lit(bits))
+    page, word, bit = F.shiftright(slot, 15).cast("int"), F.shiftright(slot, 6).bitwiseAND(511).cast("int"), slot.bitwiseAND(63).cast("int")
+    # A page is 512 whole numbers of 64 bits, read without making an object for each row.
+    words = ids.groupBy(page.alias("_page"), word.alias("word")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("bits"))
+    filled = F.map_from_entries(F.collect_list(F.struct("word", "bits")))
+    pages = words.groupBy("_page").agg(filled.alias("filled"))
+    every = F.transform(F.sequence(F.lit(0), F.lit(511)), lambda i: F.coalesce(F.col("filled")[i], F.lit(0).cast("long")))
+    found = df.join(F.broadcast(pages.select("_page", every.alias("_words"))), page == F.col("_page"), "inner")
+    return found.where(F.call_function("getbit", F.get("_words", word), bit) == 1).drop("_page", "_words")
