@@ -1,30 +1,28 @@
 """An order of all documents in which sources keep to their target weights.
 
-Rows are scheduled like periodic tasks that share a processor fairly: the k-th
-row of a source with weight w may start at k / w and is due at (k + 1) / w, in a
-time that all sources share. Each row goes in the middle of its window, which is
-arithmetic on the exact weight, so errors don't add up however many rows there
-are. When a source is used up, the others go on at their own pace.
-
-Rounding to whole rows would let many small sources push a large one off its
-share together. Sources whose weights lie within a factor of two therefore form
-a level, which is numbered in order and then scheduled as one source with the
-sum of their weights.
+Sources are scheduled like tasks that share a processor fairly. Each has its rows
+cut into blocks. If all sources were served at once, each at the pace of its
+weight, a block would begin at one time and be complete at another: its release
+and its deadline. One block after the other is then placed, always the released
+one with the earliest deadline. As the paces add up to one, every block meets its
+deadline, so no source is ever a whole block off its share. When a source is used
+up, the others share its pace by their weights.
 """
 
 from __future__ import annotations
 
+import heapq
 from collections.abc import Mapping
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, functions as F
 
-from marketlens.llm.storage import stored
+from marketlens.llm.storage import numbered
+from marketlens.llm.words import ragged
 
-BUCKET_ROWS = 1 << 17
-#: Places between two rows of a level, so that rows of different levels rarely meet.
-_STEPS = 64
+#: Blocks that all rows are cut into, about. Their schedule takes the driver a second, whatever the number of rows.
+BLOCKS = 1 << 18
 
 
 def tempered_weights(docs: DataFrame, exponent: float = 0.5) -> DataFrame:
@@ -36,73 +34,81 @@ def tempered_weights(docs: DataFrame, exponent: float = 0.5) -> DataFrame:
     return docs.groupBy("source").count().select("source", F.pow("count", F.lit(exponent)).alias("weight"))
 
 
-def _served(ends: np.ndarray, weights: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Times at which sources are used up, and how many rows all of them have had by then; in between it grows evenly."""
-    order = np.argsort(ends, kind="stable")
-    ends, weights, rows = ends[order], weights[order], rows[order]
-    later = np.append(np.cumsum(weights[::-1])[::-1][1:], 0)
-    return np.append(0, ends), np.append(0, np.maximum.accumulate(np.cumsum(rows) + later * ends))
-
-
-def _numbered(rows: DataFrame, group: str, bucket: Column, order: list[str], name: str) -> DataFrame:
-    """``rows`` with their number from 0 within ``group``, by bucket and then ``order``; each bucket is numbered by itself."""
-    rows = rows.withColumn("bucket", bucket)
-    earlier = Window.partitionBy(group).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    before = rows.groupBy(group, "bucket").count().select(group, "bucket", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("before"))
-    number = F.row_number().over(Window.partitionBy(group, "bucket").orderBy(*order)) - 1
-    return rows.withColumn(name, number).join(before, [group, "bucket"]).withColumn(name, F.col(name) + F.col("before")).drop("bucket", "before")
+def block_windows(blocks: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Release and deadline of each source's blocks, one source after the other, in blocks placed by then.
 
-
-def mix_sources(docs: DataFrame, weights: DataFrame | Mapping[str | None, float], others: float = 1.0) -> DataFrame:
+    ``blocks`` is the number of blocks of each source.
+    """
+    ends = blocks / weights
+    order = np.argsort(ends, kind="stable")
+    # At a source's end, all have had their weight's share since the start, or all they have.
+    later = np.append(np.cumsum(weights[order][::-1])[::-1][1:], 0)
+    times, placed = np.append(0, ends[order]), np.append(0, np.cumsum(blocks[order]) + later * ends[order])
+    number, pace = ragged(np.zeros_like(blocks), blocks), np.repeat(weights, blocks)
+    begin, end = (np.interp(n / pace, times, placed) for n in (number, number + 1))
+    return np.floor(begin).astype(np.int64), np.ceil(end).astype(np.int64)
+
+
+def earliest_deadline_first(release: np.ndarray, deadline: np.ndarray) -> np.ndarray:
+    """The place of each block, from 0: each place goes to the block that is due first among those released."""
+    places, waiting, following = np.empty(len(release), np.int64), [], 0
+    order = np.argsort(release, kind="stable")
+    released, due, block = release[order].tolist(), deadline[order].tolist(), order.tolist()
+    for place in range(len(order)):
+        while following < len(order) and (released[following] <= place or not waiting):
+            heapq.heappush(waiting, (due[following], block[following]))
+            following += 1
+        places[heapq.heappop(waiting)[1]] = place
+    return places
+
+
+def mix_sources(docs: DataFrame, weights: DataFrame | Mapping[str | None, float], others: float = 1.0, blocks: int = BLOCKS) -> DataFrame:
     """``docs`` with ``position``, which orders all rows so that sources keep to their weights.
 
     Needs ``doc_id`` and ``source``; all rows and columns stay, and an earlier
     column ``position`` is replaced. ``weights`` has one row for each ``source``
-    with its ``weight``, or is a mapping. At each point each source has had its
-    share of the rows, give or take two and half the number of levels: less than
-    16 rows if the largest weight is below 2 ** 26 times the smallest. Once a
-    source is used up, the rest share by their weights. Rows of a source come in
-    an order hashed from ``doc_id``. Sources without a weight above 0 are mixed
-    in together with the weight ``others``. Positions increase, with gaps.
+    with its ``weight``, or is a mapping. At each point each source is less than
+    one block off its share of the rows; a block is one row of up to ``blocks``
+    rows, and a ``blocks``-th part of more. Once a source is used up, the rest
+    share by their weights. Rows of a source come in an order hashed from
+    ``doc_id``.
+
+    Sources smaller than a block are mixed in together, with the sum of their
+    weights; sources without a weight above 0 join them, with the weight
+    ``others`` for all. Rows with a NULL source are a source of their own.
+    Positions increase, with gaps. An empty table gives an empty one.
     """
     spark = docs.sparkSession
     if not isinstance(weights, DataFrame):
         weights = spark.createDataFrame([(s, float(w)) for s, w in weights.items()], "source string, weight double")
     given = weights.where("weight > 0").select(F.col("source").alias("given"), F.col("weight").cast("double"))
     sizes = docs.groupBy("source").count()
-    sources = stored(sizes.join(given, sizes["source"].eqNullSafe(given["given"]), "left").select("source", "count", "weight"), "source-sizes")
-    pool = sources.where("weight IS NULL").agg(F.sum("count")).first()[0] or 0
-    pooled = F.col("weight").isNull()
-    sources = sources.select(
-        F.col("source").alias("name"),
-        F.when(pooled, "").otherwise(F.concat(F.lit("="), F.coalesce(F.concat(F.lit("="), "source"), F.lit("")))).alias("entry"),
-        F.when(pooled, F.lit(pool)).otherwise(F.col("count")).alias("size"),
-        F.coalesce("weight", F.lit(float(others))).alias("weight"),
-        "count",
-    ).withColumn("level", F.floor(F.log2("weight")).cast("int"))
-
-    # Pooled sources share one weight by their sizes. Sources of equal size and weight end together.
-    ends = sources.groupBy("level", (F.col("size") / F.col("weight")).alias("end"))
-    ends = ends.agg(F.sum(F.col("weight") * F.col("count") / F.col("size")).alias("weight"), F.sum("count").alias("rows")).collect()
-    level, *table = (np.array([r[i] for r in ends], float) for i in range(4))
-    levels = np.unique(level).astype(int).tolist()
-    curves = spark.sparkContext.broadcast(({n: _served(*(c[level == n] for c in table)) for n in levels}, _served(*table)))
+    sizes = sizes.join(given, sizes["source"].eqNullSafe(given["given"]), "left").select("source", "count", "weight").persist()
+    size = max(1, -(-(sizes.agg(F.sum("count")).first()[0] or 0) // blocks))
+    own = (F.col("count") >= size) & F.col("weight").isNotNull()
+    # A source of its own fills a block, so there are no more of them than blocks.
+    large = sizes.where(own).orderBy("source").collect()
+    pool = sizes.where(~own).agg(F.sum("count"), F.sum("weight"), F.count_if(F.col("weight").isNull())).first()
+    sizes.unpersist()
+
+    rows = np.array([pool[0] or 0, *(r["count"] for r in large)], np.int64)
+    weight = np.array([(pool[1] or 0) + (others if pool[2] or not pool[1] else 0), *(r["weight"] for r in large)], float)
+    count = -(-rows // size)
+    schedule = (np.append(0, np.cumsum(rows)), np.append(0, np.cumsum(count)), earliest_deadline_first(*block_windows(count, weight)))
+    shared = spark.sparkContext.broadcast(schedule)
 
     @F.arrow_udf("long")
-    def position(level: pa.Array, number: pa.Array) -> pa.Array:
-        (own, (times, served)), level, number = curves.value, level.to_numpy(zero_copy_only=False), number.to_numpy(zero_copy_only=False)
-        place = np.zeros(len(level), np.int64)
-        for i, n in enumerate(levels):
-            here = level == n
-            time = np.interp(number[here] + 0.5, own[n][1], own[n][0])
-            place[here] = np.floor(np.interp(time, times, served) * _STEPS).astype(np.int64) * len(levels) + i
-        return pa.array(place)
-
-    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col("source").alias("source"), F.xxhash64("doc_id").alias("place"), "doc_id")
-    rows = rows.join(sources.drop("count"), F.col("source").eqNullSafe(F.col("name"))).drop("source", "name")
-    # Sources and levels are cut into buckets, so that one of any size is numbered by many tasks.
-    rows = _numbered(rows, "entry", F.pmod("place", F.floor(F.col("size") / BUCKET_ROWS) + 1), ["place", "doc_id"], "number")
-    rows = rows.withColumn("time", (F.col("number") + 0.5) / F.col("weight"))
-    pace = F.create_map(*(F.lit(x) for n in levels for x in (n, float(table[1][level == n].sum())))) if levels else F.create_map(F.lit(0), F.lit(1.0))
-    rows = _numbered(rows, "level", F.floor(F.col("time") * pace[F.col("level")] / BUCKET_ROWS), ["time", "entry"], "number")
-    return rows.select(*(F.col("row")[c].alias(c) for c in docs.columns if c != "position"), position("level", "number").alias("position"))
+    def position(number: pa.Array) -> pa.Array:
+        first_row, first_block, places = shared.value
+        number = number.to_numpy(zero_copy_only=False)
+        source = np.searchsorted(first_row, number, "right") - 1
+        within = number - first_row[source]
+        return pa.array(places[first_block[source] + within // size] * size + within % size)
+
+    entries = spark.createDataFrame([(r["source"], i) for i, r in enumerate(large, 1)], "name string, entry int")
+    whole = docs.select(F.struct(*docs.columns).alias("row"), F.col("source").alias("source"), "doc_id")
+    whole = whole.join(F.broadcast(entries), F.col("source").eqNullSafe(F.col("name")), "left")
+    whole = whole.select("row", F.coalesce("entry", F.lit(0)).alias("entry"), F.xxhash64("doc_id").alias("hash"), "doc_id")
+    # Sorting deals a source of any size to many tasks.
+    placed = numbered(whole, "entry", "hash", "doc_id", purpose="rows-by-source")
+    return placed.select(*(F.col("row")[c].alias(c) for c in docs.columns if c != "position"), position("number").alias("position"))

@@ -3,7 +3,7 @@ from collections import Counter
 import numpy as np
 
 from marketlens.llm.chat import rotate_perspectives
-from marketlens.llm.mixing import mix_sources, tempered_weights
+from marketlens.llm.mixing import block_windows, earliest_deadline_first, mix_sources, tempered_weights
 from tests.llm.texts import frame
 
 
@@ -16,7 +16,7 @@ def most_rows_off(order: list, weights: dict) -> float:
     served, most = np.zeros(len(rows)), 0.0
     for place, source in enumerate(order, 1):
         served[number[source]] += 1
-        if place % 37 == 0:
+        if place % 7 == 0:
             time = np.interp(place, [0, *places], [0, *ends])
             most = max(most, np.abs(served - np.minimum(weight * time, rows)).max())
     return most
@@ -26,10 +26,28 @@ def test_sources_keep_to_their_exact_weights_however_many_rows(spark):
     docs = spark.range(260_000).selectExpr("id AS doc_id", "if(id % 3 = 0, 'large', concat('s', id % 19)) AS source")
     weights = {r["source"]: r["weight"] for r in tempered_weights(docs).collect()}
     order = [r["source"] for r in mix_sources(docs, weights).orderBy("position").select("source").collect()]
-    assert len(order) == 260_000 and most_rows_off(order, weights) < 16
+    assert len(order) == 260_000 and most_rows_off(order, weights) < 1
     for weights in ({"a": 1, "b": 2, "c": 7}, {"a": 500, "b": 499, "c": 1}, {"a": 1, "b": 0.0004}, {str(i): i + 1 for i in range(40)}):
         rows = spark.createDataFrame([(s,) for s in weights], "source string").crossJoin(spark.range(3000).withColumnRenamed("id", "doc_id"))
-        assert most_rows_off([r["source"] for r in mix_sources(rows, weights).orderBy("position").collect()], weights) < 16
+        assert most_rows_off([r["source"] for r in mix_sources(rows, weights).orderBy("position").collect()], weights) < 1
+
+
+def test_every_block_meets_its_deadline_and_none_is_early():
+    rng = np.random.default_rng(4)
+    for sources in (1, 2, 7, 300):
+        blocks, weights = rng.integers(0, 400, sources), rng.random(sources) ** 4 + 1e-6
+        release, deadline = block_windows(blocks, weights)
+        places = earliest_deadline_first(release, deadline)
+        assert sorted(places.tolist()) == list(range(blocks.sum()))
+        assert (places >= release).all() and (places < deadline).all()
+
+
+def test_sources_stay_within_a_block_when_blocks_hold_many_rows(spark):
+    docs = spark.range(30_000).selectExpr("id AS doc_id", "if(id % 3 = 0, 'large', concat('s', id % 7)) AS source")
+    weights = {r["source"]: r["weight"] for r in tempered_weights(docs).collect()}
+    mixed = mix_sources(docs, weights, blocks=600).orderBy("position").collect()
+    # Blocks of 50 rows; a source's last one may be short.
+    assert len({r["doc_id"] for r in mixed}) == 30_000 and most_rows_off([r["source"] for r in mixed], weights) < 2 * 50
 
 
 def test_all_rows_get_a_position(spark):
@@ -48,7 +66,7 @@ def test_every_small_source_and_rows_without_one_get_their_weight(spark):
     docs = spark.range(90_000).selectExpr("id AS doc_id", "CASE id % 3 WHEN 0 THEN NULL WHEN 1 THEN 'large' ELSE concat('site', id % 3000 + id % 7 * 3000) END AS source")
     weights = {r["source"]: r["weight"] for r in tempered_weights(docs).collect()}
     order = [r["source"] for r in mix_sources(docs, tempered_weights(docs)).orderBy("position").collect()]
-    assert None in weights and len(weights) > 3000 and most_rows_off(order, weights) < 16
+    assert None in weights and len(weights) > 3000 and most_rows_off(order, weights) < 1
 
 
 def test_each_participant_speaks_as_the_assistant(spark):
