@@ -117,8 +117,10 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     def listed(spans: Column | str) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
-    counts = (F.size(F.filter("spans", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in PLAIN_KINDS)
-    return found.select("doc_id", *counts, F.sha2(listed(plain).cast("binary"), 256).alias("base_sha256"), listed("spans").alias("spans"))
+    def number(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", *map(number, PLAIN_KINDS), F.sha2(listed(plain).cast("binary"), 256).alias("base_sha256"), listed("spans").alias("spans"))
 
 
 def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
