@@ -17,9 +17,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
-from marketlens.llm.storage import stored
+from marketlens.llm.storage import numbered, stored
 from marketlens.llm.tables import summed
 from marketlens.llm.words import ALPHANUMERIC, Words, ranked, shingles, slices, sums, words
 
@@ -120,15 +120,8 @@ def resample(docs: DataFrame, target: DataFrame, percent: int = 10, longest: int
     count alike but for how rare they are. An empty table gives an empty one.
     """
     gains = bucket_gains(feature_counts(docs, longest, buckets), feature_counts(target, longest, buckets))
-    scored = _weighed(docs, gains, longest).withColumn("score", F.col("weight") + _noise(seed))
-    # Sorted by many tasks and numbered range by range; the upper bits of the increasing id tell the range.
-    scored = scored.withColumn("fit", F.col("n_words") >= least_words).orderBy(F.desc("fit"), F.desc("score"), "doc_id")
-    placed = stored(scored.withColumn("place", F.monotonically_increasing_id()), "resampling-order").withColumn("range", F.shiftright("place", 33))
-    # One row for each task that sorted.
-    ranges = placed.groupBy(F.col("range").alias("of")).agg(F.count("*").alias("count"), F.count_if("fit").alias("fits"))
-    every = Window.partitionBy(F.lit(0))
-    before = F.sum("count").over(every.orderBy("of")) - F.col("count")
-    ranges = ranges.select("of", before.alias("before"), F.floor(F.sum("fits").over(every) * percent / 100).alias("drawn"))
-    rank = F.col("before") + F.col("place").bitwiseAND((1 << 33) - 1) + 1
-    numbered = placed.join(F.broadcast(ranges), F.col("range") == F.col("of"))
-    return numbered.select("doc_id", "n_features", "weight", "score", F.when(rank <= F.col("drawn"), rank).alias("rank"))
+    # Sorting looks at its input twice, so the weights are stored first.
+    scored = stored(_weighed(docs, gains, longest), "document-weights").withColumn("score", F.col("weight") + _noise(seed))
+    scored = numbered(scored.withColumn("fit", F.col("n_words") >= least_words), F.desc("fit"), F.desc("score"), "doc_id", purpose="resampling-order")
+    drawn = percent * scored.where("fit").count() // 100
+    return scored.select("doc_id", "n_features", "weight", "score", F.when(F.col("number") < drawn, F.col("number") + 1).alias("rank"))
