@@ -42,7 +42,9 @@ def mix_by_weight(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def store_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Store the documents' token ids in the order of the table, and list what is stored."""
-    order = (F.col("_metadata.file_name"), F.col("_metadata.row_index")) if docs.inputFiles() else ("doc_id",)
+    # Files are numbered in the order of the table; as text, file 100000 would come before file 99999.
+    file = F.regexp_extract("_metadata.file_name", r"^part-(\d+)", 1).try_cast("int")
+    order = (file, F.col("_metadata.file_name"), F.col("_metadata.row_index")) if docs.inputFiles() else ("doc_id",)
     store = work_root(spark, "corpus")
     write_token_store(docs, store, tokenizer_file("word_bpe_49k.json"), end_id=2, order=order)
     return read_token_store(spark, store).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
