@@ -17,6 +17,13 @@ MONEY = DecimalType(18, 2)
 # same marker, so it keeps the value used by the warehouse's earlier builds.
 NULL_KEY_PART = "_dbt_utils_surrogate_key_null_"
 
+# How the raw exports write a time. Spark's own cast would also take a bare
+# year, missing zeros and a zone, which it drops.
+TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+
+# How the error begins that stops a job on malformed text.
+CANNOT_CONVERT = "cannot convert"
+
 
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -34,10 +41,13 @@ def _strict_cast_sql(source: str, data_type: DataType | str, what: str) -> str:
     type_name = _type_name(data_type)
     label = what.replace("'", "")
     quote = "''"
-    message = f"concat('cannot convert {label}: {quote}', {source}, '{quote}')"
+    message = f"concat('{CANNOT_CONVERT} {label}: {quote}', {source}, '{quote}')"
+    converted = f"try_cast({source} AS {type_name})"
+    if type_name.startswith("timestamp"):
+        converted = f"CASE WHEN {source} RLIKE r'{TIME_PATTERN}' THEN {converted} END"
     return (
         f"CASE WHEN {source} IS NULL THEN CAST(NULL AS {type_name}) "
-        f"ELSE coalesce(try_cast({source} AS {type_name}), CAST(raise_error({message}) AS {type_name})) END"
+        f"ELSE coalesce({converted}, CAST(raise_error({message}) AS {type_name})) END"
     )
 
 
@@ -51,6 +61,8 @@ def blank_to_null(c: str | Column) -> Column:
 def strict_cast(c: str | Column, data_type: DataType | str, what: str = "value") -> Column:
     """Cast text to ``data_type``; NULL stays NULL and text that does not convert fails the job.
 
+    Times must be written in full, as ``yyyy-MM-dd HH:mm:ss``.
+
     The check does not depend on the session's ANSI setting: a non-NULL input
     whose conversion is NULL raises an error naming the offending text. A
     column given by name becomes one SQL expression, built with a single call.
@@ -58,7 +70,9 @@ def strict_cast(c: str | Column, data_type: DataType | str, what: str = "value")
     if isinstance(c, str):
         return F.expr(_strict_cast_sql(_quoted(c), data_type, what))
     converted = c.try_cast(data_type)
-    message = F.concat(F.lit(f"cannot convert {what}: '"), c, F.lit("'"))
+    if _type_name(data_type).startswith("timestamp"):
+        converted = F.when(c.rlike(TIME_PATTERN), converted)
+    message = F.concat(F.lit(f"{CANNOT_CONVERT} {what}: '"), c, F.lit("'"))
     return F.when(c.isNull(), F.lit(None).cast(data_type)).otherwise(
         F.coalesce(converted, F.raise_error(message).cast(data_type))
     )

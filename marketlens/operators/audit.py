@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.functions.columns import TIME_PATTERN
 from marketlens.schemas import RAW_SCHEMAS, RAW_TABLES
 
 # Raw columns holding whole numbers (optionally signed).
@@ -32,7 +33,6 @@ DECIMAL_COLUMNS = frozenset({"price", "freight_value", "payment_value", "product
 # Suffixes of raw columns holding times written as yyyy-MM-dd HH:mm:ss.
 TIME_SUFFIXES = ("_timestamp", "_date", "_at")
 
-TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 

@@ -1,7 +1,7 @@
 import pytest
 
 from marketlens.operators import staging
-from tests.rows import item, order, product, raw_table, translation
+from tests.rows import item, order, product, raw_table, review, translation
 
 
 def test_products_resolve_category_english_local_unknown(spark):
@@ -63,3 +63,10 @@ def test_states_are_upper_cased_with_spaces_kept(spark):
     customers = raw_table(spark, "customers", [customer("c1", "u1", state="sp "), customer("c2", "u2", state="")])
     got = {r.customer_id: r.customer_state for r in staging.stg_customers(customers).collect()}
     assert got == {"c1": "SP ", "c2": None}
+
+
+@pytest.mark.parametrize("time", ["2018", "2018-03", "2018-01-01", "2018-01-01 5:7", "2018-01-01 10:00:00+05:00", "2018-01-01T10:00:00", " 2018-01-01 10:00:00", "2018-02-30 10:00:00"])
+def test_times_that_are_not_written_in_full_fail(spark, time):
+    for staged in (staging.stg_orders(raw_table(spark, "order_headers", [order("o", "c", purchased=time)])), staging.stg_reviews(raw_table(spark, "reviews", [review("r", "o", answered=time)]))):
+        with pytest.raises(Exception, match="cannot convert"):
+            staged.collect()
