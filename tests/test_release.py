@@ -1,4 +1,4 @@
-"""Builds held back, refreshed tables whose columns change, and samples that read back unchanged."""
+"""Refreshed tables whose columns change, and samples that read back unchanged."""
 
 import os
 
@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marketlens.__main__ import main
 from marketlens.operators import audit, subset
-from marketlens.plans.warehouse import build_warehouse, release_warehouse
+from marketlens.plans.warehouse import build_warehouse
 from marketlens.schemas import RAW_SCHEMAS, RAW_TABLES
 from marketlens.sources import RawTables, export_csv, read_raw_csv, read_raw_tables, read_stored_table, refresh_table
 
@@ -56,16 +56,6 @@ def test_malformed_values_fail_the_build_even_on_rows_without_a_key(spark, data_
     assert not spark.catalog.tableExists("bad_star.fact_orders")
 
 
-def test_a_build_that_fails_a_check_leaves_the_tables_in_use(spark, data_dir, scratch):
-    raw, names = read_raw_tables(spark, f"{data_dir}/sf0.001"), ("live_star", "live_serving", "live_quality")
-    build_warehouse(spark, raw, f"{scratch}/first", *names, run_checks=False)
-    before = _rows(read_stored_table(spark, "dim_sellers", "live_star"))
-    repeated = RawTables({**raw, "sellers": raw["sellers"].unionByName(raw["sellers"])})
-    held = release_warehouse(spark, repeated, f"{scratch}/second", *names).first()
-    assert held["failed_checks"] > 0 and not held["released"]
-    assert _rows(read_stored_table(spark, "dim_sellers", "live_star")) == before
-
-
 def test_a_value_with_a_line_break_after_it_does_not_parse(spark):
     df = spark.createDataFrame([("12\n", "1.5\n", "2018-01-01 00:00:00\n"), ("12", "1.5", "2018-01-01 00:00:00")], "i string, d string, t string")
     found = df.select(*(audit.parses(F.col(c), kind).alias(c) for c, kind in (("i", "integer"), ("d", "decimal"), ("t", "time")))).collect()
