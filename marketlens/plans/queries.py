@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.operators import analytics, approximate, audit, metrics, quality, reports, risk, subset
+from marketlens.operators.quarantine import kept_tables, quarantine_rows
+from marketlens.plans.releases import offer_release
 from marketlens.plans.warehouse import SERVING_TABLES, Warehouse, build_chart_datasets, build_warehouse as _build
 from marketlens.schemas import ORDER_STATUSES, RAW_SCHEMAS, RAW_TABLES
 from marketlens.session import stored, work_root
@@ -63,6 +65,19 @@ def raw_value_audit(spark: SparkSession, folder: str) -> DataFrame:
     return audit.raw_value_audit(read_raw_tables(spark, folder))
 
 
+def quarantine_raw_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the raw rows apart by whether and why the warehouse can't use them; report how many there are."""
+    return quarantine_rows(read_raw_tables(spark, folder), work_root(spark, "quarantine"))
+
+
+def guarded_release(spark: SparkSession, folder: str) -> DataFrame:
+    """Release a warehouse of the fit rows, offer one of all rows, and report what is in use after each."""
+    raw, root = read_raw_tables(spark, folder), work_root(spark, "releases")
+    quarantine_rows(raw, f"{root}/rows")
+    screened = offer_release(spark, kept_tables(spark, f"{root}/rows"), f"{root}/warehouse", "screened")
+    return screened.unionByName(offer_release(spark, raw, f"{root}/warehouse", "full"))
+
+
 # --- staging and star ------------------------------------------------------------------------
 
 
