@@ -7,10 +7,11 @@ hot seller or person never concentrates raw rows in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.functions import month_start, ratio, total, whole_days
+from marketlens.functions import MONEY, month_start, ratio, total, typed, whole_days
+from marketlens.functions.columns import TIME_PATTERN
 from marketlens.operators.marts import delivered, delivered_category_items
 
 
@@ -219,3 +220,58 @@ def seller_customer_lanes(fact_order_items: DataFrame, dim_sellers: DataFrame, f
         .withColumn("avg_freight", ratio("freight", "items"))
         .select("seller_state", "customer_state", "items", "orders", "freight", "avg_freight", "avg_delivery_days", "on_time_rate")
     )
+
+
+def payment_reconciliation(order_headers: DataFrame, order_items: DataFrame, payments: DataFrame) -> DataFrame:
+    """Orders whose payments don't add up to their items and freight: ``due``, ``paid`` and the ``difference``.
+
+    Takes raw tables. Lines and payments that repeat their number within an order
+    count once. An order may be found in only one of the two tables, and may be
+    unknown; its status is then NULL. Both tables come down to one row per order
+    before they meet.
+    """
+
+    def amounts(rows: DataFrame, number: str, count: str, amount: str, *columns: str) -> DataFrame:
+        rows = rows.where("order_id != ''").select("order_id", number, F.struct(*(F.coalesce(typed(c, MONEY), F.lit(0)).alias(c) for c in columns)).alias("money"))
+        once = rows.groupBy("order_id", number).agg(F.min("money").alias("money"))
+        value = sum((F.col(f"money.{c}") for c in columns[1:]), F.col(f"money.{columns[0]}"))
+        return once.groupBy("order_id").agg(F.count("*").alias(count), total(value).alias(amount))
+
+    due = amounts(order_items, "order_item_id", "items", "due", "price", "freight_value")
+    paid = amounts(payments, "payment_sequential", "payments", "paid", "payment_value")
+    both = due.join(paid, "order_id", "full_outer").withColumns({c: F.coalesce(c, F.lit(0).cast("decimal(38,2)")) for c in ("due", "paid")})
+    status = order_headers.select("order_id", "order_status")
+    return both.where("paid != due").join(status, "order_id", "left").select(
+        "order_id",
+        "order_status",
+        *(F.coalesce(c, F.lit(0).cast("bigint")).alias(c) for c in ("items", "payments")),
+        "due",
+        "paid",
+        (F.col("paid") - F.col("due")).cast("decimal(38,2)").alias("difference"),
+    )
+
+
+def seller_dispatch_delays(order_headers: DataFrame, order_items: DataFrame) -> DataFrame:
+    """Per seller: orders, those that reached the carrier after the seller's limit, and who began late deliveries.
+
+    Takes raw tables. An order counts if its carrier, delivery and estimated
+    times are all valid, and for a seller if a line of theirs there has a valid
+    limit; the latest one holds. Text that isn't a time counts as missing.
+    """
+
+    def time(column: str) -> Column:
+        return F.when(F.col(column).rlike(TIME_PATTERN), F.col(column).try_cast("timestamp_ntz"))
+
+    late = time("order_delivered_customer_date") > time("order_estimated_delivery_date")
+    orders = order_headers.select("order_id", time("order_delivered_carrier_date").alias("dispatched_at"), late.alias("late"))
+    orders = orders.where("order_id != '' AND dispatched_at IS NOT NULL AND late IS NOT NULL")
+    limits = order_items.where("seller_id != ''").groupBy("seller_id", "order_id").agg(F.max(time("shipping_limit_date")).alias("limit"))
+    sales = limits.where("limit IS NOT NULL").join(orders, "order_id").withColumn("slow", F.col("dispatched_at") > F.col("limit"))
+    counts = sales.groupBy("seller_id").agg(
+        F.count("*").alias("orders"),
+        F.count_if("slow").alias("late_dispatches"),
+        F.count_if(F.col("late") & F.col("slow")).alias("late_by_seller"),
+        F.count_if(F.col("late") & ~F.col("slow")).alias("late_by_carrier"),
+    )
+    rate = ratio("late_dispatches", "orders").alias("late_dispatch_rate")
+    return counts.select("seller_id", "orders", "late_dispatches", rate, "late_by_seller", "late_by_carrier")

@@ -159,10 +159,11 @@ def _ascending_nulls_last(name: str) -> list:
     return [F.col(name).isNull().alias(f"{name}_missing"), F.col(name).alias(name)]
 
 
-def dedup_reviews(stg_reviews: DataFrame) -> DataFrame:
+def dedup_reviews(stg_reviews: DataFrame, *others: str) -> DataFrame:
     """One row per ``review_id``: earliest created, then smallest order id, earliest answer, smallest score.
 
-    NULLs sort last in each field. The winner is the minimum of a struct that
+    The row also keeps the columns ``others``, which break further ties in their
+    order. NULLs sort last in each field. The winner is the minimum of a struct that
     orders rows that way, which Spark aggregates partially on each partition
     before the shuffle: a review id repeated on many rows costs one row per
     partition, never a whole group in one task.
@@ -172,6 +173,7 @@ def dedup_reviews(stg_reviews: DataFrame) -> DataFrame:
         *_ascending_nulls_last("order_id"),
         *_ascending_nulls_last("answered_at"),
         *_ascending_nulls_last("score"),
+        *(part for name in others for part in _ascending_nulls_last(name)),
     )
     winners = stg_reviews.groupBy("review_id").agg(F.min(ordering).alias("w"))
     return winners.select(
@@ -180,6 +182,7 @@ def dedup_reviews(stg_reviews: DataFrame) -> DataFrame:
         F.col("w.score").alias("score"),
         F.col("w.created_at").alias("created_at"),
         F.col("w.answered_at").alias("answered_at"),
+        *(F.col(f"w.{name}").alias(name) for name in others),
     )
 
 

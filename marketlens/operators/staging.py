@@ -97,12 +97,13 @@ def stg_payments(payments: DataFrame) -> DataFrame:
     )
 
 
-def stg_reviews(reviews: DataFrame) -> DataFrame:
-    """Review rows with typed score and times; title and message are dropped."""
+def stg_reviews(reviews: DataFrame, *texts: str) -> DataFrame:
+    """Review rows with typed score and times; title and message are dropped unless named in ``texts``."""
     return reviews.select(
         blank_to_null("review_id").alias("review_id"),
         blank_to_null("order_id").alias("order_id"),
         typed("review_score", "int").alias("score"),
         typed("review_creation_date", "timestamp_ntz").alias("created_at"),
         typed("review_answer_timestamp", "timestamp_ntz").alias("answered_at"),
+        *texts,
     )

@@ -625,6 +625,93 @@ FROM stg_orders GROUP BY 1, 2
 """
 )
 
+PAYMENT_RECONCILIATION = """
+WITH due AS (
+    SELECT order_id, count(*) AS items, sum(amount) AS due FROM (
+        SELECT DISTINCT order_id, order_item_id,
+               coalesce(CAST(nullif(price, '') AS DECIMAL(18,2)), 0) + coalesce(CAST(nullif(freight_value, '') AS DECIMAL(18,2)), 0) AS amount
+        FROM order_items WHERE order_id <> ''
+    ) GROUP BY order_id
+), paid AS (
+    SELECT order_id, count(*) AS payments, sum(amount) AS paid FROM (
+        SELECT DISTINCT order_id, payment_sequential, coalesce(CAST(nullif(payment_value, '') AS DECIMAL(18,2)), 0) AS amount
+        FROM payments WHERE order_id <> ''
+    ) GROUP BY order_id
+), both_sides AS (
+    SELECT coalesce(due.order_id, paid.order_id) AS order_id, coalesce(items, 0) AS items, coalesce(payments, 0) AS payments,
+           CAST(coalesce(due, 0) AS DECIMAL(38,2)) AS due, CAST(coalesce(paid, 0) AS DECIMAL(38,2)) AS paid
+    FROM due FULL JOIN paid ON due.order_id = paid.order_id
+)
+SELECT b.order_id, o.order_status, items, payments, due, paid, paid - due AS difference
+FROM both_sides b LEFT JOIN order_headers o ON o.order_id = b.order_id
+WHERE paid <> due
+"""
+SELLER_DISPATCH_DELAYS = """
+WITH valid AS (
+    SELECT order_id,
+           try_strptime(order_delivered_carrier_date, '%Y-%m-%d %H:%M:%S') AS carrier,
+           try_strptime(order_delivered_customer_date, '%Y-%m-%d %H:%M:%S') AS delivered,
+           try_strptime(order_estimated_delivery_date, '%Y-%m-%d %H:%M:%S') AS estimated
+    FROM order_headers
+), sales AS (
+    SELECT i.seller_id, i.order_id, max(try_strptime(i.shipping_limit_date, '%Y-%m-%d %H:%M:%S')) AS last_limit
+    FROM order_items i WHERE i.seller_id <> '' AND i.order_id <> '' GROUP BY ALL
+), judged AS (
+    SELECT seller_id, carrier > last_limit AS slow, delivered > estimated AS late
+    FROM sales JOIN valid USING (order_id)
+    WHERE last_limit IS NOT NULL AND carrier IS NOT NULL AND delivered IS NOT NULL AND estimated IS NOT NULL
+)
+SELECT seller_id, count(*) AS orders, count(*) FILTER (slow) AS late_dispatches,
+       count(*) FILTER (slow)::DOUBLE / count(*) AS late_dispatch_rate,
+       count(*) FILTER (late AND slow) AS late_by_seller, count(*) FILTER (late AND NOT slow) AS late_by_carrier
+FROM judged GROUP BY seller_id
+"""
+BOUGHT_TOGETHER = """
+WITH b AS (SELECT DISTINCT order_id, product_id FROM order_items WHERE order_id <> '' AND product_id <> ''),
+each AS (SELECT product_id, count(*) AS orders FROM b GROUP BY product_id),
+pairs AS (
+    SELECT x.product_id AS product_a, y.product_id AS product_b, count(*) AS orders_together
+    FROM b x JOIN b y ON x.order_id = y.order_id AND x.product_id < y.product_id GROUP BY ALL
+)
+SELECT product_a, product_b, orders_together, p.orders AS orders_a, q.orders AS orders_b,
+       orders_together::DOUBLE * (SELECT count(DISTINCT order_id) FROM b) / (p.orders::DOUBLE * q.orders) AS lift
+FROM pairs JOIN each p ON p.product_id = product_a JOIN each q ON q.product_id = product_b
+"""
+PRODUCT_PRICE_CHANGES = _over_warehouse(
+    """
+, moments AS (
+    SELECT seller_id, product_id, purchased_at, min(price) AS price
+    FROM stg_order_items JOIN stg_orders USING (order_id)
+    WHERE price IS NOT NULL AND seller_id IS NOT NULL AND product_id IS NOT NULL AND purchased_at IS NOT NULL GROUP BY ALL
+), compared AS (
+    SELECT *, lag(purchased_at) OVER w AS previous_at, lag(price) OVER w AS old_price
+    FROM moments WINDOW w AS (PARTITION BY seller_id, product_id ORDER BY purchased_at)
+)
+SELECT seller_id, product_id, purchased_at AS changed_at, previous_at, old_price, price AS new_price,
+       price::DOUBLE / nullif(old_price, 0)::DOUBLE - 1 AS change
+FROM compared WHERE price <> old_price
+"""
+)
+REVIEW_COMPLAINT_WORDS = _over_warehouse(
+    r"""
+, kept AS (
+    SELECT review_id, nullif(review_score, '')::INT AS score,
+           regexp_extract_all(nfc_normalize(lower(review_comment_message)), '\p{L}+') AS words
+    FROM reviews
+    QUALIFY row_number() OVER (
+        PARTITION BY nullif(review_id, '')
+        ORDER BY nullif(review_creation_date, '')::TIMESTAMP NULLS LAST, nullif(order_id, '') NULLS LAST,
+                 nullif(review_answer_timestamp, '')::TIMESTAMP NULLS LAST, nullif(review_score, '')::INT NULLS LAST,
+                 review_comment_message NULLS LAST
+    ) = 1
+), counted AS (SELECT * FROM kept WHERE score IS NOT NULL AND len(words) > 0),
+words AS (SELECT score <= 3 AS low, unnest(list_distinct(words)) AS word FROM counted)
+SELECT word, count(*) AS reviews, count(*) FILTER (low) AS low_reviews,
+       count(*) FILTER (low)::DOUBLE / count(*) / nullif((SELECT count(*) FILTER (score <= 3)::DOUBLE / count(*) FROM counted), 0) AS lift
+FROM words GROUP BY word
+"""
+)
+
 
 def _audit_select(table: str) -> str:
     from marketlens.operators.audit import DECIMAL_PATTERN, INTEGER_PATTERN, TIME_PATTERN, column_kind

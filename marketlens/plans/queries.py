@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.operators import analytics, approximate, audit, metrics, quality, reports, risk, subset
+from marketlens.operators import analytics, approximate, audit, baskets, comments, forecast, metrics, prices, quality, reports, risk, staging, subset, subtotals
 from marketlens.operators.quarantine import kept_tables, quarantine_rows
 from marketlens.plans.releases import offer_release
 from marketlens.plans.warehouse import SERVING_TABLES, Warehouse, build_chart_datasets, build_warehouse as _build
@@ -459,6 +459,43 @@ def seller_customer_lanes(spark, folder):
     return analytics.seller_customer_lanes(w.fact_order_items, w.dim_sellers, w.fact_orders, w.dim_customers)
 
 
+def payment_reconciliation(spark, folder):
+    """Orders whose payments don't add up to their items and freight."""
+    raw = read_raw_tables(spark, folder)
+    return analytics.payment_reconciliation(raw["order_headers"], raw["order_items"], raw["payments"])
+
+
+def seller_dispatch_delays(spark, folder):
+    """Per seller: orders handed to the carrier too late, and who began late deliveries."""
+    raw = read_raw_tables(spark, folder)
+    return analytics.seller_dispatch_delays(raw["order_headers"], raw["order_items"])
+
+
+def bought_together(spark, folder):
+    """Pairs of products in one order, and how much more often than chance they meet."""
+    return baskets.bought_together(read_raw_tables(spark, folder)["order_items"])
+
+
+def product_price_changes(spark, folder):
+    """Sales of a seller's product at another price than at the sale before."""
+    w = _w(spark, folder)
+    return prices.product_price_changes(w.stg_order_items, w.stg_orders)
+
+
+def review_complaint_words(spark, folder):
+    """Words of review comments, and how much more often than usual reviews with them are low."""
+    reviews = read_raw_tables(spark, folder)["reviews"]
+    return comments.complaint_words(staging.stg_reviews(reviews, "review_comment_message"))
+
+
+def category_sales_forecast(spark, folder, as_of=None):
+    """Expected revenue per category and day for the 28 days after ``as_of``, by default the last 28 on record."""
+    w = _w(spark, folder)
+    if as_of is None:
+        as_of = w.fact_orders.agg(F.date_sub(F.max("purchase_date"), forecast.HORIZON_DAYS)).first()[0]
+    return forecast.forecast_category_sales(forecast.category_daily_revenue(w.fact_order_items, w.dim_products, w.fact_orders), as_of)
+
+
 # --- approximate aggregates ------------------------------------------------------------------
 
 
@@ -478,6 +515,13 @@ def approx_category_orders(spark, folder):
     return approximate.approx_category_orders(w.fact_order_items, w.dim_products, w.fact_orders)
 
 
+def sales_subtotals(spark, folder):
+    """Delivered sales by month, state and category with all subtotals; each row's buyers are estimated from its stored summary."""
+    w = _w(spark, folder)
+    groups = stored(subtotals.sales_subtotals(w.fact_order_items, w.dim_products, w.fact_orders, w.dim_customers), "sales-subtotals")
+    return groups.select("*", F.hll_sketch_estimate("buyers").cast("double").alias("buyers_estimate")).drop("buyers")
+
+
 # --- prediction ------------------------------------------------------------------------------
 
 
