@@ -35,7 +35,8 @@ def _arrivals(spark: SparkSession, source: str, table: str, files_per_batch: int
     return reader.parquet(source)
 
 
-def _start(writer, available_now: bool) -> StreamingQuery:
+def start_stream(writer, available_now: bool) -> StreamingQuery:
+    """Start a stream that stops once it has read what has arrived, or one that runs on."""
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
@@ -53,7 +54,7 @@ def ingest_raw_stream(
     """Append raw rows arriving in ``source`` to the Parquet table at ``target``, text unchanged."""
     rows = _arrivals(spark, source, table, files_per_batch)
     writer = rows.writeStream.format("parquet").option("path", target).option("checkpointLocation", checkpoint)
-    return _start(writer.outputMode("append"), available_now)
+    return start_stream(writer.outputMode("append"), available_now)
 
 
 def _write_batch(target: str):
@@ -63,19 +64,23 @@ def _write_batch(target: str):
     return write
 
 
-def read_latest_batch(spark: SparkSession, target: str) -> DataFrame:
-    """The result stored by the latest finished micro-batch under ``target``.
+def finished_batches(spark: SparkSession, target: str) -> list[int]:
+    """The numbers of the micro-batches that are stored in full under ``target``.
 
     A finished batch has a success marker, which is written last. Only the
-    markers are listed, so a batch still being written is never read and the
-    files of earlier batches are never looked at.
+    markers are listed, so a batch still being written is never read.
     """
     markers = spark._jvm.org.apache.hadoop.fs.Path(f"{target.rstrip('/')}/batch=*/_SUCCESS")
     found = markers.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(markers) or []
-    batches = [int(status.getPath().getParent().getName().removeprefix("batch=")) for status in found]
+    return sorted(int(status.getPath().getParent().getName().removeprefix("batch=")) for status in found)
+
+
+def read_latest_batch(spark: SparkSession, target: str) -> DataFrame:
+    """The result stored by the latest finished micro-batch under ``target``; the files of earlier ones are never looked at."""
+    batches = finished_batches(spark, target)
     if not batches:
         raise FileNotFoundError(f"no finished micro-batch under {target}")
-    return spark.read.parquet(f"{target.rstrip('/')}/batch={max(batches)}")
+    return spark.read.parquet(f"{target.rstrip('/')}/batch={batches[-1]}")
 
 
 def daily_orders_stream(
@@ -96,7 +101,7 @@ def daily_orders_stream(
         .foreachBatch(_write_batch(target))
         .option("checkpointLocation", checkpoint)
     )
-    return _start(writer, available_now)
+    return start_stream(writer, available_now)
 
 
 def _daily_totals(target: str):
@@ -140,7 +145,7 @@ def review_monitor_stream(
         .foreachBatch(_daily_totals(target))
         .option("checkpointLocation", checkpoint)
     )
-    return _start(writer, available_now)
+    return start_stream(writer, available_now)
 
 
 def review_monitor_result(spark: SparkSession, target: str) -> DataFrame:

@@ -11,11 +11,11 @@ import duckdb
 from marketlens.schemas import RAW_TABLES
 
 
-def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
-    """Column names and rows of ``sql`` run in DuckDB with the raw tables registered as views."""
+def duckdb_rows(folder: str, sql: str, *others: str) -> tuple[list[str], list[tuple]]:
+    """Column names and rows of ``sql`` run in DuckDB with the raw tables, and ``others``, registered as views."""
     con = duckdb.connect()
     try:
-        for name in RAW_TABLES:
+        for name in (*RAW_TABLES, *others):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
         cursor = con.execute(sql)
         names = [d[0] for d in cursor.description]
