@@ -7,7 +7,6 @@ in blocks of bounded size, one pass over the documents for each block.
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,25 +23,39 @@ SHARD_BYTES = 3 << 19
 BLOCK_PHRASES = 1 << 18
 
 
-def _phrases(benchmark: DataFrame, window: int) -> Iterator[tuple[np.ndarray, np.ndarray, list[list[str]]]]:
-    """Blocks of distinct phrases: word keys, lengths, and the items that hold each."""
-    held: dict[tuple[int, ...], set[str]] = defaultdict(set)
+def _windows(window: int):
+    """Each item's phrases, as the bytes of their word keys."""
 
-    def block():
-        keys, lengths = np.zeros((len(held), window), np.uint64), np.array([len(p) for p in held])
-        for row, phrase in zip(keys, held):
-            row[: len(phrase)] = phrase
-        return keys, lengths, [sorted(items) for items in held.values()]
+    def run(batches):
+        for batch in batches:
+            for part in slices(batch):
+                found = words(part.column("text"), ALPHANUMERIC)
+                phrases, owner = [], []
+                for item, (a, b) in enumerate(zip(found.bounds[:-1].tolist(), found.bounds[1:].tolist())):
+                    if b > a:
+                        own = np.lib.stride_tricks.sliding_window_view(found.key[a:b], min(window, b - a))
+                        phrases += [phrase.tobytes() for phrase in own]
+                        owner += [item] * len(own)
+                yield pa.RecordBatch.from_arrays([pa.array(phrases, pa.binary()), part.column("item").take(pa.array(owner, pa.int64()))], ["phrase", "item"])
 
-    for row in benchmark.select(F.col("item_id").cast("string"), "text").where("item_id IS NOT NULL").toLocalIterator():
-        key = tuple(words(pa.array([row[1]], pa.string()), ALPHANUMERIC).key.tolist())
-        for i in range(max(1, len(key) - window + 1) if key else 0):
-            held[key[i : i + window]].add(row[0])
-        if len(held) >= BLOCK_PHRASES:
-            yield block()
-            held.clear()
-    if held:
-        yield block()
+    return run
+
+
+def _blocks(benchmark: DataFrame, window: int) -> Iterator[tuple[np.ndarray, np.ndarray, list[list[str]]]]:
+    """Blocks of distinct phrases: word keys, lengths, and the items that hold each.
+
+    Tasks cut and gather the phrases; the driver fetches one block at a time.
+    """
+    items = benchmark.select(F.col("item_id").cast("string").alias("item"), "text").where("item IS NOT NULL")
+    phrases = items.mapInArrow(_windows(window), "phrase binary, item string").groupBy("phrase").agg(F.sort_array(F.collect_set("item")).alias("items"))
+    phrases = stored(phrases, "benchmark-phrases")
+    blocks = -(-phrases.count() // BLOCK_PHRASES)
+    for block in range(blocks):
+        rows = phrases.where(F.pmod(F.xxhash64("phrase"), F.lit(blocks)) == block).collect()
+        keys, lengths = np.zeros((len(rows), window), np.uint64), np.array([len(r["phrase"]) // 8 for r in rows], np.int64)
+        for row, r in zip(keys, rows):
+            row[: len(r["phrase"]) // 8] = np.frombuffer(r["phrase"], np.uint64)
+        yield keys, lengths, [r["items"] for r in rows]
 
 
 def _merged(first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -93,9 +106,6 @@ def benchmark_spans(docs: DataFrame, benchmark: DataFrame, window: int = 10) ->
     texts have no words; items without words or id are never found. Repeated
     rows are reported each; other columns are ignored.
     """
-    context = docs.sparkSession.sparkContext
-    blocks = [context.broadcast(b) for b in _phrases(benchmark, window)] or [context.broadcast((np.zeros((0, window), np.uint64), np.zeros(0, np.int64), []))]
-
     def search(phrases, with_text: bool):
         def run(batches):
             for batch in batches:
@@ -106,10 +116,13 @@ def benchmark_spans(docs: DataFrame, benchmark: DataFrame, window: int = 10) ->
         return run
 
     schema, rows = from_arrow_schema(_FOUND), docs.select("doc_id", "text")
-    for block in blocks[:-1]:
-        text = StructField("text", StringType())
-        rows = stored(rows.mapInArrow(search(block, True), StructType([*schema.fields, text])), "benchmark-spans")
-    return rows.mapInArrow(search(blocks[-1], False), schema)
+    context, last = docs.sparkSession.sparkContext, (np.zeros((0, window), np.uint64), np.zeros(0, np.int64), [])
+    for number, block in enumerate(_blocks(benchmark, window)):
+        if number:
+            schema_with_text = StructType([*schema.fields, StructField("text", StringType())])
+            rows = stored(rows.mapInArrow(search(context.broadcast(last), True), schema_with_text), "benchmark-spans")
+        last = block
+    return rows.mapInArrow(search(context.broadcast(last), False), schema)
 
 
 def remove_benchmark_spans(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
@@ -117,11 +130,14 @@ def remove_benchmark_spans(docs: DataFrame, benchmark: DataFrame, window: int =
 
     Rows without a passage are untouched. ``doc_id`` must be unique.
     """
-    found = benchmark_spans(docs, benchmark, window).where("size(spans) > 0").select("doc_id", F.col("spans").alias("_spans"))
+    spans = "_spans"
+    while spans in docs.columns:
+        spans = f"_{spans}"
+    found = benchmark_spans(docs, benchmark, window).where("size(spans) > 0").select("doc_id", F.col("spans").alias(spans))
     found = stored(found, "benchmark-passages")
     raw = F.col("text").cast("binary")
-    start = F.expr("concat(array(0L), transform(_spans, s -> s.to_byte))")
-    end = F.expr("concat(transform(_spans, s -> s.from_byte), array(cast(octet_length(text) as long)))")
+    start = F.expr(f"concat(array(0L), transform({spans}, s -> s.to_byte))")
+    end = F.expr(f"concat(transform({spans}, s -> s.from_byte), array(cast(octet_length(text) as long)))")
     pieces = F.transform(F.arrays_zip(start.alias("a"), end.alias("b")), lambda x: F.substring(raw, x["a"].cast("int") + 1, (x["b"] - x["a"]).cast("int")).cast("string"))
-    clean = F.when(F.col("_spans").isNull(), F.col("text")).otherwise(F.array_join(pieces, ""))
+    clean = F.when(F.col(spans).isNull(), F.col("text")).otherwise(F.array_join(pieces, ""))
     return docs.join(found, "doc_id", "left").withColumn("text", clean).select(*docs.columns)

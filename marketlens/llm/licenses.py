@@ -69,7 +69,14 @@ class NoticeFinder:
                     first = int(bounds[owner])
                     found = (part, first - int(own[0]), int(own[-1]) + self.n - first)
                     best[int(owner), notice] = max(found, best.get((int(owner), notice), found))
-        return [(t, i, part, -first, last) for (t, i), (part, first, last) in sorted(best.items())]
+        found = sorted((t, i, part, -first, last) for (t, i), (part, first, last) in best.items())
+        return [one for one in found if not any(_says_more(other, one) for other in found if other[0] == one[0])]
+
+
+def _says_more(other: tuple[int, int, float, int, int], one: tuple[int, int, float, int, int]) -> bool:
+    """Whether ``other`` fits the same passage better: notices of related licences share most of their words."""
+    overlap = min(other[4], one[4]) - max(other[3], one[3])
+    return other[2] > one[2] and 2 * overlap > one[4] - one[3]
 
 
 def find_licenses(docs: DataFrame, notices: Mapping[str, str], n: int = 5, containment: float = 0.8) -> DataFrame:
@@ -78,10 +85,11 @@ def find_licenses(docs: DataFrame, notices: Mapping[str, str], n: int = 5, conta
     A notice is quoted where a window of the text holds at least ``containment``
     of its shingles of ``n`` words. There is one row for each row of ``docs`` and
     notice found, with its best quotation, the first of equals; ``last_word`` is
-    exclusive. Words are runs of ASCII letters, digits and non-ASCII characters,
+    exclusive. Of notices that fit the same passage, the one with the highest
+    containment counts. Words are runs of ASCII letters, digits and non-ASCII characters,
     whatever the case of A-Z. NULL and empty texts quote nothing, and neither
     does a notice of fewer than ``n`` words. Columns other than ``doc_id`` and
-    ``text`` are ignored.
+    ``text`` are ignored. An empty table gives an empty one.
     """
     finder = NoticeFinder(notices, n, containment)
 

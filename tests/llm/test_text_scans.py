@@ -45,6 +45,9 @@ def test_passages_are_cut_out_and_other_rows_stay(spark):
     clean = decontamination.remove_benchmark_spans(frame(spark, rows), spark.createDataFrame([(1, passage)], "item_id long, text string"))
     assert {r["doc_id"]: r["text"] for r in clean.collect()} == {1: "Ä, ! end", 2: None, 3: "kept  as it is", 4: ""}
     assert clean.columns == frame(spark, rows).columns
+    clashing = frame(spark, rows).selectExpr("*", "'own' AS _spans", "1 AS spans")
+    again = decontamination.remove_benchmark_spans(clashing, spark.createDataFrame([(1, passage)], "item_id long, text string"))
+    assert {(r["text"], r["_spans"]) for r in again.collect()} == {("Ä, ! end", "own"), (None, "own"), ("kept  as it is", "own"), ("", "own")}
 
 
 def test_licence_notices_are_found_by_containment(spark):
@@ -55,8 +58,13 @@ def test_licence_notices_are_found_by_containment(spark):
     for doc_id, text in rows:
         own = set(windows(text, 5))
         expected |= {(doc_id, name): len(own & s) / len(s) for name, s in notices.items() if len(own & s) >= 0.8 * len(s)}
+    # Notices of the GNU licences fit each other's texts; only the one that fits best is reported.
+    best = {doc_id: max(c for (i, _), c in expected.items() if i == doc_id) for doc_id, _ in expected}
+    expected = {k: c for k, c in expected.items() if c == best[k[0]] or "header" not in k[1] or "GPL" not in k[1]}
     found = find_licenses(frame(spark, rows), LICENSE_NOTICES).collect()
-    assert {(r["doc_id"], r["license"]): r["containment"] for r in found} == expected and len(expected) > 10
+    assert {(r["doc_id"], r["license"]): r["containment"] for r in found} == expected and len(expected) > 17
+    names = {1000 + i: name for i, name in enumerate(LICENSE_NOTICES)}
+    assert all((i, name) in expected for i, name in names.items())
 
 
 def test_piece_counts_equal_a_word_piece_tokenizer(spark):
