@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from marketlens.llm.storage import likely_in, stored
+from marketlens.llm.tables import gathered
 
 BLOCK_ROWS = 1 << 16
 OWNER_FINGERPRINTS = 1 << 20
@@ -45,7 +46,7 @@ def _pack(owners: int):
     width = np.uint64(((1 << 64) - 1) // owners)
 
     def pack(batches):
-        for batch in batches:
+        for batch in gathered(batches, BLOCK_ROWS):
             for first in range(0, batch.num_rows, BLOCK_ROWS):
                 part = batch.slice(first, BLOCK_ROWS)
                 key = part.column("fingerprint").to_numpy().view(np.uint64)

@@ -1,4 +1,4 @@
-"""Tables of counts that tasks fill side by side and Spark adds up."""
+"""Tables of counts that tasks fill side by side and Spark adds up, and rows that a task handles together."""
 
 from __future__ import annotations
 
@@ -38,3 +38,15 @@ def summed(docs: DataFrame, count: Callable[[Iterator[pa.RecordBatch]], np.ndarr
         values = np.frombuffer(bytes(numbers), np.float64)
         out[part * _PART :][: len(values)] = values
     return out
+
+
+def gathered(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    """A task's rows in batches of ``rows`` or more, but for the last: Spark hands them over in much smaller ones."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(b.num_rows for b in held) >= rows:
+            yield pa.concat_batches(held)
+            held = []
+    if held:
+        yield pa.concat_batches(held)

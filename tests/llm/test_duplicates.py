@@ -2,10 +2,11 @@ import hashlib
 from fractions import Fraction
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from marketlens.llm import near_duplicates as near
-from marketlens.llm.exact_duplicates import exact_duplicates, golomb_decode, golomb_encode
+from marketlens.llm.exact_duplicates import _pack, exact_duplicates, golomb_decode, golomb_encode
 from marketlens.llm.graph import connected_components
 from tests.llm.texts import documents, frame, spaced_words
 
@@ -27,6 +28,15 @@ def test_exact_duplicates_keep_the_largest_id(spark):
     assert exact_duplicates(frame(spark, [])).count() == 0
 
 
+def test_a_partition_sends_each_owner_one_message_whatever_the_batches(spark):
+    rng = np.random.default_rng(6)
+    for rows in (10, 700):  # rows in each batch that Spark hands over
+        prints = [pa.RecordBatch.from_pydict({"doc_id": np.arange(rows), "fingerprint": rng.integers(-(1 << 63), 1 << 63, rows)}) for _ in range(7000 // rows)]
+        messages = list(_pack(5)(iter(prints)))
+        assert sorted(m.column("owner")[0].as_py() for m in messages) == list(range(5))
+        assert sum(len(m.column("doc_ids")[0]) for m in messages) == 7000
+
+
 def components(rows, n, threshold):
     """Every pair compared."""
     sets, root = {}, {}
