@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.schemas import DELIVERED, RAW_SCHEMAS, RAW_TABLES
-from marketlens.session import run_together
+from marketlens.session import run_together, stored
 from marketlens.sources.raw import export_csv, read_raw_csv
 
 
@@ -34,13 +34,15 @@ def consistent_subset(raw: Mapping[str, DataFrame], seed: DataFrame) -> dict[str
     Keeps the seed's customers, items, payments and reviews, then the products
     and sellers of the kept items; the category translation is kept whole.
     Semi-joins keep raw rows unchanged, repeated rows included, and every table
-    keeps its raw columns in their order.
+    keeps its raw columns in their order. The seed and the kept items are stored
+    once, so that each large table is read a single time.
     """
+    seed = stored(seed, "subset-seed")
 
     def tied(name: str, to: DataFrame, key: str) -> DataFrame:
         return raw[name].join(to.select(key), key, "left_semi").select(*RAW_SCHEMAS[name].fieldNames())
 
-    items = tied("order_items", seed, "order_id")
+    items = stored(tied("order_items", seed, "order_id"), "subset-items")
     return {
         "customers": tied("customers", seed, "customer_id"),
         "order_headers": seed.select(*RAW_SCHEMAS["order_headers"].fieldNames()),
@@ -54,13 +56,9 @@ def consistent_subset(raw: Mapping[str, DataFrame], seed: DataFrame) -> dict[str
 
 
 def export_sample(raw: Mapping[str, DataFrame], target: str, n: int = 40) -> dict[str, int]:
-    """Write a consistent sample of ``n`` delivered orders as one CSV file per table; return the rows of each.
-
-    The seed orders are found once and stored beside the exports, in ``_seed``.
-    """
+    """Write a consistent sample of ``n`` delivered orders as one CSV file per table; return the rows of each."""
     spark = raw["order_headers"].sparkSession
-    seed_orders(raw["order_headers"], n).write.parquet(f"{target}/_seed")
-    kept = consistent_subset(raw, spark.read.parquet(f"{target}/_seed"))
+    kept = consistent_subset(raw, seed_orders(raw["order_headers"], n))
 
     def export(name: str) -> int:
         export_csv(kept[name], f"{target}/{name}.csv", single_file=True)

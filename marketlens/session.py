@@ -47,8 +47,9 @@ def build_session(master: str | None = None, app_name: str = "marketlens", **con
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Where the setting is missing, a folder in the session's warehouse is used:
-    all executors can reach that one too.
+    A local session without the setting uses a folder in its warehouse. On a
+    cluster that folder may lie on the driver's own disk, so there the setting
+    is required.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -56,6 +57,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
     folder = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_work"
     spark.conf.set("spark.checkpoint.dir", folder)
     spark.sparkContext.setCheckpointDir(folder)

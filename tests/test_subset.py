@@ -1,5 +1,6 @@
 from marketlens.operators import subset
 from marketlens.plans.warehouse import Warehouse
+from marketlens.sources import read_raw_tables
 from tests.rows import customer, item, order, payment, product, raw_table, raw_tables, review, seller
 
 
@@ -42,3 +43,10 @@ def test_subset_keeps_related_rows_and_adds_no_orphans(spark):
     assert orphans == 0
     keys = subset.subset_keys(kept).collect()
     assert ("order_items", "o1") in [tuple(k) for k in keys] and len(keys) == sum(counts.values())
+
+
+def test_each_large_table_is_read_once(spark, data_dir):
+    raw = read_raw_tables(spark, f"{data_dir}/odd")
+    kept = subset.consistent_subset(raw, subset.seed_orders(raw["order_headers"], 12))
+    for name in ("order_items", "order_headers"):
+        assert not [f for f in kept[name].inputFiles() if f"{name}.parquet" in f]
