@@ -1,13 +1,14 @@
 """A hidden Markov language model: latent states that follow each other and emit words.
 
-A state emits a spelling class, and the class emits a word by how common the
-word is. So the model's own tables have a fixed size, whatever the vocabulary,
-while the word counts, which grow with the corpus, stay distributed: blocks of
-texts send the distinct words they hold to owners of key ranges, and get back how
-often each word occurs in all learning texts.
-
 Baum-Welch counts are taken over all learning texts in every round and added up
-by Spark. Texts are scored by the scaled forward recursion over their full length.
+by Spark. The first rounds tell words apart by spelling classes only, in pieces of
+texts, which finds good states fast. The last round takes whole texts and counts for
+every word how often each state emits it.
+
+That table of words grows with the corpus and stays distributed: blocks of texts
+send their distinct words with both counts to owners of key ranges, and get back
+what all learning texts say of these words. Texts are scored by the scaled forward
+recursion over their full length.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from marketlens.llm.storage import stored
 from marketlens.llm.tables import summed
@@ -25,7 +27,9 @@ from marketlens.llm.words import UNSPACED, mixed, ragged, ranked, slices, sums,
 CLASSES = 1 << 13
 BLOCK_BYTES = 2 << 20
 OWNER_WORDS = 500_000
-#: Texts are learned in pieces of so many words, all of them; scoring never cuts a text.
+#: Tokens of its spelling class that a word's own counts are mixed with.
+PRIOR = 4
+#: The first rounds learn texts in pieces of so many words, all of them.
 PIECE = 256
 _END = 1
 _BLOCK = pa.schema(
@@ -41,7 +45,7 @@ _BLOCK = pa.schema(
 
 
 class MarkovModel(NamedTuple):
-    """Chances of the first state, of the next one, and of each class (rows) by state."""
+    """Chances of the first state, of the next one, and of each class or word (rows) by state."""
 
     start: np.ndarray
     follow: np.ndarray
@@ -89,41 +93,74 @@ def _rows(batches):
             yield row
 
 
-_COUNTS = pa.schema({"owner": pa.int64(), "block": pa.string(), "words": pa.binary(), "classes": pa.binary(), "counts": pa.binary()})
+_COUNTS = pa.schema({"owner": pa.int64(), "block": pa.string()} | dict.fromkeys(("words", "classes", "counts", "shares", "sums"), pa.binary()))
+
+
+def coded_shares(counts: np.ndarray) -> np.ndarray:
+    """Each word's states, as parts of its most frequent one in a byte each; all 0 for words that were never met."""
+    most = counts.max(axis=1, keepdims=True)
+    return np.rint(255 * counts / np.where(most > 0, most, 1)).astype(np.uint8)
 
 
-def _ask(owners: int):
-    """Each block's distinct words and their counts in its learning texts, cut by owner."""
-    width = np.uint64(((1 << 64) - 1) // owners)
+def shares_of(codes: np.ndarray, unmet: np.ndarray) -> np.ndarray:
+    """The shares of states that ``coded_shares`` wrote, with ``unmet`` for words that were never met."""
+    total = codes.sum(axis=1, keepdims=True, dtype=np.float64)
+    return np.where(total > 0, codes / np.where(total > 0, total, 1), unmet)
+
+
+def _ask(owners: int, model: MarkovModel):
+    """Each block's distinct words with their counts and states in its learning texts, cut by owner; the first row has starts and transitions."""
+    width, states = np.uint64(((1 << 64) - 1) // owners), len(model.start)
 
     def run(batches):
         for row in _rows(batches):
             key, classes, tokens = _read(row, "words", np.uint64), _read(row, "classes", np.uint16), _read(row, "tokens", np.uint32)
-            counts = np.bincount(tokens[np.repeat(row["learn"], row["lengths"])], minlength=len(key))
+            tokens, length = tokens[np.repeat(row["learn"], row["lengths"])], row["lengths"][row["learn"]].astype(np.int64)
+            counts, shares, sums_ = np.bincount(tokens, minlength=len(key)), np.zeros((len(key), states)), np.zeros(states + states * states)
+            if len(tokens):
+                each, moves = _posterior(model, classes[tokens], first := np.cumsum(length) - length, length)
+                shares = np.stack([np.bincount(tokens, each[:, k], len(key)) for k in range(states)], axis=1)
+                sums_ = np.concatenate([each[first].sum(axis=0), moves.ravel()])
             owner = np.minimum(key // width, np.uint64(owners - 1)).astype(np.int64)
             cuts = np.flatnonzero(np.diff(owner, prepend=-1, append=owners))
+            codes, block = coded_shares(shares), row["block"].as_py()
             for a, b in zip(cuts[:-1], cuts[1:]):
-                yield _row(_COUNTS, int(owner[a]), row["block"].as_py(), key[a:b].tobytes(), classes[a:b].tobytes(), counts[a:b].tobytes())
+                yield _row(_COUNTS, int(owner[a]), block, key[a:b].tobytes(), classes[a:b].tobytes(), counts[a:b].astype(np.int32).tobytes(), codes[a:b].tobytes(), None if a else sums_.tobytes())
 
     return run
 
 
-_TOTALS = pa.schema({"owner": pa.int64(), "block": pa.string(), "totals": pa.binary(), "known": pa.binary()})
+_TOTALS = pa.schema({"owner": pa.int64(), "block": pa.string(), "totals": pa.binary(), "shares": pa.binary(), "sums": pa.binary()})
 
 
-def _answer(table: pa.Table) -> pa.Table:
-    """The counts over all blocks, in each block's order; the first row also has how many learned words each class has."""
-    key, counts, classes = (
-        [np.frombuffer(x.as_buffer(), kind) for x in table.column(name)] for name, kind in (("words", np.uint64), ("counts", np.int64), ("classes", np.uint16))
-    )
-    distinct, number = ranked(np.concatenate(key))
-    total = np.bincount(number, np.concatenate(counts), len(distinct)).astype(np.int64)
-    of_word = np.zeros(len(distinct), np.int64)
-    of_word[number] = np.concatenate(classes)
-    known = np.bincount(of_word[total > 0], minlength=CLASSES).astype(np.float64).tobytes()
-    each = np.split(total[number], np.cumsum([len(k) for k in key])[:-1])
-    columns = [table.column("owner"), table.column("block"), [x.tobytes() for x in each], [known] + [None] * (len(key) - 1)]
-    return pa.table(columns, schema=_TOTALS)
+def _answer(spelled: np.ndarray):
+    """Counts and states of words over all blocks, in each block's order; the first row also has sums over the owner's words.
+
+    To a word's own counts come those of ``PRIOR`` tokens with the usual states
+    of its spelling class, as rare words say little about themselves.
+    """
+    states = spelled.shape[1]
+
+    def run(table: pa.Table) -> pa.Table:
+        def read(name: str, kind: type) -> list[np.ndarray]:
+            return [np.frombuffer(x.as_buffer(), kind) for x in table.column(name) if x.is_valid]
+
+        key, count = read("words", np.uint64), np.concatenate(read("counts", np.int32)).astype(np.float64)
+        distinct, number = ranked(np.concatenate(key))
+        total = np.bincount(number, count, len(distinct))
+        each = shares_of(np.concatenate(read("shares", np.uint8)).reshape(-1, states), np.zeros(states)) * count[:, None]
+        kind = np.zeros(len(distinct), np.int64)
+        kind[number] = np.concatenate(read("classes", np.uint16))
+        own = np.stack([np.bincount(number, each[:, k], len(distinct)) for k in range(states)], axis=1)
+        codes = coded_shares(np.where(total[:, None] > 0, own + PRIOR * spelled[kind], 0))
+        met, shares = total > 0, shares_of(codes, np.zeros(states))
+        sums_ = np.concatenate([[met.sum()], ((total + 0.1)[:, None] * shares)[met].sum(axis=0), sum(read("sums", np.float64), np.zeros(states + states * states))])
+        cuts = np.cumsum([len(k) for k in key])[:-1]
+        totals, own = (np.split(x[number], cuts) for x in (total.astype(np.int64), codes))
+        columns = [table.column("owner"), table.column("block"), [x.tobytes() for x in totals], [x.tobytes() for x in own], [sums_.tobytes()] + [None] * (len(key) - 1)]
+        return pa.table(columns, schema=_TOTALS)
+
+    return run
 
 
 def _forward(model: MarkovModel, observed: np.ndarray, first: np.ndarray, length: np.ndarray, keep: bool):
@@ -145,8 +182,8 @@ def _forward(model: MarkovModel, observed: np.ndarray, first: np.ndarray, length
     return out, states, scales, (first, ends)
 
 
-def _expected(model: MarkovModel, observed: np.ndarray, first: np.ndarray, length: np.ndarray) -> np.ndarray:
-    """Baum-Welch counts of starts, transitions and emissions, in one array."""
+def _posterior(model: MarkovModel, observed: np.ndarray, first: np.ndarray, length: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each token's state chances given its whole sequence, and the expected number of transitions."""
     _, states, scales, (first, ends) = _forward(model, observed, first, length, True)
     size = len(model.start)
     moves, back = np.zeros((size, size)), np.ones((len(first), size), np.float32)
@@ -158,12 +195,18 @@ def _expected(model: MarkovModel, observed: np.ndarray, first: np.ndarray, lengt
             moves += states[at[:live]].T @ ahead
             back[:live] = ahead @ model.follow.T
         states[at] *= back[: len(at)]
-    emitted = np.stack([np.bincount(observed, states[:, k], CLASSES) for k in range(size)], axis=1)
-    return np.concatenate([states[first].sum(axis=0), (moves * model.follow).ravel(), emitted.ravel()])
+    return states, moves * model.follow
 
 
-def _train(blocks: DataFrame, states: int, rounds: int) -> MarkovModel:
-    """Baum-Welch over the learning texts of all blocks."""
+def _expected(model: MarkovModel, observed: np.ndarray, first: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """Baum-Welch counts of starts, transitions and emissions, in one array."""
+    states, moves = _posterior(model, observed, first, length)
+    emitted = np.stack([np.bincount(observed, states[:, k], len(model.emit)) for k in range(len(model.start))], axis=1)
+    return np.concatenate([states[first].sum(axis=0), moves.ravel(), emitted.ravel()])
+
+
+def _train(blocks: DataFrame, states: int, rounds: int) -> tuple[MarkovModel, np.ndarray]:
+    """Baum-Welch over the learning texts of all blocks, with spelling classes for words; also each class's shares of states."""
     size = states + states * states + CLASSES * states
 
     def count(model: MarkovModel):
@@ -191,7 +234,7 @@ def _train(blocks: DataFrame, states: int, rounds: int) -> MarkovModel:
         follow, emit = follow.reshape(states, states), emit.reshape(CLASSES, states)
         parts = (start / start.sum(), follow / follow.sum(axis=1, keepdims=True), emit / emit.sum(axis=0))
         model = MarkovModel(*(x.astype(np.float32) for x in parts))
-    return model
+    return model, emit / emit.sum(axis=1, keepdims=True)
 
 
 def score_texts(docs: DataFrame, states: int = 8, rounds: int = 5) -> DataFrame:
@@ -205,61 +248,53 @@ def score_texts(docs: DataFrame, states: int = 8, rounds: int = 5) -> DataFrame:
     ``base_score`` (the same if words were drawn one by one, with 0.1 added to
     each count). NULL texts are empty, a NULL ``learn`` is false, repeated rows
     count and are scored each, and other columns are ignored. With no learning
-    texts all words are equally unknown.
+    texts all words are equally unknown. ``rounds`` must be 2 or more. An empty
+    table gives an empty one.
     """
     rows = docs.select("doc_id", "text", F.coalesce("learn", F.lit(False)).alias("learn"))
     schema = "doc_ids array<long>, learn array<boolean>, lengths array<int>, words binary, classes binary, tokens binary"
     blocks = stored(rows.mapInArrow(_blocks, schema).withColumn("block", F.expr("uuid()")), "word-blocks")
 
+    # Tasks get whole rows, so columns that they don't need are left in storage.
+    model, spelled = _train(blocks.select("learn", "lengths", "classes", "tokens"), states, rounds - 1)
     held = blocks.agg(F.sum(F.length("words") / 8)).first()[0] or 0
     owners = int(held) // OWNER_WORDS + 1
-    asked = blocks.mapInArrow(_ask(owners), "owner long, block string, words binary, classes binary, counts binary")
-    answers = stored(asked.groupBy("owner").applyInArrow(_answer, "owner long, block string, totals binary, known binary"), "word-totals")
-    known = summed(answers.select("known").where("known IS NOT NULL"), _add_known, CLASSES)
-
-    # Tasks get whole rows, so columns that they don't need are left in storage.
-    sequences = blocks.select("learn", "lengths", "classes", "tokens")
-    model = _train(sequences, states, rounds)
+    asked = blocks.select("block", "learn", "lengths", "words", "classes", "tokens").mapInArrow(_ask(owners, model), from_arrow_schema(_COUNTS))
+    answers = stored(asked.groupBy("owner").applyInArrow(_answer(spelled), from_arrow_schema(_TOTALS)), "word-totals")
+    sizes = [1, states, states, states * states]
+    met, emitted, start, follow = np.split(summed(answers.select("sums").where("sums IS NOT NULL"), _added(sum(sizes)), sum(sizes)), np.cumsum(sizes)[:-1])
     train = blocks.select(F.explode(F.arrays_zip("learn", "lengths")).alias("t")).where("t.learn").agg(F.sum("t.lengths")).first()[0] or 0
-    of_class = summed(sequences, _count_classes, CLASSES)
-    shared = docs.sparkSession.sparkContext.broadcast((model, known, of_class))
+
+    start, follow = start + 0.01, follow.reshape(states, states) + 0.01
+    unmet = (emitted + 0.01) / (emitted + 0.01).sum()
+    whole = train + 0.1 * (met[0] + 1)
+    # How often each state is met, words never seen included, makes its chances of all words add up to 1.
+    shared = docs.sparkSession.sparkContext.broadcast((start / start.sum(), follow / follow.sum(axis=1, keepdims=True), unmet, (emitted + 0.1 * unmet) / whole))
 
     def score(batches):
-        model, known, of_class = shared.value
-        types = known.sum()
+        start, follow, unmet, share = shared.value
         for row in _rows(batches):
-            tokens, classes = _read(row, "tokens", np.uint32), _read(row, "classes", np.uint16)
-            count = np.concatenate([np.frombuffer(x.as_buffer(), np.int64) for x in row["totals"].values])
-            bounds = np.concatenate([[0], np.cumsum(row["lengths"], dtype=np.int64)])
-            base = np.log10((count + 0.1) / (train + 0.1 * (types + 1)))
-            inner = np.log10((count + 0.1) / (of_class + 0.1 * (known + 1))[classes])
-            outer = _forward(model, classes[tokens], bounds[:-1], np.diff(bounds), False)[0] / np.log(10)
-            each = (sums((count > 0)[tokens], bounds), sums(base[tokens], bounds), outer + sums(inner[tokens], bounds))
-            fixed = (np.full(len(bounds) - 1, train, np.int64), np.full(len(bounds) - 1, int(types), np.int64))
-            columns = [row["doc_ids"].values, row["learn"], np.diff(bounds), each[0], *fixed, each[2], each[1]]
+            tokens, bounds = _read(row, "tokens", np.uint32), np.concatenate([[0], np.cumsum(row["lengths"], dtype=np.int64)])
+            count, codes = (np.concatenate([np.frombuffer(x.as_buffer(), kind) for x in row[name].values]) for name, kind in (("totals", np.int64), ("shares", np.uint8)))
+            chance = (count + 0.1) / whole
+            emit = shares_of(codes.reshape(-1, states), unmet) * chance[:, None] / share
+            likely = _forward(MarkovModel(start, follow, emit), tokens, bounds[:-1], np.diff(bounds), False)[0] / np.log(10)
+            fixed = (np.full(len(bounds) - 1, train, np.int64), np.full(len(bounds) - 1, int(met[0]), np.int64))
+            columns = [row["doc_ids"].values, row["learn"], np.diff(bounds), sums((count > 0)[tokens], bounds), *fixed, likely, sums(np.log10(chance)[tokens], bounds)]
             yield pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c) for c in columns], _SCORED)
 
     # Owners hold ranges of keys in order, so a block's answers in the order of owners fit its sorted words.
-    totals = answers.groupBy("block").agg(F.array_sort(F.collect_list(F.struct("owner", "totals"))).alias("each"))
-    counted = blocks.drop("words").join(totals.select("block", F.col("each.totals").alias("totals")), "block")
+    each = answers.groupBy("block").agg(F.array_sort(F.collect_list(F.struct("owner", "totals", "shares"))).alias("each"))
+    each = each.select("block", F.col("each.totals").alias("totals"), F.col("each.shares").alias("shares"))
     schema = "doc_id long, learn boolean, n_tokens long, n_known long, train_tokens long, train_words long, score double, base_score double"
-    return counted.mapInArrow(score, schema)
+    return blocks.select("block", "doc_ids", "learn", "lengths", "tokens").join(each, "block").mapInArrow(score, schema)
 
 
 _SCORED = ["doc_id", "learn", "n_tokens", "n_known", "train_tokens", "train_words", "score", "base_score"]
 
 
-def _add_known(batches) -> np.ndarray:
-    total = np.zeros(CLASSES)
-    for batch in batches:
-        for part in batch.column("known"):
-            total += np.frombuffer(part.as_buffer(), np.float64)
-    return total
+def _added(size: int):
+    def run(batches) -> np.ndarray:
+        return sum((np.frombuffer(part.as_buffer(), np.float64) for batch in batches for part in batch.column("sums")), np.zeros(size))
 
-
-def _count_classes(batches) -> np.ndarray:
-    total = np.zeros(CLASSES)
-    for row in _rows(batches):
-        tokens = _read(row, "tokens", np.uint32)[np.repeat(row["learn"], row["lengths"])]
-        total += np.bincount(_read(row, "classes", np.uint16)[tokens], minlength=CLASSES)
-    return total
+    return run

@@ -1,10 +1,11 @@
+import itertools
 import math
 from collections import Counter
 
 import numpy as np
 
 from marketlens.llm.languages import fit_languages, identify_languages
-from marketlens.llm.markov import CLASSES, MarkovModel, _forward, score_texts
+from marketlens.llm.markov import CLASSES, MarkovModel, _expected, _forward, coded_shares, score_texts, shares_of
 from tests.llm.texts import documents, frame, spaced_words
 
 
@@ -48,6 +49,46 @@ def test_forward_recursion_sums_over_all_paths():
     assert math.isclose(likely[0], math.log(chance), rel_tol=1e-9)
 
 
+def test_baum_welch_counts_equal_a_sum_over_all_paths():
+    rng, states, kinds = np.random.default_rng(7), 3, 4
+    start, follow, emit = rng.dirichlet(np.ones(states)), rng.dirichlet(np.ones(states), states), rng.dirichlet(np.ones(kinds), states).T
+    texts = [[0, 3, 1, 1, 2], [2], [3, 3, 0]]
+    starts, moves, emitted = np.zeros(states), np.zeros((states, states)), np.zeros((kinds, states))
+    for text in texts:
+        chances = {}
+        for path in itertools.product(range(states), repeat=len(text)):
+            steps = [follow[a, b] for a, b in itertools.pairwise(path)]
+            chances[path] = start[path[0]] * math.prod(steps) * math.prod(emit[w, s] for w, s in zip(text, path))
+        for path, chance in chances.items():
+            chance /= sum(chances.values())
+            starts[path[0]] += chance
+            for a, b in itertools.pairwise(path):
+                moves[a, b] += chance
+            for word, state in zip(text, path):
+                emitted[word, state] += chance
+    length = np.array([len(t) for t in texts])
+    found = _expected(MarkovModel(start, follow, emit), np.concatenate(texts), np.cumsum(length) - length, length)
+    assert np.allclose(found, np.concatenate([starts, moves.ravel(), emitted.ravel()]), rtol=1e-5)
+
+
+def test_states_of_words_keep_their_shares():
+    counts = np.random.default_rng(1).random((50, 8)) ** 6 * np.logspace(0, 9, 50)[:, None]
+    counts[7] = 0
+    shares = shares_of(coded_shares(counts), np.full(8, 1 / 8))
+    expected = np.where(counts.sum(axis=1, keepdims=True) > 0, counts / np.maximum(counts.sum(axis=1, keepdims=True), 1e-9), 1 / 8)
+    assert np.abs(shares - expected).max() < 0.01 and np.allclose(shares.sum(axis=1), 1)
+
+
+def test_words_of_one_spelling_class_are_told_apart_by_their_neighbours(spark):
+    # Both middle words begin and end alike, so only the last round can tell them apart.
+    kinds = ["aa xxaxx cc ", "bb xxbxx dd "]
+    rows = [(i, kinds[i % 2] * 20) for i in range(60)] + [(100, kinds[0] * 10), (101, "aa xxbxx cc " * 10)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "doc_id < 100 AS learn")
+    found = {r["doc_id"]: r for r in score_texts(docs, states=4).collect()}
+    assert math.isclose(found[100]["base_score"], found[101]["base_score"], rel_tol=1e-9)
+    assert found[100]["score"] > found[100]["base_score"] + 5 and found[100]["score"] > found[101]["score"] + 5
+
+
 def test_word_counts_are_exact_and_states_help(spark):
     rows = documents()
     found = {r["doc_id"]: r for r in score_texts(frame(spark, rows).selectExpr("*", "nullif(doc_id % 5 != 0, false) AS learn"), rounds=3).collect()}
