@@ -13,6 +13,7 @@ recursion over their full length.
 
 from __future__ import annotations
 
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
@@ -25,8 +26,11 @@ from marketlens.llm.tables import summed
 from marketlens.llm.words import UNSPACED, mixed, ragged, ranked, slices, sums, words
 
 CLASSES = 1 << 13
-BLOCK_BYTES = 2 << 20
+#: A block of so many bytes seldom has more than 65,536 distinct words, so their numbers take two bytes.
+BLOCK_BYTES = 1 << 20
 OWNER_WORDS = 500_000
+#: Blocks whose whole texts are learned side by side; long texts then hold up fewer others.
+TOGETHER = 6
 #: Tokens of its spelling class that a word's own counts are mixed with.
 PRIOR = 4
 #: The first rounds learn texts in pieces of so many words, all of them.
@@ -77,13 +81,17 @@ def _blocks(batches):
             classes = np.zeros(len(distinct), np.uint16)
             classes[tokens] = mixed(spelling) % np.uint64(CLASSES)
             values = (part.column("doc_id").to_pylist(), part.column("learn").to_pylist(), (counts + 1).tolist())
-            yield _row(_BLOCK, *values, distinct.tobytes(), classes.tobytes(), tokens.astype(np.uint32).tobytes())
+            yield _row(_BLOCK, *values, distinct.tobytes(), classes.tobytes(), tokens.astype(np.uint16 if len(distinct) <= 1 << 16 else np.uint32).tobytes())
 
 
 def _read(row: dict, name: str, kind: type) -> np.ndarray:
     return np.frombuffer(row[name].as_buffer(), kind)
 
 
+def _tokens(row: dict) -> np.ndarray:
+    return _read(row, "tokens", np.dtype(f"u{len(row['tokens'].as_buffer()) // max(1, int(row['lengths'].sum()))}"))
+
+
 def _rows(batches):
     for batch in batches:
         for i in range(batch.num_rows):
@@ -109,23 +117,26 @@ def shares_of(codes: np.ndarray, unmet: np.ndarray) -> np.ndarray:
 
 
 def _ask(owners: int, model: MarkovModel):
-    """Each block's distinct words with their counts and states in its learning texts, cut by owner; the first row has starts and transitions."""
+    """Each block's distinct words with their counts and states in its learning texts, cut by owner; one row for several blocks has their starts and transitions."""
     width, states = np.uint64(((1 << 64) - 1) // owners), len(model.start)
 
     def run(batches):
-        for row in _rows(batches):
-            key, classes, tokens = _read(row, "words", np.uint64), _read(row, "classes", np.uint16), _read(row, "tokens", np.uint32)
-            tokens, length = tokens[np.repeat(row["learn"], row["lengths"])], row["lengths"][row["learn"]].astype(np.int64)
-            counts, shares, sums_ = np.bincount(tokens, minlength=len(key)), np.zeros((len(key), states)), np.zeros(states + states * states)
-            if len(tokens):
-                each, moves = _posterior(model, classes[tokens], first := np.cumsum(length) - length, length)
-                shares = np.stack([np.bincount(tokens, each[:, k], len(key)) for k in range(states)], axis=1)
-                sums_ = np.concatenate([each[first].sum(axis=0), moves.ravel()])
-            owner = np.minimum(key // width, np.uint64(owners - 1)).astype(np.int64)
-            cuts = np.flatnonzero(np.diff(owner, prepend=-1, append=owners))
-            codes, block = coded_shares(shares), row["block"].as_py()
-            for a, b in zip(cuts[:-1], cuts[1:]):
-                yield _row(_COUNTS, int(owner[a]), block, key[a:b].tobytes(), classes[a:b].tobytes(), counts[a:b].astype(np.int32).tobytes(), codes[a:b].tobytes(), None if a else sums_.tobytes())
+        for rows in batched(_rows(batches), TOGETHER):
+            learned = [_tokens(row)[np.repeat(row["learn"], row["lengths"])] for row in rows]
+            classes = [_read(row, "classes", np.uint16) for row in rows]
+            length = np.concatenate([row["lengths"][row["learn"]] for row in rows]).astype(np.int64)
+            first = np.cumsum(length) - length
+            each, moves = _posterior(model, np.concatenate([c[t] for c, t in zip(classes, learned)]), first, length)
+            sums_ = np.concatenate([each[first].sum(axis=0), moves.ravel()]).astype(np.float64).tobytes()
+            for row, kinds, tokens, chances in zip(rows, classes, learned, np.split(each, np.cumsum([len(t) for t in learned])[:-1])):
+                key, block = _read(row, "words", np.uint64), row["block"].as_py()
+                counts = np.bincount(tokens, minlength=len(key)).astype(np.int32)
+                codes = coded_shares(np.stack([np.bincount(tokens, chances[:, k], len(key)) for k in range(states)], axis=1))
+                owner = np.minimum(key // width, np.uint64(owners - 1)).astype(np.int64)
+                cuts = np.flatnonzero(np.diff(owner, prepend=-1, append=owners))
+                for a, b in zip(cuts[:-1], cuts[1:]):
+                    yield _row(_COUNTS, int(owner[a]), block, *(x[a:b].tobytes() for x in (key, kinds, counts, codes)), sums_)
+                    sums_ = None
 
     return run
 
@@ -213,7 +224,7 @@ def _train(blocks: DataFrame, states: int, rounds: int) -> tuple[MarkovModel, np
         def run(batches):
             total = np.zeros(size)
             for row in _rows(batches):
-                tokens = _read(row, "tokens", np.uint32)[np.repeat(row["learn"], row["lengths"])]
+                tokens = _tokens(row)[np.repeat(row["learn"], row["lengths"])]
                 length = row["lengths"][row["learn"]].astype(np.int64)
                 if len(tokens):
                     pieces = -(-length // PIECE)
@@ -274,7 +285,7 @@ def score_texts(docs: DataFrame, states: int = 8, rounds: int = 5) -> DataFrame:
     def score(batches):
         start, follow, unmet, share = shared.value
         for row in _rows(batches):
-            tokens, bounds = _read(row, "tokens", np.uint32), np.concatenate([[0], np.cumsum(row["lengths"], dtype=np.int64)])
+            tokens, bounds = _tokens(row), np.concatenate([[0], np.cumsum(row["lengths"], dtype=np.int64)])
             count, codes = (np.concatenate([np.frombuffer(x.as_buffer(), kind) for x in row[name].values]) for name, kind in (("totals", np.int64), ("shares", np.uint8)))
             chance = (count + 0.1) / whole
             emit = shares_of(codes.reshape(-1, states), unmet) * chance[:, None] / share
