@@ -38,11 +38,11 @@ def likely_in(df: DataFrame, ids: DataFrame, column: str, rows: int) -> DataFram
     """
     bits = min(1 << 28, max(1 << 15, 1 << (16 * rows).bit_length()))
     slot = F.pmod(F.xxhash64(F.col(column)), F.lit(bits))
-    page, word, bit = F.shiftright(slot, 15).cast("int"), F.shiftright(slot, 6).bitwiseAND(511).cast("int"), slot.bitwiseAND(63).cast("int")
-    # A page is 512 whole numbers of 64 bits, read without making an object for each row.
-    words = ids.groupBy(page.alias("_page"), word.alias("word")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("bits"))
-    filled = F.map_from_entries(F.collect_list(F.struct("word", "bits")))
-    pages = words.groupBy("_page").agg(filled.alias("filled"))
-    every = F.transform(F.sequence(F.lit(0), F.lit(511)), lambda i: F.coalesce(F.col("filled")[i], F.lit(0).cast("long")))
-    found = df.join(F.broadcast(pages.select("_page", every.alias("_words"))), page == F.col("_page"), "inner")
+    page, place = F.shiftright(slot, 15).cast("int"), slot.bitwiseAND(32767)
+    pages = ids.groupBy(page.alias("_page")).agg(F.bitmap_construct_agg(place).alias("bitmap"))
+    # As whole numbers of 64 bits, a page is read without making an object for each row.
+    words = F.transform(F.sequence(F.lit(0), F.lit(511)), lambda i: F.conv(F.hex(F.substring("bitmap", i * 8 + 1, F.lit(8))), 16, -10).cast("long"))
+    found = df.join(F.broadcast(pages.select("_page", words.alias("_words"))), page == F.col("_page"), "inner")
+    # The first byte of a bitmap is the highest of a number.
+    word, bit = F.shiftright(place, 6).cast("int"), place.bitwiseAND(63).bitwiseXOR(F.lit(56)).cast("int")
     return found.where(F.call_function("getbit", F.get("_words", word), bit) == 1).drop("_page", "_words")
