@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions import surrogate_key, whole_days
+from marketlens.operators.matching import inner_matches, semi_matches, split_repeated
 
 
 def order_item_totals(stg_order_items: DataFrame) -> DataFrame:
@@ -92,9 +93,21 @@ def fact_orders(
     return orders_with_buyers(timing, dim_customers.select("customer_id"), item_totals, payment_summary, review_score)
 
 
+def stored_fact_orders(
+    timing: DataFrame,
+    dim_customers: DataFrame,
+    item_totals: DataFrame,
+    payment_summary: DataFrame,
+    review_score: DataFrame,
+) -> DataFrame:
+    """The rows of ``fact_orders``, for a table that is stored: customers are matched by a first job of their own."""
+    known = inner_matches(timing, dim_customers, "customer_id")
+    return orders_with_buyers(known, None, item_totals, payment_summary, review_score)
+
+
 def orders_with_buyers(
     timing: DataFrame,
-    customers: DataFrame,
+    customers: DataFrame | None,
     item_totals: DataFrame,
     payment_summary: DataFrame,
     review_score: DataFrame,
@@ -103,15 +116,17 @@ def orders_with_buyers(
 
     With ``customer_id`` unique among customers (a declared check), selecting
     the order-fact columns gives the order fact, and the buyer columns are
-    those the wide order table adds; one customer join then serves both.
+    those the wide order table adds; one customer join then serves both. None
+    stands for customers that ``timing`` was matched with before.
     """
     joined = (
         timing.join(item_totals, "order_id", "left")
         .join(payment_summary, "order_id", "left")
         .join(review_score, "order_id", "left")
-        .join(customers, "customer_id", "inner")
     )
-    buyer = [c for c in customers.columns if c != "customer_id"]
+    if customers is not None:
+        joined = joined.join(customers, "customer_id", "inner")
+    buyer = [c for c in customers.columns if c != "customer_id"] if customers is not None else []
     return joined.select(
         "order_id",
         "customer_id",
@@ -144,6 +159,15 @@ def fact_order_items(stg_order_items: DataFrame, dim_products: DataFrame, dim_se
     items = stg_order_items.join(dim_sellers.select("seller_id"), "seller_id", "inner").join(
         dim_products.select("product_id"), "product_id", "inner"
     )
+    return _item_columns(items)
+
+
+def stored_fact_order_items(stg_order_items: DataFrame, dim_products: DataFrame, dim_sellers: DataFrame) -> DataFrame:
+    """The rows of ``fact_order_items``, for a table that is stored: sellers and products are matched by first jobs of their own."""
+    return _item_columns(inner_matches(inner_matches(stg_order_items, dim_sellers, "seller_id"), dim_products, "product_id"))
+
+
+def _item_columns(items: DataFrame) -> DataFrame:
     return items.select(
         surrogate_key("order_id", "item_id").alias("item_key"),
         "order_id",
@@ -192,7 +216,17 @@ def fact_reviews(dedup: DataFrame, fact_orders_df: DataFrame) -> DataFrame:
     Deduplication comes first, so a review whose winning row is an orphan is
     dropped even if another of its rows names a known order.
     """
-    known = dedup.join(fact_orders_df.select("order_id"), "order_id", "left_semi")
+    return _review_columns(dedup.join(fact_orders_df.select("order_id"), "order_id", "left_semi"))
+
+
+def stored_fact_reviews(stg_reviews: DataFrame, fact_orders_df: DataFrame) -> DataFrame:
+    """The rows of ``fact_reviews``, for a table that is stored: repeated reviews and unknown orders are found by first jobs."""
+    single, repeated = split_repeated(stg_reviews, "review_id")
+    winners = dedup_reviews(repeated)
+    return _review_columns(semi_matches(single.select(*winners.columns).unionByName(winners), fact_orders_df, "order_id"))
+
+
+def _review_columns(known: DataFrame) -> DataFrame:
     return known.select(
         "review_id",
         "order_id",

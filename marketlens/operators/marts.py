@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions import flag_to_int, mean_of_decimal, month_start, ratio, total
+from marketlens.operators.matching import with_digests
 from marketlens.schemas import DELIVERED
 
 
@@ -17,11 +18,11 @@ def delivered(df: DataFrame) -> DataFrame:
 def orders_enriched(fact_orders: DataFrame, dim_customers: DataFrame) -> DataFrame:
     """Wide order table, all statuses: the order fact plus the buyer person, state and city.
 
-    ``on_time`` becomes 1, 0 or NULL. The join is on ``customer_id``, the key
-    the order fact is already partitioned by, so only the customer side moves.
+    ``on_time`` becomes 1, 0 or NULL. The join is on digests of ``customer_id``,
+    which the wide table doesn't hold.
     """
     customers = dim_customers.select("customer_id", "customer_unique_id", "customer_state", "customer_city")
-    return enriched_columns(fact_orders.join(customers, "customer_id", "inner"))
+    return enriched_columns(with_digests(fact_orders, "customer_id").join(with_digests(customers, "customer_id"), "customer_id", "inner"))
 
 
 ENRICHED_COLUMNS = (
@@ -85,7 +86,8 @@ def category_sales(fact_order_items: DataFrame, dim_products: DataFrame, fact_or
 
     ``orders`` is an exact distinct count, so categories do not add up.
     """
-    items = delivered_category_items(fact_order_items, dim_products, fact_orders)
+    items = with_digests(fact_order_items.select("order_id", "product_id", "price"), "order_id", "product_id")
+    items = delivered_category_items(items, with_digests(dim_products, "product_id"), with_digests(fact_orders, "order_id"))
     return items.groupBy("category").agg(
         total("price").alias("revenue"),
         F.countDistinct("order_id").alias("orders"),

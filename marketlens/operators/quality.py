@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.operators.matching import key_digest
 from marketlens.schemas import ORDER_STATUSES
 
 
@@ -130,6 +131,27 @@ def violations(rule: Rule, tables: Mapping[str, DataFrame]) -> DataFrame:
     raise ValueError(f"unknown check: {rule.check}")
 
 
+def _key_counts(df: DataFrame, column: str) -> DataFrame:
+    """Digests of the non-NULL values of a column, ``key``, and how many rows hold each, ``n``."""
+    return df.where(F.col(column).isNotNull()).groupBy(key_digest(column).alias("key")).agg(F.count(F.lit(1)).alias("n"))
+
+
+def _failures(rule: Rule, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """One row: how many rows ``violations`` returns, as ``failures``.
+
+    Keys are counted by digest, once for all rules that compare the same column.
+    """
+    counts = F.count(F.lit(1)).alias("failures")
+    if rule.check == "unique":
+        return _key_counts(tables[rule.table], rule.column).where("n > 1").agg(counts)
+    if rule.check == "relationships":
+        # The condition on n keeps it, so that a uniqueness rule on the parents shares their shuffle.
+        parents = _key_counts(tables[rule.params["to"]], rule.params["field"]).where("n > 0").select("key")
+        orphans = _key_counts(tables[rule.table], rule.column).join(parents, "key", "left_anti")
+        return orphans.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("failures"))
+    return violations(rule, tables).agg(counts)
+
+
 def quality_report(tables: Mapping[str, DataFrame], rules: Sequence[Rule] = DEFAULT_RULES) -> DataFrame:
     """One row per rule: ``table_name, column_name, check_name, failures, passed``.
 
@@ -140,9 +162,7 @@ def quality_report(tables: Mapping[str, DataFrame], rules: Sequence[Rule] = DEFA
     by the optimizer instead of being counted.
     """
     results = [
-        violations(rule, tables)
-        .agg(F.count(F.lit(1)).alias("failures"))
-        .select(
+        _failures(rule, tables).select(
             F.lit(rule.table).alias("table_name"),
             F.lit(rule.column).alias("column_name"),
             F.lit(rule.check).alias("check_name"),

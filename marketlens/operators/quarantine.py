@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.operators.audit import column_kind, parses
+from marketlens.operators.matching import key_digest, missing_keys, split_repeated
 from marketlens.schemas import ORDER_STATUSES, RAW_SCHEMAS, RAW_TABLES
 from marketlens.session import run_together
 from marketlens.sources.raw import RawTables
@@ -69,19 +70,23 @@ def _own_reason(table: str) -> tuple[Column, Column]:
 def row_reasons(rows: DataFrame, table: str, kept: Mapping[str, DataFrame]) -> DataFrame:
     """The raw rows of ``table`` with ``reason``: 'kept', or why a row is set aside.
 
-    ``kept`` holds the kept rows of the tables that this one refers to. Equal
-    rows are counted on each partition before they meet, however many there are.
+    ``kept`` holds the kept rows of the tables that this one refers to. Only
+    rows that come more than once have to meet; they are counted on each
+    partition before, however many there are.
     """
     columns = RAW_SCHEMAS[table].fieldNames()
     early, late = _own_reason(table)
-    counted = rows.groupBy(*columns).agg(F.count("*").alias("_times")).withColumn("_early", early)
-    each = counted.withColumn("_copy", F.explode(F.expr("sequence(1L, _times)")))
-    reason = F.coalesce("_early", F.when(F.col("_copy") > 1, "copy"), late)
+    single, repeated = split_repeated(rows.select(*columns), *columns)
+    counted = repeated.groupBy(*columns).agg(F.count("*").alias("_times"))
+    each = single.withColumn("_copy", F.lit(1).cast("long")).unionByName(counted.select(*columns, F.explode(F.expr("sequence(1L, _times)")).alias("_copy")))
+    reason = F.coalesce(early, F.when(F.col("_copy") > 1, "copy"), late)
     each = each.select(*columns, reason.alias("reason"))
     for column, parent in PARENTS.get(table, {}).items():
-        known = kept[parent].select(F.col(RAW_SCHEMAS[parent].fieldNames()[0]).alias(column)).distinct()
-        each = each.join(known.withColumn("_known", F.lit(True)), column, "left")
-        each = each.withColumn("reason", F.coalesce("reason", F.when(F.col("_known").isNull(), "orphan"))).drop("_known")
+        known = kept[parent].select(F.col(RAW_SCHEMAS[parent].fieldNames()[0]).alias(column))
+        missing = missing_keys(rows, known, column)
+        each = each.join(missing, key_digest(column) == missing["_digest"], "left")
+        orphan = F.col(column).isNull() | F.col("_digest").isNotNull()
+        each = each.withColumn("reason", F.coalesce("reason", F.when(orphan, "orphan"))).drop("_digest")
     return each.select(*columns, F.coalesce("reason", F.lit(KEPT)).alias("reason"))
 
 
@@ -111,7 +116,7 @@ def quarantine_rows(raw: Mapping[str, DataFrame], folder: str) -> DataFrame:
     kept = kept_tables(spark, folder)
 
     def store(table: str) -> int:
-        row_reasons(raw[table], table, kept).write.partitionBy("reason").parquet(f"{folder}/{table}")
+        row_reasons(raw[table], table, kept).write.partitionBy("reason").parquet(f"{folder}/{table}", compression="zstd")
         return 0
 
     for group in _GROUPS:

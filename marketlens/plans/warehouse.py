@@ -129,6 +129,13 @@ class Warehouse:
     def fact_orders(self) -> DataFrame:
         return self.orders_with_buyers.select(*facts.FACT_ORDER_COLUMNS)
 
+    def stored_fact(self, name: str) -> DataFrame:
+        """The order or item fact for a table that is stored; small jobs run first, so that fewer rows move."""
+        if name == "fact_orders":
+            summaries = (self.order_item_totals, self.order_payment_summary, self.order_review_score)
+            return facts.stored_fact_orders(self.order_delivery_timing, self.dim_customers, *summaries)
+        return facts.stored_fact_order_items(self.stg_order_items, self.dim_products, self.dim_sellers)
+
     @cached_property
     def fact_order_items(self) -> DataFrame:
         return facts.fact_order_items(self.stg_order_items, self.dim_products, self.dim_sellers)
@@ -267,9 +274,10 @@ def build_warehouse(
     counts.update(
         run_together(
             {
+                **{name: store(name, lambda name=name: lazy.stored_fact(name), star_db) for name in ("fact_orders", "fact_order_items")},
                 **{
                     name: store(name, lambda name=name: lazy.table(name), star_db)
-                    for name in ("fact_orders", "fact_order_items", "dim_customers", "dim_products", "dim_sellers", "dim_date")
+                    for name in ("dim_customers", "dim_products", "dim_sellers", "dim_date")
                 },
             }
         )
@@ -278,7 +286,7 @@ def build_warehouse(
         run_together(
             {
                 "fact_reviews": store(
-                    "fact_reviews", lambda: facts.fact_reviews(lazy.dedup_reviews, stored.table("fact_orders")), star_db
+                    "fact_reviews", lambda: facts.stored_fact_reviews(lazy.stg_reviews, stored.table("fact_orders")), star_db
                 ),
                 "orders_enriched": store(
                     "orders_enriched",

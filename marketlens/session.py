@@ -73,7 +73,7 @@ def work_root(spark: SparkSession, purpose: str) -> str:
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` once to a new shared folder and read it back, with its true size known to the planner."""
     path = work_root(df.sparkSession, purpose)
-    df.write.parquet(path)
+    df.write.parquet(path, compression="zstd")
     return df.sparkSession.read.parquet(path)
 
 

@@ -150,9 +150,9 @@ def refresh_table(
     spark = df.sparkSession
     folder = _version_folder(root, table)
     if partition_by:
-        df.repartitionByRange(*partition_by).write.partitionBy(*partition_by).parquet(folder)
+        df.repartitionByRange(*partition_by).write.partitionBy(*partition_by).parquet(folder, compression="zstd")
     else:
-        df.write.parquet(folder)
+        df.write.parquet(folder, compression="zstd")
     rows = spark.read.parquet(folder).count()
     if database:
         ensure_database(spark, database, root)
