@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.operators import facts, marts
+from marketlens.operators.matching import row_digest
 from marketlens.plans.warehouse import STAR_TABLES, Warehouse
 from marketlens.schemas import RAW_SCHEMAS, RAW_TABLES
 from marketlens.session import run_together, stored
@@ -31,6 +32,18 @@ LOG_SCHEMA = f"version int, tables {TABLES_TYPE}"
 _RAW = "raw_"  # before the names of the export's copies
 _OF_ORDERS = ("order_headers", "order_items", "payments", "reviews")
 
+# The columns of a changed raw row that tell what it can touch.
+_TOUCHING = {
+    "customers": ("customer_id",),
+    "order_headers": ("order_id",),
+    "order_items": ("order_id",),
+    "payments": ("order_id",),
+    "reviews": ("review_id", "order_id"),
+    "products": ("product_id",),
+    "sellers": ("seller_id",),
+    "category_translation": ("product_category_name",),
+}
+
 
 def counted_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """Rows that ``new`` holds more or less often than ``old``, with ``change``: how many times more.
@@ -41,6 +54,11 @@ def counted_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     return signed.groupBy(*old.columns).agg(F.sum("_times").alias("change")).where("change != 0")
 
 
+def _digests(df: DataFrame, *columns: str) -> DataFrame:
+    """A short digest of each row, which is all that a comparison has to move, and ``columns``."""
+    return df.select(row_digest(*df.columns).alias("row"), *columns)
+
+
 def _text(column: str) -> Column:
     # Staging reads '' as NULL, so both are one key.
     return F.coalesce(column, F.lit("")).alias("key")
@@ -62,7 +80,7 @@ class _Refresh:
         self.tables: dict[str, StoredTable] = {}
         #: How often rows were added to and removed from each star table.
         self.counts: dict[str, tuple[int, int]] = {}
-        #: The changed rows of each raw table.
+        #: Digests of the changed rows of each raw table, with the columns that tell what they touch.
         self.changes: dict[str, DataFrame] = {}
 
     def old(self, name: str) -> DataFrame:
@@ -77,16 +95,20 @@ class _Refresh:
     def keep(self, name: str) -> None:
         self.tables[name], self.counts[name] = self.last[name], (0, 0)
 
-    def store(self, name: str, df: DataFrame) -> None:
+    def write(self, name: str, df: DataFrame) -> StoredTable:
         folder = f"{self.root}/{name}/v-{uuid.uuid4().hex}"
-        df.write.parquet(folder)
-        self.tables[name] = StoredTable(folder, self.spark.read.parquet(folder).count())
+        df.write.parquet(folder, compression="zstd")
+        return StoredTable(folder, self.spark.read.parquet(folder).count())
+
+    def store(self, name: str, df: DataFrame) -> None:
+        self.tables[name] = self.write(name, df)
 
     def compare_export(self, table: str, new: DataFrame) -> int:
         """Keep the copy of a raw table if it has the same rows; else store the new one and what changed."""
         name, new = _RAW + table, new.select(*RAW_SCHEMAS[table].fieldNames())
         if name in self.last:
-            self.changes[table] = stored(counted_changes(self.old(name), new), f"changed-{table}")
+            old, new_rows = (_digests(df, *_TOUCHING[table]) for df in (self.old(name), new))
+            self.changes[table] = stored(counted_changes(old, new_rows), f"changed-{table}")
             if self.changes[table].isEmpty():
                 self.keep(name)
                 return 0
@@ -99,11 +121,14 @@ class _Refresh:
             self.store(name, new)
             self.counts[name] = (self.tables[name].rows, 0)
             return 0
-        old, new = self.old(name), stored(new, f"refreshed-{name}")
+        # A whole table is stored where it will stay; of others, the new rows are added to those that stay.
+        whole = self.write(name, new) if keys is None else None
+        old, new = self.old(name), self.spark.read.parquet(whole.folder) if whole else stored(new, f"refreshed-{name}")
         sums = [F.coalesce(F.sum(F.greatest(sign * F.col("change"), F.lit(0))), F.lit(0)) for sign in (1, -1)]
-        added, removed = counted_changes(old if keys is None else _with(old, column, keys), new).agg(*sums).first()
+        before = _digests(old) if keys is None else _with(_digests(old, column), column, keys).select("row")
+        added, removed = counted_changes(before, _digests(new)).agg(*sums).first()
         if added or removed:
-            self.store(name, new if keys is None else _with(old, column, keys, "left_anti").unionByName(new))
+            self.tables[name] = whole or self.write(name, _with(old, column, keys, "left_anti").unionByName(new))
             self.counts[name] = (added, removed)
         else:
             self.keep(name)
@@ -124,9 +149,9 @@ def _touched_lines(run: _Refresh, raw: RawTables) -> DataFrame:
     return stored(_keys((run.changes["order_items"], "order_id"), (products, "order_id"), (sellers, "order_id")), "touched-lines")
 
 
-def _restricted(raw: RawTables, column: str, keys: DataFrame | None, *tables: str) -> Warehouse:
+def _restricted(raw: RawTables, column: str, keys: DataFrame, *tables: str) -> Warehouse:
     """A warehouse that reads only the rows of ``tables`` that belong to ``keys``."""
-    return Warehouse(RawTables({**raw, **({} if keys is None else {t: _with(raw[t], column, keys) for t in tables})}))
+    return Warehouse(RawTables({**raw, **{t: _with(raw[t], column, keys) for t in tables}}))
 
 
 def refresh_warehouse(spark: SparkSession, raw: RawTables, root: str) -> DataFrame:
@@ -146,21 +171,26 @@ def refresh_warehouse(spark: SparkSession, raw: RawTables, root: str) -> DataFra
     raw = RawTables({table: run.now(_RAW + table) for table in RAW_TABLES})
     whole = Warehouse(raw)
     orders, lines = (_touched_orders(run, raw), _touched_lines(run, raw)) if last else (None, None)
+
+    def fact(name: str, keys: DataFrame | None, *tables: str) -> int:
+        new = whole.stored_fact(name) if keys is None else _restricted(raw, "order_id", keys, *tables).table(name)
+        return run.replace(name, new, "order_id", keys)
+
     jobs = {
         "dim_customers": lambda: run.replace("dim_customers", whole.dim_customers),
         "dim_products": lambda: run.replace("dim_products", whole.dim_products),
         "dim_sellers": lambda: run.replace("dim_sellers", whole.dim_sellers),
         "dim_date": lambda: run.replace("dim_date", whole.dim_date),
-        "fact_orders": lambda: run.replace("fact_orders", _restricted(raw, "order_id", orders, *_OF_ORDERS).fact_orders, "order_id", orders),
-        "fact_order_items": lambda: run.replace("fact_order_items", _restricted(raw, "order_id", lines, "order_items").fact_order_items, "order_id", lines),
+        "fact_orders": lambda: fact("fact_orders", orders, *_OF_ORDERS),
+        "fact_order_items": lambda: fact("fact_order_items", lines, "order_items"),
     }
     _run_changed(run, jobs)
 
     def reviews() -> int:
-        ids = None
-        if last:
-            of_orders = _with(raw["reviews"], "order_id", orders)
-            ids = stored(_keys((run.changes["reviews"], "review_id"), (of_orders, "review_id")), "touched-reviews")
+        if not last:
+            return run.replace("fact_reviews", facts.stored_fact_reviews(whole.stg_reviews, run.now("fact_orders")))
+        of_orders = _with(raw["reviews"].select("review_id", "order_id"), "order_id", orders)
+        ids = stored(_keys((run.changes["reviews"], "review_id"), (of_orders, "review_id")), "touched-reviews")
         winners = _restricted(raw, "review_id", ids, "reviews").dedup_reviews
         return run.replace("fact_reviews", facts.fact_reviews(winners, run.now("fact_orders")), "review_id", ids)
 
