@@ -7,11 +7,13 @@ other; each summary is a hash aggregate with a map-side partial step.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions import surrogate_key, whole_days
-from marketlens.operators.matching import inner_matches, semi_matches, split_repeated
+from marketlens.operators.matching import inner_matches, key_digest, semi_matches, split_repeated, with_digests
 
 
 def order_item_totals(stg_order_items: DataFrame) -> DataFrame:
@@ -96,18 +98,28 @@ def fact_orders(
 def stored_fact_orders(
     timing: DataFrame,
     dim_customers: DataFrame,
-    item_totals: DataFrame,
-    payment_summary: DataFrame,
-    review_score: DataFrame,
+    stg_order_items: DataFrame,
+    stg_payments: DataFrame,
+    stg_reviews: DataFrame,
 ) -> DataFrame:
-    """The rows of ``fact_orders``, for a table that is stored: customers are matched by a first job of their own."""
+    """The rows of ``fact_orders``, for a table that is stored: customers are matched by a first job of their own.
+
+    Items, payments and reviews are summed up by digests of their order ids, which the result takes from the orders.
+    """
     known = inner_matches(timing, dim_customers, "customer_id")
-    return orders_with_buyers(known, None, item_totals, payment_summary, review_score)
+    items, payments, reviews = (with_digests(df, "order_id") for df in (stg_order_items, stg_payments, stg_reviews))
+    summaries = (order_item_totals(items), order_payment_summary(payments), order_review_score(reviews))
+    return _order_columns(reduce(_join_by_digest, summaries, known))
+
+
+def _join_by_digest(orders: DataFrame, summary: DataFrame) -> DataFrame:
+    summary = summary.withColumnRenamed("order_id", "_digest")
+    return orders.join(summary, key_digest("order_id") == summary["_digest"], "left").drop("_digest")
 
 
 def orders_with_buyers(
     timing: DataFrame,
-    customers: DataFrame | None,
+    customers: DataFrame,
     item_totals: DataFrame,
     payment_summary: DataFrame,
     review_score: DataFrame,
@@ -116,17 +128,18 @@ def orders_with_buyers(
 
     With ``customer_id`` unique among customers (a declared check), selecting
     the order-fact columns gives the order fact, and the buyer columns are
-    those the wide order table adds; one customer join then serves both. None
-    stands for customers that ``timing`` was matched with before.
+    those the wide order table adds; one customer join then serves both.
     """
     joined = (
         timing.join(item_totals, "order_id", "left")
         .join(payment_summary, "order_id", "left")
         .join(review_score, "order_id", "left")
+        .join(customers, "customer_id", "inner")
     )
-    if customers is not None:
-        joined = joined.join(customers, "customer_id", "inner")
-    buyer = [c for c in customers.columns if c != "customer_id"] if customers is not None else []
+    return _order_columns(joined, *(c for c in customers.columns if c != "customer_id"))
+
+
+def _order_columns(joined: DataFrame, *buyer: str) -> DataFrame:
     return joined.select(
         "order_id",
         "customer_id",

@@ -1,9 +1,9 @@
 """Match rows by digests of their keys, so that whole rows move only where they have to.
 
 Nearly every order has one customer, and nearly no row comes twice. So the short
-digests are compared first, and only the keys that differ from this are stored. The
-planner then knows how many there are: a few go to every task and the rows stay
-where they are, while many are joined by a shuffle. The result is the same.
+digests are compared first, and only the keys that differ from this are stored. Then
+it is known how many there are: up to ``BROADCAST_KEYS`` go to every task and the rows
+stay where they are, while more are joined by a shuffle. The result is the same.
 """
 
 from __future__ import annotations
@@ -15,14 +15,17 @@ from pyspark.sql import functions as F
 
 from marketlens.session import stored
 
+# Digests that each executor holds at once, some 100 bytes each. Left to itself, the planner moves all rows from a fifth of that on.
+BROADCAST_KEYS = 3_000_000
+
 
 def key_digest(key: str | Column) -> Column:
-    """16 bytes that stand for a key, NULL for NULL; two keys share them with a chance of 2**-128."""
-    return F.unhex(F.md5((F.col(key) if isinstance(key, str) else key).cast("string")))
+    """12 bytes that stand for a key, NULL for NULL; two keys share them with a chance of 2**-96."""
+    return F.unhex(F.substring(F.md5((F.col(key) if isinstance(key, str) else key).cast("string")), 1, 24))
 
 
 def row_digest(*columns: str) -> Column:
-    """16 bytes that stand for all values of a row, NULLs included."""
+    """12 bytes that stand for all values of a row, NULLs included."""
     texts = [F.col(c).cast("string") for c in columns]
     # With its length before each value, no two rows read the same.
     return key_digest(F.concat(*(F.coalesce(F.concat(F.length(t).cast("string"), F.lit(":"), t), F.lit("-")) for t in texts)))
@@ -38,7 +41,8 @@ def _exceptions(rows: DataFrame, parents: DataFrame, column: str, condition: str
     sides = (df.select(key_digest(column).alias("_digest"), F.lit(held).alias("_held")) for df, held in ((rows, 0), (parents, 1)))
     counts = reduce(DataFrame.unionByName, sides).where("_digest IS NOT NULL").groupBy("_digest")
     counts = counts.agg(F.sum("_held").alias("_times"), F.min("_held").alias("_least")).where(f"_least = 0 AND {condition}")
-    return stored(counts.select("_digest", "_times"), f"unmatched-{column}")
+    exceptions = stored(counts.select("_digest", "_times"), f"unmatched-{column}")
+    return F.broadcast(exceptions) if exceptions.count() <= BROADCAST_KEYS else exceptions
 
 
 def missing_keys(rows: DataFrame, parents: DataFrame, column: str) -> DataFrame:

@@ -133,7 +133,8 @@ def violations(rule: Rule, tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def _key_counts(df: DataFrame, column: str) -> DataFrame:
     """Digests of the non-NULL values of a column, ``key``, and how many rows hold each, ``n``."""
-    return df.where(F.col(column).isNotNull()).groupBy(key_digest(column).alias("key")).agg(F.count(F.lit(1)).alias("n"))
+    # A join on the keys adds this very filter, so with it here all rules share one shuffle of a column.
+    return df.select(key_digest(column).alias("key")).where("key IS NOT NULL").groupBy("key").agg(F.count(F.lit(1)).alias("n"))
 
 
 def _failures(rule: Rule, tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -132,8 +132,8 @@ class Warehouse:
     def stored_fact(self, name: str) -> DataFrame:
         """The order or item fact for a table that is stored; small jobs run first, so that fewer rows move."""
         if name == "fact_orders":
-            summaries = (self.order_item_totals, self.order_payment_summary, self.order_review_score)
-            return facts.stored_fact_orders(self.order_delivery_timing, self.dim_customers, *summaries)
+            parts = (self.stg_order_items, self.stg_payments, self.stg_reviews)
+            return facts.stored_fact_orders(self.order_delivery_timing, self.dim_customers, *parts)
         return facts.stored_fact_order_items(self.stg_order_items, self.dim_products, self.dim_sellers)
 
     @cached_property

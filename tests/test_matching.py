@@ -43,3 +43,13 @@ def test_stored_item_facts_stay_where_they_are_read(spark, small_broadcasts, scr
     stored = facts.stored_fact_order_items(items, products, sellers)
     assert "hashpartitioning" not in stored._jdf.queryExecution().executedPlan().toString()
     assert _rows(stored) == _rows(facts.fact_order_items(items, products, sellers))
+
+
+def test_rows_stay_where_they_are_read_when_many_keys_are_missing(spark, small_broadcasts, scratch):
+    numbers = spark.range(8000).select(F.md5(F.col("id").cast("string")).alias("key"), "id")
+    numbers.write.parquet(f"{scratch}/rows")
+    rows = spark.read.parquet(f"{scratch}/rows")
+    parents = rows.where("id % 4 = 0")
+    matched = semi_matches(rows, parents, "key")
+    assert "hashpartitioning" not in matched._jdf.queryExecution().executedPlan().toString()
+    assert _rows(matched) == _rows(parents)
