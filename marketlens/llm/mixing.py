@@ -80,7 +80,8 @@ def mix_sources(docs: DataFrame, weights: DataFrame | Mapping[str | None, float]
     """
     spark = docs.sparkSession
     if not isinstance(weights, DataFrame):
-        weights = spark.createDataFrame([(s, float(w)) for s, w in weights.items()], "source string, weight double")
+        columns = pa.array(weights.keys(), pa.string()), pa.array(map(float, weights.values()), pa.float64())
+        weights = spark.createDataFrame(pa.table(columns, ["source", "weight"]))
     given = weights.where("weight > 0").select(F.col("source").alias("given"), F.col("weight").cast("double"))
     sizes = docs.groupBy("source").count()
     sizes = sizes.join(given, sizes["source"].eqNullSafe(given["given"]), "left").select("source", "count", "weight").persist()
@@ -94,21 +95,18 @@ def mix_sources(docs: DataFrame, weights: DataFrame | Mapping[str | None, float]
     rows = np.array([pool[0] or 0, *(r["count"] for r in large)], np.int64)
     weight = np.array([(pool[1] or 0) + (others if pool[2] or not pool[1] else 0), *(r["weight"] for r in large)], float)
     count = -(-rows // size)
-    schedule = (np.append(0, np.cumsum(rows)), np.append(0, np.cumsum(count)), earliest_deadline_first(*block_windows(count, weight)))
-    shared = spark.sparkContext.broadcast(schedule)
-
-    @F.arrow_udf("long")
-    def position(number: pa.Array) -> pa.Array:
-        first_row, first_block, places = shared.value
-        number = number.to_numpy(zero_copy_only=False)
-        source = np.searchsorted(first_row, number, "right") - 1
-        within = number - first_row[source]
-        return pa.array(places[first_block[source] + within // size] * size + within % size)
-
-    entries = spark.createDataFrame([(r["source"], i) for i, r in enumerate(large, 1)], "name string, entry int")
+    places = pa.ListArray.from_arrays(np.append(0, np.cumsum(count)).astype(np.int32), earliest_deadline_first(*block_windows(count, weight)))
+    # Arrow tables reach Spark without Python workers, which would take up the executors' memory beside the sort of whole rows.
+    names = pa.array([None, *(r["source"] for r in large)], pa.string())
+    entries = spark.createDataFrame(pa.table({"name": names, "entry": np.arange(len(rows))})).where("entry > 0")
+    schedule = spark.createDataFrame(pa.table({"_entry": np.arange(len(rows)), "_first": np.cumsum(rows) - rows, "_places": places}))
+
     whole = docs.select(F.struct(*docs.columns).alias("row"), F.col("source").alias("source"), "doc_id")
     whole = whole.join(F.broadcast(entries), F.col("source").eqNullSafe(F.col("name")), "left")
-    whole = whole.select("row", F.coalesce("entry", F.lit(0)).alias("entry"), F.xxhash64("doc_id").alias("hash"), "doc_id")
+    whole = whole.select("row", F.coalesce("entry", F.lit(0).cast("long")).alias("entry"), F.xxhash64("doc_id").alias("hash"), "doc_id")
     # Sorting deals a source of any size to many tasks.
     placed = numbered(whole, "entry", "hash", "doc_id", purpose="rows-by-source")
-    return placed.select(*(F.col("row")[c].alias(c) for c in docs.columns if c != "position"), position("number").alias("position"))
+    placed = placed.join(F.broadcast(schedule), F.col("entry") == F.col("_entry"))
+    within = F.col("number") - F.col("_first")
+    position = F.get("_places", F.expr(f"int((number - _first) div {size})")) * size + within % size
+    return placed.select(*(F.col("row")[c].alias(c) for c in docs.columns if c != "position"), position.alias("position"))

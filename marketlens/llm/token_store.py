@@ -11,6 +11,7 @@ can hold it, and a failed write leaves no half-written file behind.
 from __future__ import annotations
 
 import hashlib
+import os
 from collections.abc import Iterator
 from itertools import accumulate
 
@@ -25,6 +26,8 @@ from tokenizers import Tokenizer
 from marketlens.llm.words import UNSPACED, KeyTable, ragged, slices, words
 
 SEGMENT_BYTES = 2 << 20
+#: Words that a Python worker remembers, in about 60 bytes each, before it starts anew.
+KNOWN_WORDS = 1 << 19
 _SEGMENT = pa.schema(
     {
         "shard": pa.int32(),
@@ -57,6 +60,10 @@ class Encoder:
         self.ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         spaced = ("a b", " the\n\tcat  ran ", "it's, so. 1 2", "é ß\r\nx")
         self.by_word = all(self._ids(t) == [i for w in t.split() for i in self._ids(w)] for t in spaced)
+        self.forget()
+
+    def forget(self) -> None:
+        """Give up all words met so far."""
         self.table, self.first, self.count = KeyTable(), np.zeros(0, np.int64), np.zeros(0, np.int64)
         self.ids = np.zeros(0, self.dtype)
 
@@ -106,8 +113,12 @@ def _shared(dictionary: bytes) -> zstandard.ZstdCompressionDict:
 
 def _encoder(path: str) -> Encoder:
     """One per Python worker, so that words met by an earlier task are known."""
-    if path not in _encoders or _encoders[path].table.size > 3_000_000:
+    if path not in _encoders:
+        # Spark runs a task for each core; threads of the library's own would only take memory.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         _encoders[path] = Encoder(path)
+    if _encoders[path].table.size > KNOWN_WORDS:
+        _encoders[path].forget()
     return _encoders[path]
 
 
@@ -154,7 +165,8 @@ def write_token_store(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
     dictionary = train_dictionary(placed.select("doc_id", "text"), tokenizer)
     name = hashlib.sha256(dictionary).hexdigest()
     spark = docs.sparkSession
-    spark.createDataFrame([(name, bytearray(dictionary))], "dictionary string, bytes binary").write.parquet(f"{folder}/dictionary")
+    # An Arrow table reaches Spark without Python workers of its own.
+    spark.createDataFrame(pa.table({"dictionary": [name], "bytes": [dictionary]})).write.parquet(f"{folder}/dictionary")
 
     def segments(batches):
         shard, segment, start, size = TaskContext.get().partitionId(), 0, 0, 0

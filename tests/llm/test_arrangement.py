@@ -61,6 +61,12 @@ def test_all_rows_get_a_position(spark):
     assert mix_sources(docs.limit(0), {"big": 1}).count() == 0
 
 
+def test_whole_rows_are_placed_without_python_workers(spark):
+    docs = spark.range(500).selectExpr("id AS doc_id", "if(id % 3 = 0, 'a', 'b') AS source", "repeat('text ', 50) AS text")
+    plan = mix_sources(docs, tempered_weights(docs)).orderBy("position")._jdf.queryExecution().toString()
+    assert "Python" not in plan and "ExistingRDD" not in plan
+
+
 def test_every_small_source_and_rows_without_one_get_their_weight(spark):
     # A third of the rows has no source, a third comes from one source and the rest from 3000 sources.
     docs = spark.range(90_000).selectExpr("id AS doc_id", "CASE id % 3 WHEN 0 THEN NULL WHEN 1 THEN 'large' ELSE concat('site', id % 3000 + id % 7 * 3000) END AS source")
